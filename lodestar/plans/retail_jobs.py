@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import retail, sketches
 from lodestar.sources import transactions
-from lodestar.session import read_table
+from lodestar.session import read_table, scratch_path
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +69,18 @@ def approx_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame
     return sketches.approx_popularity(sales(spark, tables_dir))
 
 
-def scan_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transactions.parse_transactions(feed(spark, tables_dir))
+def scan_transactions(spark: SparkSession, tables_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Parses the raw feed; rejected lines are quarantined with a reason.
+
+    Writes ``rejects`` and ``sales`` under ``out_dir`` (a fresh folder in the
+    checkpoint location by default) and returns the written sales table.
+    """
+    raw = feed(spark, tables_dir)
+    out = out_dir or scratch_path(spark, "transactions")
+    transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(f"{out}/rejects")
+    transactions.parse_transactions(raw).write.mode("errorifexists").parquet(f"{out}/sales")
+    return spark.read.parquet(f"{out}/sales")
 
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,19 +92,23 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def popularity_report(spark: SparkSession, tables_dir: str, h: int = 10,
-                      country: str = retail.ALL_COUNTRIES) -> DataFrame:
+                      country: str = retail.ALL_COUNTRIES,
+                      quarantine_dir: str | None = None) -> DataFrame:
     """The whole popularity job from the raw feed: the top ``h`` products
     with ``rows_read`` (every feed row) and ``pairs`` (distinct buyer pairs)
-    repeated on each row.
+    repeated on each row.  Rejected feed lines are written with their
+    reason to ``quarantine_dir`` (a fresh folder in the checkpoint location
+    by default).
 
     The parsed feed is scanned by three aggregates; Spark reuses the one
     Parquet scan's exchange where it can, and each aggregate is map-side
     combined, so nothing proportional to the input reaches the driver.
     """
     raw = feed(spark, tables_dir)
+    out = quarantine_dir or scratch_path(spark, "popularity-rejects")
+    transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(out)
     parsed = transactions.parse_transactions(raw)
     pairs = retail.buyer_pairs(parsed, country)
-    pairs = pairs.persist()
     popularity = retail.popularity_from_pairs(pairs)
     top = retail.top_products(popularity, h)
     rows_read = raw.agg(F.count(F.lit(1)).alias("rows_read"))

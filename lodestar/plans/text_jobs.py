@@ -99,3 +99,11 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = n("retail_rows").toDF("sales")
     points = n("feature_points").toDF("points")
     return docs.crossJoin(sales).crossJoin(points)
+
+
+# DuckDB statement over views of the three tables that states ``row_count``.
+ROW_COUNT_SQL = """
+SELECT (SELECT count(*) FROM text_lines)::BIGINT AS documents,
+       (SELECT count(*) FROM retail_rows)::BIGINT AS sales,
+       (SELECT count(*) FROM feature_points)::BIGINT AS points
+"""
