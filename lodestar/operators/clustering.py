@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.geometry import (checked_point, distance,
                                          squared_distance, squared_distance_to)
 from lodestar.operators.geometry import point_dimension
-from lodestar.operators.rangejoin import neighbor_pairs
+from lodestar.operators import cover
 from lodestar.session import cut_lineage
 
 # Iterative operators checkpoint their running state this often.
@@ -351,25 +351,6 @@ def _restart_radius(points: DataFrame, k: int, z: int, order_col: str) -> float:
     return initial_radius(distinct, k, z, order_col)
 
 
-def _uncovered(col: str, centers: list, radius: float):
-    cond = F.lit(True)
-    for _, c in centers:
-        cond = cond & (F.sqrt(squared_distance_to(col, c)) > F.lit(float(radius)))
-    return cond
-
-
-def _uncovered_columns(prefix: str, dim: int, centers: list, radius: float):
-    """True where the point in columns ``prefix0..`` is beyond ``radius`` of every center."""
-    cond = F.lit(True)
-    for _, c in centers:
-        d2 = F.lit(0.0)
-        for i in range(dim):
-            diff = F.col(f"{prefix}{i}") - F.lit(float(c[i]))
-            d2 = d2 + diff * diff
-        cond = cond & (F.sqrt(d2) > F.lit(float(radius)))
-    return cond
-
-
 def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *,
                  weight_col: str | None = None, order_col: str = "point_id",
                  dim: int | None = None) -> tuple[list, int]:
@@ -379,53 +360,16 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *
     weight is uncovered, the point (covered or not) with the most uncovered
     weight within ``(1+2*alpha)*radius`` becomes a center (ties to the lowest
     ``order_col``), and everything within ``(3+4*alpha)*radius`` of it is
-    covered.  Returns ``([(point_id, coords)], uncovered_weight)``.
-
-    Identical coordinates are merged first.  Ball weights come from one
-    grid-pruned range join per call, persisted while the loop runs; the
-    covered set is derived from the short list of centers, so each step is
-    one scan of the pair table and no lineage grows.
+    covered.  Returns ``([(point_id, coords)], uncovered_weight)``.  See
+    :mod:`lodestar.operators.cover` for how ball weights are computed.
     """
     validate(k=k, alpha=alpha)
     dim = dim or point_dimension(points)
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    merged = points.groupBy("coords").agg(
-        F.min(F.struct(F.col(order_col).alias("key"), "point_id")).alias("_m"),
-        F.sum(w).cast("long").alias("w"))
-    cands = merged.select(F.col("coords").alias("c"), F.col("_m.key").alias("cid"),
-                          F.col("_m.point_id").alias("pid"))
-    targets = merged.select(F.col("coords").alias("t"), F.col("_m.key").alias("tid"), "w")
-    r1, r2 = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
-    # Coordinates as plain double columns (the cache stores them column by
-    # column) and partitioned by candidate, so every step is one scan and an
-    # aggregation without a shuffle.
-    pairs = (neighbor_pairs(cands, targets, r1, dim)
-             .select("cid", "pid", *[F.col("c")[i].alias(f"c{i}") for i in range(dim)],
-                     "tid", *[F.col("t")[i].alias(f"t{i}") for i in range(dim)], "w")
-             .repartition("cid").persist())
+    merged = cover.merge_points(points, dim, weight_col, order_col).persist()
     try:
-        centers: list = []
-        while True:
-            # Ball weights of every candidate, and the uncovered weight
-            # itself (every target pairs with its own coordinates).
-            step = (pairs.where(_uncovered_columns("t", dim, centers, r2))
-                    .groupBy("cid")
-                    .agg(F.sum("w").alias("ball"),
-                         F.sum(F.when(F.col("cid") == F.col("tid"), F.col("w"))).alias("own"),
-                         F.first("pid").alias("pid"),
-                         *[F.first(f"c{i}").alias(f"c{i}") for i in range(dim)])
-                    .agg(F.max(F.struct("ball", (-F.col("cid")).alias("neg"), "pid",
-                                        *[f"c{i}" for i in range(dim)])).alias("best"),
-                         F.coalesce(F.sum("own"), F.lit(0)).alias("left"))
-                    .first())
-            left = int(step["left"])
-            if len(centers) == k or left == 0:
-                break
-            best = step["best"]
-            centers.append((best["pid"], [float(best[f"c{i}"]) for i in range(dim)]))
+        return cover.cover_merged(merged, k, radius, alpha, dim)
     finally:
-        pairs.unpersist()
-    return centers, left
+        merged.unpersist()
 
 
 def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
@@ -447,13 +391,14 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
         if pts.count() <= max_local:
             return _solve_in_one_task(pts, k, z, alpha, weight_col, order_col)
         dim = point_dimension(pts)
+        merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
         r = initial_radius(pts, k, z, order_col)
         r0, trace = r, []
         while True:
-            centers, left = greedy_cover(pts, k, r, alpha, weight_col=weight_col,
-                                         order_col=order_col, dim=dim)
+            centers, left = cover.cover_merged(merged, k, r, alpha, dim)
             trace.append((r, len(centers), left))
             if left <= z:
+                merged.unpersist()
                 return Solution(centers, r0, r, len(trace), left, trace)
             r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
     finally:

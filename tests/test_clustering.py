@@ -119,6 +119,34 @@ def test_direct_search_matches_bruteforce(spark):
         assert all(B.isclose(a[0], b[0]) for a, b in zip(sol.trace, trace))
 
 
+@pytest.mark.parametrize("radius", [0.003, 0.01, 0.05])
+def test_cell_bounded_cover_matches_bruteforce(spark, monkeypatch, radius):
+    from lodestar.operators import cover
+    monkeypatch.setattr(cover, "PAIR_BUDGET", 0)
+    tables = data_dir("sf0.001")
+    ids, X = load(tables, "geo_points")
+    want, left = B.greedy_cover(X, np.ones(len(X)), 10, radius, 0.0)
+    got, got_left = C.greedy_cover(cluster_jobs.geo(spark, tables), 10, radius, 0.0)
+    assert [pid for pid, _ in got] == [int(ids[c]) for c in want]
+    assert got_left == left
+
+
+def test_cell_bounded_search_on_weighted_7d(spark, monkeypatch):
+    from lodestar.operators import cover
+    monkeypatch.setattr(cover, "PAIR_BUDGET", 0)
+    tables = data_dir("sf0.001")
+    ids, X = load(tables, "feature_points")
+    rng = np.random.default_rng(7)
+    w = rng.integers(1, 5, len(X))
+    centers, trace = B.radius_search(X, w, 4, 20, 2.0)
+    pts = points_df(spark, X.tolist(), ids.tolist()).join(
+        spark.createDataFrame([(int(i), int(v)) for i, v in zip(ids, w)], "point_id long, weight long"),
+        "point_id")
+    sol = C.radius_search(pts, 4, 20, 2.0, weight_col="weight", max_local=0)
+    assert [pid for pid, _ in sol.centers] == [int(ids[c]) for c in centers]
+    assert [(t[1], t[2]) for t in sol.trace] == [(t[1], int(t[2])) for t in trace]
+
+
 def test_greedy_cover_matches_bruteforce(spark):
     tables = data_dir("sf0.001")
     ids, X = load(tables, "geo_points")
