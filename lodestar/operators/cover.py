@@ -36,12 +36,16 @@ in it.
 from __future__ import annotations
 
 import itertools
+import logging
+import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.rangejoin import MAX_GRID_DIMS, neighbor_pairs
 
+log = logging.getLogger(__name__)
+
 # Above this many candidate/target pairs, the cell-bounded method is used.
 PAIR_BUDGET = 20_000_000
 # Grid cells per radius in the cell-bounded method (finer cells give tighter
@@ -117,7 +121,13 @@ def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
              .select("cid", "pid", *[F.col("c")[i].alias(f"x{i}") for i in range(dim)],
                      "tid", *[F.col("t")[i].alias(f"t{i}") for i in range(dim)], "w")
              .repartition("cid").persist())
+    spark = merged.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
     try:
+        pairs.count()
+        # The steps scan the cached pairs with one fixed plan; adaptive
+        # re-planning would only add latency to each of these short jobs.
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
         centers: list = []
         while True:
             # Ball weights of every candidate, and the uncovered weight
@@ -137,6 +147,7 @@ def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
                 return centers, left
             centers.append(_pick(step["best"], dim))
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         pairs.unpersist()
 
 
@@ -227,6 +238,13 @@ def cover_merged(merged: DataFrame, k: int, radius: float, alpha: float, dim: in
     """The greedy cover over merged points, choosing the exact method by size."""
     r1, r2 = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
     budget = PAIR_BUDGET if pair_budget is None else pair_budget
-    if r1 == 0 or estimated_pairs(merged, r1, dim) <= budget:
-        return cover_with_pairs(merged, k, r1, r2, dim)
-    return cover_with_cells(merged, k, r1, r2, dim)
+    start = time.perf_counter()
+    pairs = 0 if r1 == 0 else estimated_pairs(merged, r1, dim)
+    if pairs <= budget:
+        result = cover_with_pairs(merged, k, r1, r2, dim)
+    else:
+        result = cover_with_cells(merged, k, r1, r2, dim)
+    log.info("cover at r=%g: %s method, %d grid pairs, %d centers, %d left, %.2f s",
+             radius, "pair" if pairs <= budget else "cell", pairs, len(result[0]), result[1],
+             time.perf_counter() - start)
+    return result

@@ -163,6 +163,12 @@ SELECT doc_id, (generate_subscripts(string_split(text, ' '), 1) - 1)::INT AS pos
 FROM text_lines WHERE text IS NOT NULL
 """
 
+WORD_COUNTS_BY_SOURCE_SQL = """
+SELECT source, word, count(*)::BIGINT AS n
+FROM (SELECT source, unnest(string_split(text, ' ')) AS word FROM text_lines)
+GROUP BY source, word
+"""
+
 TERM_FREQUENCIES_SQL = """
 SELECT doc_id, word, count(*)::BIGINT AS n
 FROM (SELECT doc_id, unnest(string_split(text, ' ')) AS word FROM text_lines)

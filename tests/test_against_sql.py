@@ -17,6 +17,7 @@ CASES = [
     (text_jobs.word_count, text.WORD_COUNT_SQL),
     (text_jobs.word_count_salted, text.WORD_COUNT_SQL),
     (text_jobs.word_count_merged, text.WORD_COUNT_SQL),
+    (text_jobs.word_counts_by_source, text.WORD_COUNTS_BY_SOURCE_SQL),
     (text_jobs.distinct_word_count, text.VOCABULARY_SIZE_SQL),
     (text_jobs.avg_word_length, text.AVG_WORD_LENGTH_SQL),
     (text_jobs.document_frequencies, text.DOCUMENT_FREQUENCIES_SQL),
