@@ -60,11 +60,18 @@ def squared_distance_unrolled(a: Column | str, b: Column | str, dim: int) -> Col
 def is_valid_point(coords: Column | str, dim: int | Column) -> Column:
     """True when ``coords`` has ``dim`` values, none null, NaN or infinite."""
     c = _col(coords)
-    dim_col = dim if isinstance(dim, Column) else F.lit(dim)
-    finite = F.forall(
-        c, lambda x: x.isNotNull() & ~F.isnan(x)
-        & (x != F.lit(float("inf"))) & (x != F.lit(float("-inf"))))
-    return c.isNotNull() & (F.size(c) == dim_col) & finite
+
+    def finite(x: Column) -> Column:
+        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+
+    if isinstance(dim, Column):
+        return c.isNotNull() & (F.size(c) == dim) & F.forall(c, finite)
+    # A known dimension is checked element by element, which stays inside
+    # generated code (a lambda function would not).
+    ok = c.isNotNull() & (F.size(c) == F.lit(dim))
+    for i in range(dim):
+        ok = ok & finite(c[i])
+    return ok
 
 
 def checked_point(coords: Column | str, dim: int | Column) -> Column:

@@ -61,11 +61,13 @@ def merge_points(points: DataFrame, dim: int, weight_col: str | None,
                  order_col: str) -> DataFrame:
     """``cid, pid, x0.., w``: one row per distinct coordinate."""
     w = F.col(weight_col) if weight_col else F.lit(1)
-    merged = points.groupBy("coords").agg(
-        F.min(F.struct(F.col(order_col).alias("key"), "point_id")).alias("_m"),
-        F.sum(w).cast("long").alias("w"))
+    flat = points.select(F.col(order_col).alias("key"), "point_id", w.alias("_w"),
+                         *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)])
+    merged = flat.groupBy(*_xs("x", dim)).agg(
+        F.min(F.struct("key", "point_id")).alias("_m"),
+        F.sum("_w").cast("long").alias("w"))
     return merged.select(F.col("_m.key").alias("cid"), F.col("_m.point_id").alias("pid"),
-                         *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)], "w")
+                         *_xs("x", dim), "w")
 
 
 def sq_dist(a: list[Column], b: list[Column]) -> Column:
@@ -113,13 +115,14 @@ def _pick(row, dim: int) -> tuple[int, list[float]]:
 
 def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
                      dim: int) -> tuple[list, int]:
-    cands = merged.select(F.array(*_xs("x", dim)).alias("c"), "cid", "pid")
-    targets = merged.select(F.array(*_xs("x", dim)).alias("t"), F.col("cid").alias("tid"), "w")
-    # Coordinates as plain double columns, partitioned by candidate, so every
-    # step is one cached scan and an aggregation without a shuffle.
+    cands = merged.select("cid", "pid", *[F.col(f"x{i}").alias(f"c{i}") for i in range(dim)])
+    targets = merged.select(F.col("cid").alias("tid"),
+                            *[F.col(f"x{i}").alias(f"t{i}") for i in range(dim)], "w")
+    # Partitioned by candidate, so every step is one cached scan and an
+    # aggregation without a shuffle.
     pairs = (neighbor_pairs(cands, targets, r1, dim)
-             .select("cid", "pid", *[F.col("c")[i].alias(f"x{i}") for i in range(dim)],
-                     "tid", *[F.col("t")[i].alias(f"t{i}") for i in range(dim)], "w")
+             .select("cid", "pid", *[F.col(f"c{i}").alias(f"x{i}") for i in range(dim)],
+                     "tid", *_xs("t", dim), "w")
              .repartition("cid").persist())
     spark = merged.sparkSession
     adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
