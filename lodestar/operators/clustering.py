@@ -31,6 +31,9 @@ from lodestar.session import cut_lineage
 
 # Iterative operators checkpoint their running state this often.
 CHECKPOINT_EVERY = 8
+# Up to this many picks, farthest-first recomputes distances from literal
+# picks in every pass instead of keeping a running-distance column.
+MAX_LITERAL_PICKS = 16
 # A bucket is summarised in one task only up to this many points
 # (7-D doubles: about 110 MB); larger buckets use distributed passes.
 MAX_BUCKET_POINTS = 2_000_000
@@ -138,6 +141,35 @@ def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = Non
     return trav
 
 
+def _farthest_first_literal(pts: DataFrame, k: int, dim: int) -> list:
+    """Farthest-first for a small k: each pass is one scan of the cached points.
+
+    The distance to the nearest pick is recomputed from the picks, written
+    into the plan as literals, so no per-pass state is stored or joined.
+    """
+    flat = pts.select("point_id", *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)])
+    flat = flat.persist()
+    try:
+        first = flat.agg(F.min(F.struct("point_id", *[f"x{i}" for i in range(dim)]))).first()[0]
+        picks = [(first["point_id"], [float(first[f"x{i}"]) for i in range(dim)])]
+        while len(picks) < k:
+            d2 = None
+            for _, c in picks:
+                term = F.lit(0.0)
+                for i in range(dim):
+                    diff = F.col(f"x{i}") - F.lit(c[i])
+                    term = term + diff * diff
+                d2 = term if d2 is None else F.least(d2, term)
+            best = flat.agg(F.max(F.struct(d2.alias("d2"), (-F.col("point_id")).alias("neg"),
+                                           *[f"x{i}" for i in range(dim)]))).first()[0]
+            if best["d2"] <= 0:
+                break
+            picks.append((-best["neg"], [float(best[f"x{i}"]) for i in range(dim)]))
+        return picks
+    finally:
+        flat.unpersist()
+
+
 def farthest_first(points: DataFrame, k: int) -> DataFrame:
     """``center_rank, point_id, coords``: k spread-out centers.
 
@@ -145,11 +177,15 @@ def farthest_first(points: DataFrame, k: int) -> DataFrame:
     farthest (squared distance) from its nearest chosen center, ties to the
     lower ``point_id``; stops early when that distance is 0.
     """
-    pts, _ = checked_points(points)
-    trav = farthest_first_passes(pts, k)
-    picks = trav.picks.get(0, [])
-    if trav.state is not None:
-        trav.state.unpersist()
+    validate(k=k)
+    pts, dim = checked_points(points)
+    if k <= MAX_LITERAL_PICKS:
+        picks = _farthest_first_literal(pts, k, dim)
+    else:
+        trav = farthest_first_passes(pts, k)
+        picks = trav.picks.get(0, [])
+        if trav.state is not None:
+            trav.state.unpersist()
     return points.sparkSession.createDataFrame(
         [(rank, pid, coords) for rank, (pid, coords) in enumerate(picks)],
         "center_rank int, point_id long, coords array<double>")

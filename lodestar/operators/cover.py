@@ -42,6 +42,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodestar.functions.geometry import checked_point
 from lodestar.operators.rangejoin import MAX_GRID_DIMS, neighbor_pairs
 
 log = logging.getLogger(__name__)
@@ -61,8 +62,9 @@ def merge_points(points: DataFrame, dim: int, weight_col: str | None,
                  order_col: str) -> DataFrame:
     """``cid, pid, x0.., w``: one row per distinct coordinate."""
     w = F.col(weight_col) if weight_col else F.lit(1)
+    coords = checked_point("coords", dim)
     flat = points.select(F.col(order_col).alias("key"), "point_id", w.alias("_w"),
-                         *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)])
+                         *[coords[i].alias(f"x{i}") for i in range(dim)])
     merged = flat.groupBy(*_xs("x", dim)).agg(
         F.min(F.struct("key", "point_id")).alias("_m"),
         F.sum("_w").cast("long").alias("w"))

@@ -83,3 +83,19 @@ def test_read_lines_round_trip(spark, tmp_path):
     want = {(name, i + 1): l for name, lines in texts.items() for i, l in enumerate(lines)}
     assert got == want
     assert len({r["doc_id"] for r in rows}) == len(rows)
+
+
+def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
+    # A file far larger than the split size is read by many tasks; line
+    # numbers must still follow the file.
+    lines = [f"line {i} " + "x" * (i % 37) for i in range(6000)]
+    (tmp_path / "big.txt").write_bytes("".join(l + "\n" for l in lines).encode("utf-8"))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        df = read_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 10
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted((r["line_no"], r["text"]) for r in rows) == [(i + 1, l) for i, l in enumerate(lines)]
