@@ -49,9 +49,12 @@ log = logging.getLogger(__name__)
 
 # Above this many candidate/target pairs, the cell-bounded method is used.
 PAIR_BUDGET = 20_000_000
+# Below this many rows an iterative step is latency-bound and runs with
+# adaptive query execution off.
+SMALL_INPUT_ROWS = 5_000_000
 # Grid cells per radius in the cell-bounded method (finer cells give tighter
 # bounds and more cell pairs).
-CELLS_PER_RADIUS = 4
+CELLS_PER_RADIUS = 2
 
 
 def _xs(prefix: str, dim: int) -> list[str]:
@@ -129,10 +132,11 @@ def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
     spark = merged.sparkSession
     adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
     try:
-        pairs.count()
-        # The steps scan the cached pairs with one fixed plan; adaptive
-        # re-planning would only add latency to each of these short jobs.
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        n_pairs = pairs.count()
+        # The steps scan the cached pairs with one fixed plan and no join;
+        # adaptive re-planning would only add latency to these short jobs.
+        if n_pairs <= SMALL_INPUT_ROWS:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
         centers: list = []
         while True:
             # Ball weights of every candidate, and the uncovered weight
@@ -190,7 +194,15 @@ def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
     dmin = F.sqrt(sq_dist(lo_gap, zero))
     dmax = F.sqrt(sq_dist(hi_span, zero))
     centers: list = []
+    spark = merged.sparkSession
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
     try:
+        n_cells = reach_cells.count()
+        # On small inputs each step is latency-bound and adaptive planning
+        # would submit every shuffle as a job of its own; on large inputs it
+        # stays on, so skewed cells are split by its skew-join handling.
+        if n_cells + pts.count() <= SMALL_INPUT_ROWS:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
         while True:
             open_pts = pts.where(uncovered("x", dim, centers, r2))
             target_cells = (open_pts.groupBy(*keys).agg(F.sum("w").alias("W"),
@@ -234,6 +246,7 @@ def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
             cell_pairs.unpersist()
             centers.append(_pick(best, dim))
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         reach_cells.unpersist()
         pts.unpersist()
 

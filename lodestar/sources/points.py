@@ -27,6 +27,9 @@ _WS_EDGES = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _NON_FINITE = r"^[+-]?((?i)nan|inf|infinity)$"
 
+# Above this many files the per-file dimensions are joined by a shuffle.
+MAX_BROADCAST_FILES = 200_000
+
 EMPTY = "empty"
 NOT_A_NUMBER = "not_a_number"
 NOT_FINITE = "not_finite"
@@ -62,6 +65,10 @@ def _dimensions(classified: DataFrame) -> DataFrame:
 def _classified(raw: DataFrame) -> DataFrame:
     df = _fields(raw)
     dims = _dimensions(df)
+    # One row per file: broadcast it when the file count is modest, so a file
+    # holding most of the lines is never gathered into one join task.
+    if dims.count() <= MAX_BROADCAST_FILES:
+        dims = F.broadcast(dims)
     return df.join(dims, "source", "left").withColumn(
         "reason",
         F.coalesce(F.col("_early"),
