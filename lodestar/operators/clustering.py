@@ -410,7 +410,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *
 
 def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                   weight_col: str | None = None, order_col: str = "point_id",
-                  max_local: int = MAX_LOCAL_SOLVE) -> Solution:
+                  max_local: int = MAX_LOCAL_SOLVE, full_trace: bool = True) -> Solution:
     """k-center with z outliers by radius doubling over greedy covers.
 
     Guess 1 is ``initial_radius``; a cover leaving weight <= z is accepted,
@@ -419,7 +419,9 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
 
     An input of at most ``max_local`` rows (checked with a count) is solved
     in one task with a distance matrix; anything larger runs as distributed
-    greedy covers, one Spark scan per chosen center.
+    greedy covers.  Without ``full_trace``, a guess that a cheap cell bound
+    proves to fail is counted without running its cover (its trace row then
+    has k centers and an unknown uncovered weight, ``None``).
     """
     validate(k=k, z=z, alpha=alpha)
     pts = points.persist()
@@ -430,7 +432,12 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
         merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
         r = initial_radius(pts, k, z, order_col)
         r0, trace = r, []
+        total = None if full_trace else merged.agg(F.sum("w")).first()[0]
         while True:
+            if total is not None and cover.cover_must_fail(merged, k, z, r, alpha, dim, total):
+                trace.append((r, k, None))
+                r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
+                continue
             centers, left = cover.cover_merged(merged, k, r, alpha, dim)
             trace.append((r, len(centers), left))
             if left <= z:

@@ -266,3 +266,52 @@ def cover_merged(merged: DataFrame, k: int, radius: float, alpha: float, dim: in
              radius, "pair" if pairs <= budget else "cell", pairs, len(result[0]), result[1],
              time.perf_counter() - start)
     return result
+
+
+def max_ball_upper_bound(merged: DataFrame, radius: float, dim: int,
+                         cells_per_radius: int = CELLS_PER_RADIUS) -> int:
+    """An upper bound on the heaviest closed ball of ``radius`` (all points counted).
+
+    Computed from grid cells alone: a cell's candidates can reach at most the
+    weight of the cells whose boxes come within ``radius`` of theirs.  One
+    aggregation over cells, no point pairs.
+    """
+    if radius == 0:
+        return int(merged.agg(F.coalesce(F.max("w"), F.lit(0))).first()[0])
+    g = min(dim, MAX_GRID_DIMS)
+    side = radius / cells_per_radius
+    keys = [f"k{i}" for i in range(g)]
+    reach = cells_per_radius + 2
+    cells = merged.select("*", *_cell_keys("x", g, side)).groupBy(*keys).agg(
+        F.sum("w").alias("W"), *_box_aggs(dim, "a"))
+    offs = list(itertools.product(range(-reach, reach + 1), repeat=g))
+    near = (cells.select(*keys, *[f"alo{i}" for i in range(dim)],
+                         *[f"ahi{i}" for i in range(dim)],
+                         F.explode(F.array(*[F.array(*[F.lit(float(o)) for o in off])
+                                             for off in offs])).alias("_o"))
+            .select(*[(F.col(f"k{i}") + F.col("_o")[i]).alias(f"b{i}") for i in range(g)],
+                    *keys, *[f"alo{i}" for i in range(dim)], *[f"ahi{i}" for i in range(dim)]))
+    targets = cells.select(*[F.col(k_).alias(f"b{i}") for i, k_ in enumerate(keys)], "W",
+                           *[F.col(f"alo{i}").alias(f"blo{i}") for i in range(dim)],
+                           *[F.col(f"ahi{i}").alias(f"bhi{i}") for i in range(dim)])
+    gaps = [F.greatest(F.col(f"blo{i}") - F.col(f"ahi{i}"), F.col(f"alo{i}") - F.col(f"bhi{i}"),
+                       F.lit(0.0)) for i in range(dim)]
+    dmin = F.sqrt(sq_dist(gaps, [F.lit(0.0)] * dim))
+    bound = (near.join(targets, [f"b{i}" for i in range(g)])
+             .where(dmin <= F.lit(float(radius)))
+             .groupBy(*keys).agg(F.sum("W").alias("ub"))
+             .agg(F.coalesce(F.max("ub"), F.lit(0))).first()[0])
+    return int(bound)
+
+
+def cover_must_fail(merged: DataFrame, k: int, z: int, radius: float, alpha: float,
+                    dim: int, total: int) -> bool:
+    """True when no cover at this radius can leave at most ``z`` uncovered.
+
+    Each chosen center covers at most the heaviest ball of radius
+    ``(3+4*alpha)*radius``, so k centers leave at least ``total - k * bound``.
+    """
+    r2 = (3 + 4 * alpha) * radius
+    bound = max_ball_upper_bound(merged, r2, dim)
+    log.info("cover bound at r=%g: heaviest ball <= %d of %d", radius, bound, total)
+    return total - k * bound > z

@@ -166,8 +166,8 @@ def greedy_cover(spark: SparkSession, tables_dir: str, k: int = K, radius: float
                                  "center_rank int, point_id long, uncovered_weight long")
 
 
-def _direct(spark, tables_dir, k, z, alpha) -> C.Solution:
-    return C.radius_search(geo(spark, tables_dir), k, z, alpha)
+def _direct(spark, tables_dir, k, z, alpha, full_trace=False) -> C.Solution:
+    return C.radius_search(geo(spark, tables_dir), k, z, alpha, full_trace=full_trace)
 
 
 def weighted_kcenter_outliers(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
@@ -178,7 +178,7 @@ def weighted_kcenter_outliers(spark: SparkSession, tables_dir: str, k: int = K,
 
 def radius_search_trace(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
                         alpha: float = ALPHA_DIRECT) -> DataFrame:
-    return C.trace_frame(spark, _direct(spark, tables_dir, k, z, alpha))
+    return C.trace_frame(spark, _direct(spark, tables_dir, k, z, alpha, full_trace=True))
 
 
 def sequential_kcenter_report(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
@@ -186,7 +186,7 @@ def sequential_kcenter_report(spark: SparkSession, tables_dir: str, k: int = K,
     pts = geo(spark, tables_dir).persist()
     try:
         n = pts.count()
-        sol = C.radius_search(pts, k, z, alpha)
+        sol = C.radius_search(pts, k, z, alpha, full_trace=False)
         obj = G.kcenter_objective(pts, C.centers_list(sol), z).first()["objective"]
     finally:
         pts.unpersist()

@@ -221,3 +221,14 @@ def test_invalid_points_fail(spark):
     pts = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0])], "point_id long, coords array<double>")
     with pytest.raises(Exception):
         G.with_distance(pts, [0.0, 0.0]).collect()
+
+
+def test_failure_bound_skips_only_failing_guesses(spark):
+    tables = data_dir("sf0.001")
+    pts = cluster_jobs.geo(spark, tables)
+    full = C.radius_search(pts, 10, 150, 0.0, max_local=0, full_trace=True)
+    quick = C.radius_search(pts, 10, 150, 0.0, max_local=0, full_trace=False)
+    assert quick.centers == full.centers and quick.guesses == full.guesses
+    assert quick.final_radius == full.final_radius
+    for (r, c, u), (fr, fc, fu) in zip(quick.trace, full.trace):
+        assert r == fr and c == fc and (u is None or u == fu)
