@@ -80,3 +80,16 @@ def checked_point(coords: Column | str, dim: int | Column) -> Column:
     return F.when(is_valid_point(c, dim), c).otherwise(
         F.raise_error(F.concat(F.lit("invalid point: "),
                                F.coalesce(F.to_json(c), F.lit("null")))))
+
+
+def require_valid_points(df, dim: int, coords: str = "coords"):
+    """``df`` unchanged, failing the query on a ragged or non-finite point.
+
+    The check is a filter of its own, evaluated once per row, so the
+    distance arithmetic that follows reads the raw coordinates and stays
+    small in generated code.
+    """
+    c = F.col(coords)
+    return df.where(F.when(is_valid_point(c, dim), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("invalid point: "),
+                               F.coalesce(F.to_json(c), F.lit("null"))))))

@@ -23,8 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geometry import (checked_point, distance,
-                                         squared_distance, squared_distance_to)
+from lodestar.functions.geometry import checked_point, distance, squared_distance
 from lodestar.operators.geometry import point_dimension
 from lodestar.operators import cover
 from lodestar.session import cut_lineage

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geometry import (checked_point, distance,
+from lodestar.functions.geometry import (distance, require_valid_points,
                                          squared_distance, squared_distance_to)
 
 # Centers are unrolled into literal arithmetic up to this many.
@@ -42,9 +42,9 @@ def with_distance(points: DataFrame, target: Sequence[float]) -> DataFrame:
     A point whose length differs from the target's, or that holds a null or
     non-finite value, fails the query rather than giving a row.
     """
-    coords = checked_point("coords", len(target))
-    d2 = squared_distance_to(coords, target)
-    return points.select("point_id", d2.alias("d2")).withColumn("distance", F.sqrt("d2"))
+    d2 = squared_distance_to("coords", target)
+    return (require_valid_points(points, len(target))
+            .select("point_id", d2.alias("d2")).withColumn("distance", F.sqrt("d2")))
 
 
 def collect_centers(centers: DataFrame) -> list[tuple[int, int, list[float]]]:
@@ -84,9 +84,8 @@ def nearest_center(points: DataFrame, centers: DataFrame | list, *,
     """
     cs = centers if isinstance(centers, list) else collect_centers(centers)
     dim = len(cs[0][2])
-    coords = checked_point("coords", dim)
-    best = _nearest_expr(coords, cs, squared)
-    return points.select("point_id", *keep, best.alias("_b")).select(
+    best = _nearest_expr(F.col("coords"), cs, squared)
+    return require_valid_points(points, dim).select("point_id", *keep, best.alias("_b")).select(
         "point_id", *keep,
         F.col("_b.center_rank").cast("int").alias("center_rank"),
         F.col("_b.dist").alias("distance"))

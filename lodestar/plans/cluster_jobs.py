@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import clustering as C
 from lodestar.operators import geometry as G
 from lodestar.operators import rangejoin
-from lodestar.session import cut_lineage, read_table, scratch_path
+from lodestar.session import cut_lineage, read_table, scratch_path, write_report
 from lodestar.sources import points as points_src
 
 log = logging.getLogger(__name__)
@@ -233,8 +233,16 @@ def kcenter_job(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
     return KCenterRun(report, timings)
 
 
-def kcenter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kcenter_job(spark, tables_dir).report
+def kcenter_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The two-round job's report row, written under ``out_dir`` with its
+    phase timings (``kcenter_phase_seconds``) and returned."""
+    run = kcenter_job(spark, tables_dir)
+    timings = spark.createDataFrame([(p, float(s)) for p, s in run.timings.items()],
+                                    "phase string, seconds double")
+    if out_dir is None:
+        out_dir = scratch_path(spark, "kcenter_report")
+    write_report(timings, "kcenter_phase_seconds", out_dir)
+    return write_report(run.report, "kcenter_report", out_dir)
 
 
 def _two_round(spark, tables_dir, k=K, z=Z, buckets=BUCKETS, alpha=ALPHA_TWO_ROUND):

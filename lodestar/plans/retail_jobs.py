@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import retail, sketches
 from lodestar.sources import transactions
-from lodestar.session import read_table, scratch_path
+from lodestar.session import read_table, scratch_path, write_report
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,27 +91,34 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return transactions.feed_file_summary(feed(spark, tables_dir))
 
 
-def popularity_report(spark: SparkSession, tables_dir: str, h: int = 10,
-                      country: str = retail.ALL_COUNTRIES,
-                      quarantine_dir: str | None = None) -> DataFrame:
-    """The whole popularity job from the raw feed: the top ``h`` products
-    with ``rows_read`` (every feed row) and ``pairs`` (distinct buyer pairs)
-    repeated on each row.  Rejected feed lines are written with their
-    reason to ``quarantine_dir`` (a fresh folder in the checkpoint location
-    by default).
+def popularity_report_plan(raw: DataFrame, h: int = 10,
+                           country: str = retail.ALL_COUNTRIES) -> DataFrame:
+    """The ranked report over raw feed rows, as one lazy plan.
 
-    The parsed feed is scanned by three aggregates; Spark reuses the one
-    Parquet scan's exchange where it can, and each aggregate is map-side
+    The parsed feed feeds three aggregates; the pair shuffle is shared by
+    the ranking and the pair count, and each aggregate is map-side
     combined, so nothing proportional to the input reaches the driver.
     """
-    raw = feed(spark, tables_dir)
-    out = quarantine_dir or scratch_path(spark, "popularity-rejects")
-    transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(out)
     parsed = transactions.parse_transactions(raw)
     pairs = retail.buyer_pairs(parsed, country)
-    popularity = retail.popularity_from_pairs(pairs)
-    top = retail.top_products(popularity, h)
+    top = retail.top_products(retail.popularity_from_pairs(pairs), h)
     rows_read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
     n_pairs = pairs.agg(F.count(F.lit(1)).alias("pairs"))
     return (top.crossJoin(rows_read).crossJoin(n_pairs)
             .select("rank", "product_id", "popularity", "rows_read", "pairs"))
+
+
+def popularity_report(spark: SparkSession, tables_dir: str, h: int = 10,
+                      country: str = retail.ALL_COUNTRIES,
+                      quarantine_dir: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The whole popularity job from the raw feed: the top ``h`` products
+    with ``rows_read`` (every feed row) and ``pairs`` (distinct buyer pairs)
+    repeated on each row.  Rejected feed lines are written with their
+    reason to ``quarantine_dir`` and the ranked report to ``out_dir`` (fresh
+    folders in the checkpoint location by default).
+    """
+    raw = feed(spark, tables_dir)
+    out = quarantine_dir or scratch_path(spark, "popularity-rejects")
+    transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(out)
+    return write_report(popularity_report_plan(raw, h, country), "popularity_report", out_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import sketches, text
-from lodestar.session import read_table
+from lodestar.session import read_table, write_report
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,9 +71,10 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text.document_token_counts(_docs(spark, tables_dir))
 
 
-def corpus_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole word-count job as one report row."""
-    return text.corpus_report(_docs(spark, tables_dir))
+def corpus_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole word-count job: every line one document, blank lines kept;
+    the one-row report is written under ``out_dir`` and returned."""
+    return write_report(text.corpus_report(_docs(spark, tables_dir)), "corpus_report", out_dir)
 
 
 def corpus_report_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,6 +72,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_report(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Writes a (small) report table as Parquet and returns it read back.
+
+    ``out_dir`` defaults to a fresh folder under the checkpoint location.
+    """
+    path = os.path.join(out_dir, name) if out_dir else scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))

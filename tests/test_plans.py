@@ -56,7 +56,7 @@ def test_top_per_country_limits_before_shuffle(spark, tables):
 def test_popularity_report_reuses_pair_shuffle(spark, tables):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        p = plan(retail_jobs.popularity_report(spark, tables))
+        p = plan(retail_jobs.popularity_report_plan(retail_jobs.feed(spark, tables)))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "ReusedExchange" in p
