@@ -206,7 +206,16 @@ def _sq_to(X: np.ndarray, c: np.ndarray) -> np.ndarray:
     return acc
 
 
-def _bucket_coreset(m: int):
+def _bucket_coresets(sizes: tuple[int, ...]):
+    """Per-bucket farthest-first with the weighted picks at every wanted size.
+
+    Picks are prefix-consistent (the first s picks of a longer traversal are
+    the traversal for s), so one traversal to the largest size gives every
+    smaller coreset; its weights are taken when the traversal reaches it.
+    """
+    wanted = sorted(set(sizes))
+    m = wanted[-1]
+
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("point_id", kind="stable")
         ids = pdf["point_id"].to_numpy()
@@ -214,6 +223,9 @@ def _bucket_coreset(m: int):
         d2 = _sq_to(X, X[0])
         near = np.zeros(len(X), dtype=np.int64)
         picks = [0]
+        taken = {}
+        if 1 in wanted:
+            taken[1] = np.bincount(near, minlength=1)
         while len(picks) < m:
             j = int(np.argmax(d2))
             if d2[j] == 0:
@@ -223,39 +235,69 @@ def _bucket_coreset(m: int):
             near[closer] = len(picks)
             d2 = np.where(closer, nd, d2)
             picks.append(j)
-        weights = np.bincount(near, minlength=len(picks))
-        return pd.DataFrame({
-            "bucket": int(pdf["bucket"].iloc[0]),
-            "center_rank": np.arange(len(picks), dtype=np.int32),
-            "point_id": ids[picks],
-            "coords": [X[p].tolist() for p in picks],
-            "weight": weights.astype(np.int64),
-        })
+            if len(picks) in wanted:
+                taken[len(picks)] = np.bincount(near, minlength=len(picks))
+        final = np.bincount(near, minlength=len(picks))
+        frames = []
+        for size in wanted:
+            weights = taken.get(size, final)
+            chosen = picks[:len(weights)]
+            frames.append(pd.DataFrame({
+                "size": size,
+                "bucket": int(pdf["bucket"].iloc[0]),
+                "center_rank": np.arange(len(chosen), dtype=np.int32),
+                "point_id": ids[chosen],
+                "coords": [X[p].tolist() for p in chosen],
+                "weight": weights.astype(np.int64),
+            }))
+        return pd.concat(frames, ignore_index=True)
     return summarize
 
 
+CORESETS_SCHEMA = "size int, " + CORESET_SCHEMA
+
+
+def weighted_coresets(points: DataFrame, sizes: list[int], buckets: int) -> DataFrame:
+    """``size`` plus the columns of :func:`weighted_coreset`, for several sizes.
+
+    When the buckets fit one task each, a single traversal per bucket yields
+    every size; otherwise each size is computed by the distributed passes.
+    """
+    for m in sizes:
+        validate(k=m, buckets=buckets)
+    pts, _ = checked_points(points)
+    keyed = pts.withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int"))
+    largest = keyed.groupBy("bucket").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+    if largest <= MAX_BUCKET_POINTS:
+        spread = keyed.repartitionById(buckets, "bucket")
+        return spread.groupBy("bucket").applyInPandas(_bucket_coresets(tuple(sizes)),
+                                                      CORESETS_SCHEMA)
+    frames = [_coreset_by_passes(keyed, m).select(F.lit(m).alias("size"), "*")
+              for m in sorted(set(sizes))]
+    result = frames[0]
+    for f in frames[1:]:
+        result = result.unionByName(f)
+    return result
+
+
 def weighted_coreset(points: DataFrame, m: int, buckets: int) -> DataFrame:
     """``bucket, center_rank, point_id, coords, weight``: m weighted picks per bucket.
 
     Each non-empty bucket (``point_id`` mod ``buckets``) runs farthest-first
     traversal from its lowest id; a pick's weight is the number of the
     bucket's points whose nearest pick (squared distance, ties to the lower
-    rank) it is.  Buckets small enough for one task are summarised there
-    with NumPy (one ``applyInPandas`` group per bucket, placed one per task
-    by ``repartitionById``); otherwise the traversal runs as distributed
-    passes.  Weights sum to the number of points.
+    rank) it is.  Buckets small enough for one task (their sizes are counted
+    first) are summarised there with NumPy, one ``applyInPandas`` group per
+    bucket placed one per task by ``repartitionById``; otherwise the
+    traversal runs as distributed passes.  Weights sum to the number of
+    points.
     """
-    validate(k=m, buckets=buckets)
-    pts, _ = checked_points(points)
-    keyed = pts.withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int"))
-    sizes = keyed.groupBy("bucket").count().collect()
-    largest = max((r["count"] for r in sizes), default=0)
-    if largest <= MAX_BUCKET_POINTS:
-        spread = keyed.repartitionById(buckets, "bucket") if hasattr(keyed, "repartitionById") \
-            else keyed.repartition(buckets, "bucket")
-        return spread.groupBy("bucket").applyInPandas(_bucket_coreset(m), CORESET_SCHEMA)
+    return weighted_coresets(points, [m], buckets).drop("size")
+
+
+def _coreset_by_passes(keyed: DataFrame, m: int) -> DataFrame:
     trav = farthest_first_passes(keyed, m, group_col="bucket")
-    spark = points.sparkSession
+    spark = keyed.sparkSession
     picks = spark.createDataFrame(
         [(grp, rank, pid, coords) for grp, ps in trav.picks.items()
          for rank, (pid, coords) in enumerate(ps)],

@@ -291,12 +291,24 @@ def cluster_summary(spark: SparkSession, tables_dir: str, z: int = Z) -> DataFra
 
 def kcenter_objective_by_k(spark: SparkSession, tables_dir: str, k_max: int = K, z: int = Z,
                            buckets: int = BUCKETS, alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
-    """The two-round objective for every k in 1..k_max, to choose k."""
+    """The two-round objective for every k in 1..k_max, to choose k.
+
+    Round 1 runs once: one traversal per bucket gives the coresets of every
+    size k + z + 1 (the picks of a shorter traversal are a prefix of the
+    longer one), checkpointed and checked against the point count.
+    """
     pts = features(spark, tables_dir).persist()
     rows = []
     try:
+        n = pts.count()
+        sizes = [k + z + 1 for k in range(1, k_max + 1)]
+        coresets = cut_lineage(C.weighted_coresets(pts, sizes, buckets))
+        totals = dict(coresets.groupBy("size").agg(F.sum("weight")).collect())
+        if any(totals.get(m) != n for m in sizes):
+            raise AssertionError(f"coreset weights {totals} do not all sum to {n}")
         for k in range(1, k_max + 1):
-            sol, _ = C.kcenter_outliers(pts, k, z, buckets, alpha)
+            coreset = coresets.where(F.col("size") == k + z + 1).drop("size")
+            sol = C.solve_coreset(coreset, k, z, alpha)
             obj = G.kcenter_objective(pts, C.centers_list(sol), z).first()["objective"]
             rows.append((k, len(sol.centers), sol.final_radius, float(obj)))
     finally:

@@ -232,3 +232,24 @@ def test_failure_bound_skips_only_failing_guesses(spark):
     assert quick.final_radius == full.final_radius
     for (r, c, u), (fr, fc, fu) in zip(quick.trace, full.trace):
         assert r == fr and c == fc and (u is None or u == fu)
+
+
+def test_one_traversal_gives_every_coreset_size(spark):
+    tables = data_dir("sf0.001")
+    ids, X = load(tables, "feature_points")
+    got = C.weighted_coresets(cluster_jobs.features(spark, tables), [3, 20, 40], 4).collect()
+    for size in (3, 20, 40):
+        rows = sorted((r["bucket"], r["center_rank"], r["point_id"], r["weight"])
+                      for r in got if r["size"] == size)
+        assert rows == sorted(B.coreset(X, ids, 4, size))
+
+
+def test_objective_by_k_matches_separate_runs(spark):
+    tables = data_dir("sf0.001")
+    by_k = {r["k"]: r for r in cluster_jobs.kcenter_objective_by_k(spark, tables, k_max=3).collect()}
+    pts = cluster_jobs.features(spark, tables)
+    for k in (1, 2, 3):
+        sol, _ = C.kcenter_outliers(pts, k, 150, 16, 2.0)
+        obj = G.kcenter_objective(pts, C.centers_list(sol), 150).first()[0]
+        assert by_k[k]["centers"] == len(sol.centers)
+        assert by_k[k]["final_radius"] == sol.final_radius and by_k[k]["objective"] == obj
