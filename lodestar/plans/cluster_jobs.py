@@ -29,10 +29,12 @@ FIXED_CENTERS = 10
 
 
 def features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 7-D ``feature_points`` table."""
     return read_table(spark, tables_dir, "feature_points").select("point_id", "coords")
 
 
 def geo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2-D ``geo_points`` table."""
     return read_table(spark, tables_dir, "geo_points").select("point_id", "coords")
 
 
@@ -47,6 +49,7 @@ def lowest_id_centers(points: DataFrame, n: int = FIXED_CENTERS) -> DataFrame:
 # -- raw point files ---------------------------------------------------------
 
 def point_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``point_feed`` table: one line of a point file per row."""
     return read_table(spark, tables_dir, "point_feed")
 
 
@@ -64,10 +67,12 @@ def scan_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 
 def point_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw point line the parser rejects, with its reason."""
     return points_src.point_rejects(point_feed(spark, tables_dir))
 
 
 def point_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per point file: dimension, accepted lines and rejects by reason."""
     return points_src.point_file_summary(point_feed(spark, tables_dir))
 
 
@@ -79,50 +84,60 @@ def distance_to_point(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pairwise_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance of every unordered pair of 2-D points (quadratic by definition)."""
     return G.pairwise_distances(geo(spark, tables_dir))
 
 
 def nearest_center(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 7-D point's nearest center among the ten lowest ids, and the distance."""
     pts = features(spark, tables_dir)
     return G.nearest_center(pts, lowest_id_centers(pts))
 
 
 def ball_weights(spark: SparkSession, tables_dir: str, radius: float = 0.01) -> DataFrame:
+    """Points within ``radius`` of every 2-D point (closed ball, itself included)."""
     return rangejoin.ball_weights(geo(spark, tables_dir), radius, dim=2)
 
 
 def uncovered_points(spark: SparkSession, tables_dir: str, radius: float = 0.05) -> DataFrame:
+    """2-D points farther than ``radius`` from all ten lowest-id centers."""
     pts = geo(spark, tables_dir)
     return G.uncovered_points(pts, lowest_id_centers(pts), radius)
 
 
 def center_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points nearest to each of the ten lowest-id centers, zero included."""
     pts = features(spark, tables_dir)
     return G.center_weights(pts, lowest_id_centers(pts))
 
 
 def farthest_points(spark: SparkSession, tables_dir: str, n: int = Z + 1) -> DataFrame:
+    """The ``n`` points farthest from their nearest fixed center, ranked."""
     pts = features(spark, tables_dir)
     return G.farthest_points(pts, lowest_id_centers(pts), n)
 
 
 def kcenter_objective(spark: SparkSession, tables_dir: str, z: int = Z) -> DataFrame:
+    """The (z+1)-th largest nearest-center distance for the fixed centers."""
     pts = features(spark, tables_dir)
     return G.kcenter_objective(pts, lowest_id_centers(pts), z)
 
 
 def objective_by_z(spark: SparkSession, tables_dir: str, z_max: int = Z) -> DataFrame:
+    """The fixed centers' objective for every outlier budget 0..z_max."""
     pts = features(spark, tables_dir)
     return G.objective_by_z(pts, lowest_id_centers(pts), z_max)
 
 
 def bucket_points(spark: SparkSession, tables_dir: str, buckets: int = BUCKETS) -> DataFrame:
+    """Every point's bucket: ``point_id`` modulo ``buckets``."""
     return C.bucket_points(features(spark, tables_dir), buckets)
 
 
 # -- farthest-first and coresets ---------------------------------------------
 
 def farthest_first(spark: SparkSession, tables_dir: str, k: int = K) -> DataFrame:
+    """k spread-out centers of the 7-D points by farthest-first traversal."""
     return C.farthest_first(features(spark, tables_dir), k)
 
 
@@ -153,6 +168,7 @@ def farthest_first_report(spark: SparkSession, tables_dir: str, k: int = K,
 
 
 def initial_radius(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z) -> DataFrame:
+    """Half the smallest distance among the k+z+1 lowest-id points."""
     r = C.initial_radius(features(spark, tables_dir), k, z)
     return spark.createDataFrame([(r,)], "initial_radius double")
 
@@ -161,6 +177,7 @@ def initial_radius(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z)
 
 def greedy_cover(spark: SparkSession, tables_dir: str, k: int = K, radius: float = 0.01,
                  alpha: float = ALPHA_DIRECT) -> DataFrame:
+    """The greedy cover of the 2-D points at a fixed radius and its uncovered weight."""
     centers, left = C.greedy_cover(geo(spark, tables_dir), k, radius, alpha, dim=2)
     return spark.createDataFrame([(i, pid, left) for i, (pid, _) in enumerate(centers)],
                                  "center_rank int, point_id long, uncovered_weight long")
@@ -172,17 +189,20 @@ def _direct(spark, tables_dir, k, z, alpha, full_trace=False) -> C.Solution:
 
 def weighted_kcenter_outliers(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
                               alpha: float = ALPHA_DIRECT) -> DataFrame:
+    """k-center with z outliers solved directly on the 2-D points."""
     sol = _direct(spark, tables_dir, k, z, alpha)
     return C.solution_frame(spark, sol, with_coords=False)
 
 
 def radius_search_trace(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
                         alpha: float = ALPHA_DIRECT) -> DataFrame:
+    """Every radius guess of the direct search with its cover's outcome."""
     return C.trace_frame(spark, _direct(spark, tables_dir, k, z, alpha, full_trace=True))
 
 
 def sequential_kcenter_report(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
                               alpha: float = ALPHA_DIRECT) -> DataFrame:
+    """The direct solution's report row: radii, guesses and objective."""
     pts = geo(spark, tables_dir).persist()
     try:
         n = pts.count()
@@ -252,6 +272,7 @@ def _two_round(spark, tables_dir, k=K, z=Z, buckets=BUCKETS, alpha=ALPHA_TWO_ROU
 
 
 def kcenter_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-round solution's centers with its radii and guesses."""
     _, sol = _two_round(spark, tables_dir)
     return C.solution_frame(spark, sol)
 
@@ -263,6 +284,7 @@ def cluster_assignments(spark: SparkSession, tables_dir: str, z: int = Z) -> Dat
 
 
 def assignments(pts: DataFrame, centers: list, z: int) -> DataFrame:
+    """Nearest center of every point and an outlier flag for the ``z`` farthest."""
     near = G.nearest_center(pts, centers)
     spark = pts.sparkSession
     if z == 0:
@@ -274,6 +296,7 @@ def assignments(pts: DataFrame, centers: list, z: int) -> DataFrame:
 
 
 def cluster_summary(spark: SparkSession, tables_dir: str, z: int = Z) -> DataFrame:
+    """Members, radius and outliers of every cluster of the two-round solution."""
     pts, sol = _two_round(spark, tables_dir)
     cs = C.centers_list(sol)
     a = assignments(pts, cs, z)

@@ -14,29 +14,35 @@ from lodestar.session import read_table, scratch_path, write_report
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed ``retail_rows`` table as loaded (repeats and late rows included)."""
     return read_table(spark, tables_dir, "retail_rows")
 
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ``retail_feed`` table: one invoice line per row with file and line number."""
     return read_table(spark, tables_dir, "retail_feed")
 
 
 def filter_sales(spark: SparkSession, tables_dir: str, country: str = "Germany") -> DataFrame:
+    """Sales rows with a positive quantity in ``country`` (exact match)."""
     return retail.filter_sales(sales(spark, tables_dir), country)
 
 
 def project_product_customer(spark: SparkSession, tables_dir: str,
                              country: str = retail.ALL_COUNTRIES) -> DataFrame:
+    """(product, customer) of every kept sale with a known buyer, repeats kept."""
     return retail.purchases(sales(spark, tables_dir), country)
 
 
 def product_customer_pairs(spark: SparkSession, tables_dir: str,
                            country: str = retail.ALL_COUNTRIES) -> DataFrame:
+    """Distinct (product, customer) buyer pairs among positive sales."""
     return retail.buyer_pairs(sales(spark, tables_dir), country)
 
 
 def product_popularity(spark: SparkSession, tables_dir: str,
                        country: str = retail.ALL_COUNTRIES) -> DataFrame:
+    """Distinct buyers per product among positive sales."""
     return retail.product_popularity(sales(spark, tables_dir), country)
 
 
@@ -46,26 +52,32 @@ def popularity_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_products(spark: SparkSession, tables_dir: str, h: int = 10) -> DataFrame:
+    """The ``h`` products with the most distinct buyers, ties to the smaller id."""
     return retail.top_products(product_popularity(spark, tables_dir), h)
 
 
 def popularity_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers per product within each country."""
     return retail.popularity_by_country(sales(spark, tables_dir))
 
 
 def top_products_per_country(spark: SparkSession, tables_dir: str, h: int = 5) -> DataFrame:
+    """The ``h`` most popular products of each country."""
     return retail.top_products_per_country(popularity_by_country(spark, tables_dir), h)
 
 
 def country_popularity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rows, distinct buyer pairs and products per country and overall."""
     return retail.country_popularity_summary(sales(spark, tables_dir))
 
 
 def monthly_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers per product per invoice month (late rows in their month)."""
     return retail.monthly_product_popularity(sales(spark, tables_dir))
 
 
 def approx_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buyers per product estimated with a fixed-size sketch per product."""
     return sketches.approx_popularity(sales(spark, tables_dir))
 
 
@@ -84,10 +96,12 @@ def scan_transactions(spark: SparkSession, tables_dir: str,
 
 
 def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw invoice line the parser rejects, with its reason."""
     return transactions.transaction_rejects(feed(spark, tables_dir))
 
 
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice file: lines, deliveries, accepted and rejected rows."""
     return transactions.feed_file_summary(feed(spark, tables_dir))
 
 
