@@ -466,6 +466,7 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
     """
     validate(k=k, z=z, alpha=alpha)
     pts = points.persist()
+    merged = None
     try:
         if pts.count() <= max_local:
             return _solve_in_one_task(pts, k, z, alpha, weight_col, order_col)
@@ -482,10 +483,11 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
             centers, left = cover.cover_merged(merged, k, r, alpha, dim)
             trace.append((r, len(centers), left))
             if left <= z:
-                merged.unpersist()
                 return Solution(centers, r0, r, len(trace), left, trace)
             r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
     finally:
+        if merged is not None:
+            merged.unpersist()
         pts.unpersist()
 
 
