@@ -40,19 +40,27 @@ def _stream(spark: SparkSession, source_dir: str, schema: StructType,
             .parquet(source_dir))
 
 
-def _run_updates(result: DataFrame, checkpoint_dir: str, output_dir: str) -> None:
-    """Runs ``result`` in update mode until the available input is processed."""
+def _run_updates(result: DataFrame, checkpoint_dir: str, output_dir: str,
+                 every: str | None = None):
+    """Runs ``result`` in update mode.
+
+    Without ``every`` the query processes the input available now and
+    returns when done (a scheduled run); with ``every`` (e.g. ``"1 minute"``)
+    it keeps running on that trigger and the running query is returned.
+    """
     updates = os.path.join(output_dir, "updates")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
 
-    query = (result.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(write)
-             .trigger(availableNow=True)
-             .start())
+    writer = (result.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(write))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
 def current_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> DataFrame:
@@ -66,17 +74,17 @@ def current_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) ->
 
 def word_count_stream(spark: SparkSession, source_dir: str, schema: StructType,
                       checkpoint_dir: str, output_dir: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 1, every: str | None = None):
     """Running corpus word counts over a stream of ``(doc_id, text, ...)`` rows."""
     docs = _stream(spark, source_dir, schema, max_files_per_trigger)
     counts = (docs.select(F.explode(token_array("text")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    _run_updates(counts, checkpoint_dir, output_dir)
+    return _run_updates(counts, checkpoint_dir, output_dir, every)
 
 
 def popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
                       checkpoint_dir: str, output_dir: str,
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int = 1, every: str | None = None):
     """Running distinct buyers per product over a stream of sales rows.
 
     The distinct (product, customer) pairs are the state, so repeated and
@@ -87,13 +95,13 @@ def popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
                   .select("product_id", "customer_id")
                   .dropDuplicates(["product_id", "customer_id"])
                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity")))
-    _run_updates(popularity, checkpoint_dir, output_dir)
+    return _run_updates(popularity, checkpoint_dir, output_dir, every)
 
 
 def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
                                checkpoint_dir: str, output_dir: str,
                                max_files_per_trigger: int = 1,
-                               lateness_days: int = LATENESS_DAYS) -> None:
+                               lateness_days: int = LATENESS_DAYS, every: str | None = None):
     """Distinct buyers per product per invoice day, with a lateness cut-off.
 
     A row counts only if it was loaded before its day's end plus
@@ -113,11 +121,12 @@ def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: Str
                   .dropDuplicates(["deadline", "product_id", "customer_id"])
                   .groupBy("deadline", "product_id")
                   .agg(F.count(F.lit(1)).alias("popularity")))
-    _run_updates(popularity, checkpoint_dir, output_dir)
+    return _run_updates(popularity, checkpoint_dir, output_dir, every)
 
 
 def read_windowed_popularity(spark: SparkSession, output_dir: str,
                              lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """``window_start, product_id, popularity`` from the windowed job's log."""
     table = current_table(spark, output_dir, ["deadline", "product_id"])
     start = (F.col("deadline") - F.expr(f"INTERVAL {lateness_days + 1} DAYS"))
     return table.select(start.cast("timestamp_ntz").alias("window_start"),
@@ -126,7 +135,7 @@ def read_windowed_popularity(spark: SparkSession, output_dir: str,
 
 def dedup_stream(spark: SparkSession, source_dir: str, schema: StructType,
                  checkpoint_dir: str, output_dir: str,
-                 max_files_per_trigger: int = 1) -> None:
+                 max_files_per_trigger: int = 1, every: str | None = None):
     """Sales lines with double loads and re-sent copies removed.
 
     Each distinct line keeps the copy with the earliest ``loaded_at`` (and
@@ -136,10 +145,11 @@ def dedup_stream(spark: SparkSession, source_dir: str, schema: StructType,
     sales = _stream(spark, source_dir, schema, max_files_per_trigger)
     first = (sales.groupBy(*LINE_COLUMNS)
              .agg(F.min(F.struct("loaded_at", "batch")).alias("_first")))
-    _run_updates(first, checkpoint_dir, output_dir)
+    return _run_updates(first, checkpoint_dir, output_dir, every)
 
 
 def read_clean_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The clean sales table: one row per distinct line, its earliest copy."""
     log = spark.read.parquet(os.path.join(output_dir, "updates"))
     first = log.groupBy(*LINE_COLUMNS).agg(F.min("_first").alias("_first"))
     return first.select(*LINE_COLUMNS, F.col("_first.loaded_at").alias("loaded_at"),

@@ -86,3 +86,18 @@ def test_word_count_stream_with_restart(spark, tmp_path):
     got = sorted(tuple(r) for r in jobs.current_table(spark, out, ["word"]).collect())
     want = sorted(tuple(r) for r in text.word_count(spark.createDataFrame(lines, schema)).collect())
     assert got == want
+
+
+def test_continuous_trigger_returns_running_query(spark, tmp_path):
+    lines = [(0, "s", "a b a")]
+    schema = "doc_id long, source string, text string"
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame(lines, schema).write.parquet(landing)
+    query = jobs.word_count_stream(spark, landing, spark.createDataFrame(lines, schema).schema,
+                                   str(tmp_path / "ckpt"), str(tmp_path / "out"), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in jobs.current_table(spark, str(tmp_path / "out"), ["word"]).collect())
+    assert got == [("a", 2), ("b", 1)]
