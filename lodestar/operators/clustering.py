@@ -16,6 +16,7 @@ Ceccarello, Pietracaprina and Pucci (PVLDB 2019) for the two-round coreset.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -39,6 +40,9 @@ MAX_BUCKET_POINTS = 2_000_000
 # A coreset is solved in one task only up to this many rows (its distance
 # matrix then takes at most 288 MB); larger ones use the distributed search.
 MAX_LOCAL_SOLVE = 6_000
+# Greedy covers of this many radius guesses run at once in the distributed
+# search.
+PARALLEL_GUESSES = 3
 
 
 def validate(k: int | None = None, z: int | None = None, buckets: int | None = None,
@@ -451,7 +455,8 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *
 
 def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                   weight_col: str | None = None, order_col: str = "point_id",
-                  max_local: int = MAX_LOCAL_SOLVE, full_trace: bool = True) -> Solution:
+                  max_local: int = MAX_LOCAL_SOLVE, full_trace: bool = True,
+                  parallel_guesses: int = PARALLEL_GUESSES) -> Solution:
     """k-center with z outliers by radius doubling over greedy covers.
 
     Guess 1 is ``initial_radius``; a cover leaving weight <= z is accepted,
@@ -460,11 +465,17 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
 
     An input of at most ``max_local`` rows (checked with a count) is solved
     in one task with a distance matrix; anything larger runs as distributed
-    greedy covers.  Without ``full_trace``, a guess that a cheap cell bound
-    proves to fail is counted without running its cover (its trace row then
-    has k centers and an unknown uncovered weight, ``None``).
+    greedy covers.  The radii are known in advance, so up to
+    ``parallel_guesses`` covers run at once as concurrent Spark jobs (each
+    is a chain of short jobs that alone leaves the cluster idle); the first
+    accepted guess wins, exactly as in a sequential search.  Without
+    ``full_trace``, a guess that a cheap cell bound proves to fail is counted
+    without running its cover (its trace row then has k centers and an
+    unknown uncovered weight, ``None``).
     """
     validate(k=k, z=z, alpha=alpha)
+    if parallel_guesses < 1:
+        raise ValueError("parallel_guesses must be >= 1")
     pts = points.persist()
     merged = None
     try:
@@ -472,19 +483,32 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
             return _solve_in_one_task(pts, k, z, alpha, weight_col, order_col)
         dim = point_dimension(pts)
         merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
-        r = initial_radius(pts, k, z, order_col)
-        r0, trace = r, []
+        rows = merged.count()
+        r0 = initial_radius(pts, k, z, order_col)
         total = None if full_trace else merged.agg(F.sum("w")).first()[0]
-        while True:
-            if total is not None and cover.cover_must_fail(merged, k, z, r, alpha, dim, total):
-                trace.append((r, k, None))
+
+        def radii():
+            r = r0
+            while True:
+                yield r
                 r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
-                continue
-            centers, left = cover.cover_merged(merged, k, r, alpha, dim)
-            trace.append((r, len(centers), left))
-            if left <= z:
-                return Solution(centers, r0, r, len(trace), left, trace)
-            r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
+
+        def run(r):
+            if total is not None and cover.cover_must_fail(merged, k, z, r, alpha, dim, total):
+                return r, [], k, None
+            centers, left = cover.cover_merged(merged, k, r, alpha, dim, tune_adaptive=False)
+            return r, centers, len(centers), left
+
+        trace = []
+        upcoming = radii()
+        with cover.latency_mode(pts.sparkSession, rows), \
+                ThreadPoolExecutor(max_workers=parallel_guesses) as pool:
+            while True:
+                wave = [next(upcoming) for _ in range(parallel_guesses)]
+                for r, centers, n_centers, left in pool.map(run, wave):
+                    trace.append((r, n_centers, left))
+                    if left is not None and left <= z:
+                        return Solution(centers, r0, r, len(trace), left, trace)
     finally:
         if merged is not None:
             merged.unpersist()

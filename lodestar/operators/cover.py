@@ -35,6 +35,7 @@ in it.
 
 from __future__ import annotations
 
+import contextlib
 import itertools
 import logging
 import time
@@ -119,7 +120,7 @@ def _pick(row, dim: int) -> tuple[int, list[float]]:
 
 
 def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
-                     dim: int) -> tuple[list, int]:
+                     dim: int, tune_adaptive: bool = True) -> tuple[list, int]:
     cands = merged.select("cid", "pid", *[F.col(f"x{i}").alias(f"c{i}") for i in range(dim)])
     targets = merged.select(F.col("cid").alias("tid"),
                             *[F.col(f"x{i}").alias(f"t{i}") for i in range(dim)], "w")
@@ -135,7 +136,7 @@ def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
         n_pairs = pairs.count()
         # The steps scan the cached pairs with one fixed plan and no join;
         # adaptive re-planning would only add latency to these short jobs.
-        if n_pairs <= SMALL_INPUT_ROWS:
+        if tune_adaptive and n_pairs <= SMALL_INPUT_ROWS:
             spark.conf.set("spark.sql.adaptive.enabled", "false")
         centers: list = []
         while True:
@@ -166,7 +167,8 @@ def _box_aggs(dim: int, prefix: str) -> list[Column]:
 
 
 def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
-                     cells_per_radius: int = CELLS_PER_RADIUS) -> tuple[list, int]:
+                     cells_per_radius: int = CELLS_PER_RADIUS,
+                     tune_adaptive: bool = True) -> tuple[list, int]:
     g = min(dim, MAX_GRID_DIMS)
     side = r1 / cells_per_radius
     keys = [f"k{i}" for i in range(g)]
@@ -201,7 +203,7 @@ def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
         # On small inputs each step is latency-bound and adaptive planning
         # would submit every shuffle as a job of its own; on large inputs it
         # stays on, so skewed cells are split by its skew-join handling.
-        if n_cells + pts.count() <= SMALL_INPUT_ROWS:
+        if tune_adaptive and n_cells + pts.count() <= SMALL_INPUT_ROWS:
             spark.conf.set("spark.sql.adaptive.enabled", "false")
         while True:
             open_pts = pts.where(uncovered("x", dim, centers, r2))
@@ -252,16 +254,21 @@ def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
 
 
 def cover_merged(merged: DataFrame, k: int, radius: float, alpha: float, dim: int,
-                 pair_budget: int | None = None) -> tuple[list, int]:
-    """The greedy cover over merged points, choosing the exact method by size."""
+                 pair_budget: int | None = None,
+                 tune_adaptive: bool = True) -> tuple[list, int]:
+    """The greedy cover over merged points, choosing the exact method by size.
+
+    With ``tune_adaptive`` off the session's adaptive setting is left alone
+    (the caller manages it, e.g. while covers run in parallel threads).
+    """
     r1, r2 = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
     budget = PAIR_BUDGET if pair_budget is None else pair_budget
     start = time.perf_counter()
     pairs = 0 if r1 == 0 else estimated_pairs(merged, r1, dim)
     if pairs <= budget:
-        result = cover_with_pairs(merged, k, r1, r2, dim)
+        result = cover_with_pairs(merged, k, r1, r2, dim, tune_adaptive=tune_adaptive)
     else:
-        result = cover_with_cells(merged, k, r1, r2, dim)
+        result = cover_with_cells(merged, k, r1, r2, dim, tune_adaptive=tune_adaptive)
     log.info("cover at r=%g: %s method, %d grid pairs, %d centers, %d left, %.2f s",
              radius, "pair" if pairs <= budget else "cell", pairs, len(result[0]), result[1],
              time.perf_counter() - start)
@@ -315,3 +322,16 @@ def cover_must_fail(merged: DataFrame, k: int, z: int, radius: float, alpha: flo
     bound = max_ball_upper_bound(merged, r2, dim)
     log.info("cover bound at r=%g: heaviest ball <= %d of %d", radius, bound, total)
     return total - k * bound > z
+
+
+@contextlib.contextmanager
+def latency_mode(spark, rows: int):
+    """Turns adaptive query execution off while the iterative jobs on a
+    small input run, and restores the session's setting afterwards."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    try:
+        if rows <= SMALL_INPUT_ROWS:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+        yield
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)

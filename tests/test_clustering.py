@@ -253,3 +253,12 @@ def test_objective_by_k_matches_separate_runs(spark):
         obj = G.kcenter_objective(pts, C.centers_list(sol), 150).first()[0]
         assert by_k[k]["centers"] == len(sol.centers)
         assert by_k[k]["final_radius"] == sol.final_radius and by_k[k]["objective"] == obj
+
+
+def test_parallel_guesses_give_the_sequential_answer(spark):
+    tables = data_dir("sf0.001")
+    pts = cluster_jobs.geo(spark, tables)
+    one = C.radius_search(pts, 10, 150, 0.0, max_local=0, parallel_guesses=1)
+    many = C.radius_search(pts, 10, 150, 0.0, max_local=0, parallel_guesses=4)
+    assert many.centers == one.centers and many.trace == one.trace
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
