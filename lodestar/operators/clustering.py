@@ -16,6 +16,7 @@ Ceccarello, Pietracaprina and Pucci (PVLDB 2019) for the two-round coreset.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -493,7 +494,15 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                 yield r
                 r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
 
-        def run(r):
+        sc = pts.sparkSession.sparkContext
+        search_id = uuid.uuid4().hex[:8]
+
+        def run(job):
+            index, r = job
+            # Each guess runs in its own job group, so the guesses after an
+            # accepted one can be cancelled instead of finishing.
+            sc.setJobGroup(f"cover-{search_id}-{index}", f"cover at radius {r}",
+                           interruptOnCancel=True)
             if total is not None and cover.cover_must_fail(merged, k, z, r, alpha, dim, total):
                 return r, [], k, None
             centers, left = cover.cover_merged(merged, k, r, alpha, dim, tune_adaptive=False)
@@ -501,13 +510,23 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
 
         trace = []
         upcoming = radii()
+        guess = 0
         with cover.latency_mode(pts.sparkSession, rows), \
                 ThreadPoolExecutor(max_workers=parallel_guesses) as pool:
             while True:
-                wave = [next(upcoming) for _ in range(parallel_guesses)]
-                for r, centers, n_centers, left in pool.map(run, wave):
+                wave = []
+                for _ in range(parallel_guesses):
+                    wave.append((guess, next(upcoming)))
+                    guess += 1
+                futures = [pool.submit(run, job) for job in wave]
+                for pos, future in enumerate(futures):
+                    r, centers, n_centers, left = future.result()
                     trace.append((r, n_centers, left))
                     if left is not None and left <= z:
+                        for later, _ in wave[pos + 1:]:
+                            sc.cancelJobGroup(f"cover-{search_id}-{later}")
+                        for f in futures[pos + 1:]:
+                            f.exception()
                         return Solution(centers, r0, r, len(trace), left, trace)
     finally:
         if merged is not None:
