@@ -41,8 +41,8 @@ MAX_BUCKET_POINTS = 2_000_000
 # A coreset is solved in one task only up to this many rows (its distance
 # matrix then takes at most 288 MB); larger ones use the distributed search.
 MAX_LOCAL_SOLVE = 6_000
-# Greedy covers of this many radius guesses run at once in the distributed
-# search.
+# On inputs small enough that each cover is bound by job latency, the
+# distributed search runs the covers of this many radius guesses at once.
 PARALLEL_GUESSES = 3
 
 
@@ -457,7 +457,7 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *
 def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                   weight_col: str | None = None, order_col: str = "point_id",
                   max_local: int = MAX_LOCAL_SOLVE, full_trace: bool = True,
-                  parallel_guesses: int = PARALLEL_GUESSES) -> Solution:
+                  parallel_guesses: int | None = None) -> Solution:
     """k-center with z outliers by radius doubling over greedy covers.
 
     Guess 1 is ``initial_radius``; a cover leaving weight <= z is accepted,
@@ -469,13 +469,16 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
     greedy covers.  The radii are known in advance, so up to
     ``parallel_guesses`` covers run at once as concurrent Spark jobs (each
     is a chain of short jobs that alone leaves the cluster idle); the first
-    accepted guess wins, exactly as in a sequential search.  Without
+    accepted guess wins, exactly as in a sequential search, and the covers
+    of later guesses are cancelled.  By default this happens only on inputs
+    of at most ``cover.SMALL_INPUT_ROWS`` distinct points; larger inputs
+    keep the cluster busy with one cover at a time.  Without
     ``full_trace``, a guess that a cheap cell bound proves to fail is counted
     without running its cover (its trace row then has k centers and an
     unknown uncovered weight, ``None``).
     """
     validate(k=k, z=z, alpha=alpha)
-    if parallel_guesses < 1:
+    if parallel_guesses is not None and parallel_guesses < 1:
         raise ValueError("parallel_guesses must be >= 1")
     pts = points.persist()
     merged = None
@@ -485,6 +488,8 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
         dim = point_dimension(pts)
         merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
         rows = merged.count()
+        if parallel_guesses is None:
+            parallel_guesses = PARALLEL_GUESSES if rows <= cover.SMALL_INPUT_ROWS else 1
         r0 = initial_radius(pts, k, z, order_col)
         total = None if full_trace else merged.agg(F.sum("w")).first()[0]
 
