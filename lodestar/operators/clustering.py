@@ -17,7 +17,7 @@ Ceccarello, Pietracaprina and Pucci (PVLDB 2019) for the two-round coreset.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -528,10 +528,12 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                     r, centers, n_centers, left = future.result()
                     trace.append((r, n_centers, left))
                     if left is not None and left <= z:
-                        for later, _ in wave[pos + 1:]:
-                            sc.cancelJobGroup(f"cover-{search_id}-{later}")
-                        for f in futures[pos + 1:]:
-                            f.exception()
+                        # A cover between two jobs when cancelled would start
+                        # its next one, so cancel until each has stopped.
+                        for (later, _), f in zip(wave[pos + 1:], futures[pos + 1:]):
+                            while not f.done():
+                                sc.cancelJobGroup(f"cover-{search_id}-{later}")
+                                wait([f], timeout=0.2)
                         return Solution(centers, r0, r, len(trace), left, trace)
     finally:
         if merged is not None:
