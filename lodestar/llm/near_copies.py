@@ -25,17 +25,18 @@ from lodestar.llm.textscan import mix, runs, shingle_sets
 GROUPS = 12        # per collection
 GROUP_SIZE = 3     # MinHash values per group
 _HASHES = 2 * GROUPS * GROUP_SIZE
-_FACTORS = mix(np.arange(1, _HASHES + 1, dtype=np.uint64)) | np.uint64(1)
+#: One bit each of so many more MinHash values estimates similarity to about 0.01.
+SKETCH_BITS = 2048
+_FACTORS = mix(np.arange(1, _HASHES + SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
 
 SIGNATURES = ("doc_id bigint, n_shingles bigint, set_sum bigint, set_xor bigint, "
-              "groups array<bigint>, sketch binary")
+              "groups array<bigint>")
 
 
 def signatures(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     """Size, identity and MinHash groups of every document's shingle set.
 
-    ``sketch`` has one byte of each MinHash value.  Documents without words
-    have no groups.
+    Documents without words have no groups.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,7 +48,7 @@ def signatures(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
                 least = np.zeros((_HASHES, len(full)), dtype=np.uint64)
                 sums = np.zeros((2, n), dtype=np.uint64)
                 if len(full):
-                    for row, factor in zip(least, _FACTORS):
+                    for row, factor in zip(least, _FACTORS[:_HASHES]):
                         row[:] = np.minimum.reduceat(sets.hashes * factor, starts)
                     sums[0, full] = np.add.reduceat(sets.hashes, starts)
                     sums[1, full] = np.bitwise_xor.reduceat(mix(sets.hashes), starts)
@@ -59,20 +60,16 @@ def signatures(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
                 listed[1:][full] = 2 * GROUPS
                 groups = pa.ListArray.from_arrays(np.cumsum(listed, dtype=np.int32),
                                                   groups.T.reshape(-1).view(np.int64))
-                sketch = np.empty(n, dtype=object)
-                for i, row in zip(full, (mix(least) >> np.uint64(56)).astype(np.uint8).T):
-                    sketch[i] = row.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(run.first, n), pa.array(sets.counts),
-                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), groups,
-                     pa.array(sketch, pa.binary())],
-                    names=["doc_id", "n_shingles", "set_sum", "set_xor", "groups", "sketch"])
+                     pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)), groups],
+                    names=["doc_id", "n_shingles", "set_sum", "set_xor", "groups"])
 
     return texts_by_id(docs).mapInArrow(scan, SIGNATURES)
 
 
 def _shingles(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and ``shingles`` (sorted hashes) of the documents in ``wanted``."""
+    """``shingles`` (sorted hashes) and ``sketch`` of the documents in ``wanted``, by ``doc_id``."""
     keep = HashFilter(wanted.select(F.xxhash64("doc_id").alias("h")), "h")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,13 +79,20 @@ def _shingles(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
             for run in runs(batch.column(1)):
                 sets = shingle_sets(run, shingle_words)
                 b = sets.bounds.tolist()
+                full = np.flatnonzero(sets.counts)
+                bits = np.zeros((SKETCH_BITS, len(sets.counts)), dtype=bool)
+                if len(full):
+                    for row, factor in zip(bits, _FACTORS[_HASHES:]):
+                        least = np.minimum.reduceat(sets.hashes * factor, sets.bounds[full])
+                        row[full] = mix(least) & np.uint64(1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(run.first, len(sets.counts)),
-                     pa.array([sets.hashes[x:y].tobytes() for x, y in zip(b[:-1], b[1:])], pa.binary())],
-                    names=["doc_id", "shingles"])
+                     pa.array([sets.hashes[x:y].tobytes() for x, y in zip(b[:-1], b[1:])], pa.binary()),
+                     pa.array([row.tobytes() for row in np.packbits(bits, axis=0).T], pa.binary())],
+                    names=["doc_id", "shingles", "sketch"])
 
     texts = texts_by_id(docs).withColumn("h", F.xxhash64("doc_id"))
-    return (texts.mapInArrow(scan, "doc_id bigint, shingles binary")
+    return (texts.mapInArrow(scan, "doc_id bigint, shingles binary, sketch binary")
             .join(wanted, "doc_id", "left_semi"))
 
 
@@ -112,20 +116,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _alike_in_tables(members: DataFrame, percent: int, block_rows: int = 1000) -> DataFrame:
     """Pairs of one table, in different components, whose sketches may reach the similarity.
 
-    ``members``: ``key``, ``size`` (rows of the key), ``doc_id``, ``n_shingles``,
-    ``component`` and ``sketch``.  Large tables are split into pairs of blocks,
-    so no task holds a whole one.
+    ``members``: ``key``, ``size`` (rows of the key), ``one`` and ``two`` (its
+    groups' numbers), ``doc_id``, ``n_shingles``, ``component``, ``groups`` and
+    ``sketch``.  A pair comes from the first table that it shares only.  Large
+    tables are split into pairs of blocks, so no task holds a whole one.
     """
-    share = percent / 100
-    least = math.floor(_HASHES * share - 4.5 * math.sqrt(_HASHES * share * (1 - share)))
+    share = (1 - percent / 100) / 2   # of bits that differ at the limit
+    most = math.ceil(SKETCH_BITS * share + 4.5 * math.sqrt(SKETCH_BITS * share * (1 - share)))
     blocks = F.ceil(F.col("size") / block_rows).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (members.withColumn("blocks", blocks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-                     "doc_id", "n_shingles", "component", "sketch"))
+                     "one", "two", "doc_id", "n_shingles", "component", "groups", "sketch"))
 
-    def compare(ids, sizes, parts, sketches) -> list[tuple[int, int]]:
+    def compare(one, two, ids, sizes, parts, groups, sketches) -> list[tuple[int, int]]:
         found = []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
@@ -133,7 +138,10 @@ def _alike_in_tables(members: DataFrame, percent: int, block_rows: int = 1000) -
                                                 >= percent * np.maximum(sizes[rest], sizes[i]))
             at = np.flatnonzero(near) + i + 1
             if len(at):
-                at = at[(sketches[at] == sketches[i]).sum(axis=1) >= least]
+                at = at[np.bitwise_count(sketches[at] ^ sketches[i]).sum(axis=1) <= most]
+                shared = groups[at] == groups[i]
+                at = at[(shared[:, :GROUPS].argmax(axis=1) == one)
+                        & (shared[:, GROUPS:].argmax(axis=1) + GROUPS == two)]
                 found.extend((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in at)
         return found
 
@@ -148,11 +156,14 @@ def _alike_in_tables(members: DataFrame, percent: int, block_rows: int = 1000) -
             cells = held["cell"].to_numpy()
             cuts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1], True])
             whole = cuts if batch is None else cuts[:-1]   # the last cell may go on
-            ids, sizes, parts = (held[c].to_numpy() for c in ("doc_id", "n_shingles", "component"))
-            sketches = np.frombuffer(b"".join(held["sketch"].to_pylist()), np.uint8).reshape(-1, _HASHES)
+            one, two, ids, sizes, parts = (held[c].to_numpy() for c in (
+                "one", "two", "doc_id", "n_shingles", "component"))
+            groups = held["groups"].combine_chunks().flatten().to_numpy().reshape(-1, 2 * GROUPS)
+            sketches = np.frombuffer(b"".join(held["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
             pairs = set()
             for x, y in zip(whole[:-1], whole[1:]):
-                pairs.update(compare(ids[x:y], sizes[x:y], parts[x:y], sketches[x:y]))
+                pairs.update(compare(one[x], two[x], ids[x:y], sizes[x:y], parts[x:y],
+                                     groups[x:y], sketches[x:y]))
             held = held.slice(int(whole[-1]))
             if pairs:
                 a, b = zip(*pairs)
@@ -188,10 +199,13 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> D
     groups = signed.select("doc_id", F.posexplode("groups").alias("nth", "value"))
     met = groups.join(groups.groupBy("value").count().where("count > 1"), "value", "left_semi")
     side = F.col("nth") < GROUPS
-    tables = (met.groupBy("doc_id").agg(F.collect_list(F.when(side, F.col("value"))).alias("one"),
-                                        F.collect_list(F.when(~side, F.col("value"))).alias("two"))
+    group = F.struct("nth", "value")
+    tables = (met.groupBy("doc_id").agg(F.collect_list(F.when(side, group)).alias("one"),
+                                        F.collect_list(F.when(~side, group)).alias("two"))
               .select("doc_id", F.explode("one").alias("one"), "two")
-              .select("doc_id", F.explode(F.transform("two", lambda v: F.xxhash64("one", v))).alias("key")))
+              .select("doc_id", "one", F.explode("two").alias("two"))
+              .select("doc_id", F.xxhash64("one.value", "two.value").alias("key"),
+                      F.col("one.nth").alias("one"), F.col("two.nth").alias("two")))
     tables = stored(tables.join(members.select("doc_id", "n_shingles"), "doc_id"), "tables")
     heads = (tables.groupBy("key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("head"),
                                        F.count("*").alias("size")).where("size > 1"))
@@ -206,11 +220,13 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle_words: int = 5) -> D
     parts = stored(components(links), "components")
 
     placed = (tables.join(parts, F.col("doc_id") == F.col("id"), "left")
-              .select("key", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+              .select("key", "one", "two", "doc_id", "n_shingles",
+                      F.coalesce("component", "doc_id").alias("component")))
     mixed = (placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                        F.max("component").alias("high"))
              .where("low < high").select("key", "size"))
-    apart = placed.join(mixed, "key").join(signed.select("doc_id", "sketch"), "doc_id")
+    apart = (placed.join(mixed, "key").join(signed.select("doc_id", "groups"), "doc_id")
+             .join(sets.select("doc_id", "sketch"), "doc_id"))
     more = stored(_confirmed(_alike_in_tables(apart, percent), sets, percent), "links-across")
     joined = components(links.unionByName(more))
     return (members.join(joined, F.col("first") == F.col("id"), "left")
