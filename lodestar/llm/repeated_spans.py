@@ -7,6 +7,7 @@ one document only are out.  For the rest, the neighbouring strings of one gram
 travel as one piece of text, equal pieces are merged, and each gram's pieces
 are suffix-sorted together: by multikey sorting to a shallow depth, then by
 blind tries, which look only at the places where a group of suffixes branches.
+Later copies of a whole text are known by their hash and stay out of all this.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.scratch import HashFilter, stored, texts_by_id
+from lodestar.llm.scratch import HashFilter, as_text, stored, texts_by_id
 from lodestar.llm.textscan import Run, runs
 
 GRAM = 16
@@ -73,7 +74,14 @@ def _stretches(run: Run, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return found[first], rows[first], at[first], np.diff(np.append(first, len(at)))
 
 
-def shared_marks(docs: DataFrame, length: int, parts_log2: int = 8) -> DataFrame:
+def _first_texts(batches: Iterator[pa.RecordBatch], first: HashFilter) -> Iterator[pa.RecordBatch]:
+    """Batches of ``doc_id``, ``text`` and the id's hash, without most later copies."""
+    for batch in batches:
+        hashes = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
+        yield batch.filter(pa.array(first(hashes)))
+
+
+def shared_marks(docs: DataFrame, first: HashFilter, length: int, parts_log2: int = 8) -> DataFrame:
     """Marks (``mark``, their first bits) that occur in two or more documents.
 
     Marks are sent packed, four bytes each, to ``2 ** parts_log2`` groups.
@@ -91,8 +99,8 @@ def shared_marks(docs: DataFrame, length: int, parts_log2: int = 8) -> DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            for run in runs(batch.column(0)):
+        for batch in _first_texts(batches, first):
+            for run in runs(batch.column(1)):
                 found, rows, _, _ = _stretches(run, length)
                 order = np.lexsort((found, rows))
                 found, rows = found[order], rows[order]
@@ -112,43 +120,60 @@ def shared_marks(docs: DataFrame, length: int, parts_log2: int = 8) -> DataFrame
         part = np.uint64(key[0].as_py()) << np.uint64(64 - parts_log2)
         return pa.table({"mark": (part | twice << low).view(np.int64)})
 
-    return (docs.select("text").mapInArrow(scan, "part int, marks binary")
+    return (docs.mapInArrow(scan, "part int, marks binary")
             .groupBy("part").applyInArrow(repeated, "mark bigint"))
 
 
-def _pieces(docs: DataFrame, keep: HashFilter, length: int) -> DataFrame:
-    """Stretches of text with a shared mark.
+def _shared_pieces(batch: pa.RecordBatch, keep: HashFilter, length: int):
+    """Stretches of text with a shared mark: mark, document, start, and the bytes."""
+    ids = batch.column(0).to_numpy(zero_copy_only=False)
+    for run in runs(batch.column(1)):
+        stretches = _stretches(run, length)
+        passed = keep(stretches[0])
+        found, rows, at, count = (x[passed] for x in stretches)
+        text = run.data.tobytes()
+        bodies = [text[a:a + n] for a, n in zip(at.tolist(), (count + length - 1).tolist())]
+        yield found, ids[run.first + rows], at - run.offsets[rows], bodies
 
-    ``body_id`` and ``mark`` together name the bytes in ``body``, which is null
-    where the same batch gave that body before.
-    """
+
+def _name(body: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
+
+
+def _places(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -> DataFrame:
+    """Where each shared piece lies; ``name`` is a hash of its bytes."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            seen: set[int] = set()
-            for run in runs(batch.column(1)):
-                found, rows, at, count = _stretches(run, length)
-                passed = keep(found)
-                found, rows, at, count = (x[passed] for x in (found, rows, at, count))
-                if not len(found):
-                    continue
-                text = run.data.tobytes()
-                bodies = [text[a:a + n] for a, n in zip(at.tolist(), (count + length - 1).tolist())]
-                names = [int.from_bytes(hashlib.blake2b(b, digest_size=8).digest(), "little", signed=True)
-                         for b in bodies]
-                for i, name in enumerate(names):
-                    if name in seen:
-                        bodies[i] = None
-                    else:
-                        seen.add(name)
+        for batch in _first_texts(batches, first):
+            for _, doc_ids, starts, bodies in _shared_pieces(batch, keep, length):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[run.first + rows]), pa.array(at - run.offsets[rows]),
-                     pa.array(count + length - 1), pa.array(found.view(np.int64)),
-                     pa.array(names, pa.int64()), pa.array(bodies, pa.binary())],
-                    names=["doc_id", "start", "size", "mark", "body_id", "body"])
+                    [pa.array([_name(b) for b in bodies], pa.int64()), pa.array(doc_ids, pa.int64()),
+                     pa.array(starts, pa.int64()), pa.array([len(b) for b in bodies], pa.int64())],
+                    names=["name", "doc_id", "start", "size"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        scan, "doc_id bigint, start bigint, size bigint, mark bigint, body_id bigint, body binary")
+    return docs.mapInArrow(scan, "name bigint, doc_id bigint, start bigint, size bigint")
+
+
+def _bodies(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -> DataFrame:
+    """The shared pieces' bytes, once per few thousand, with the first and last document there."""
+    def listed(held: dict[bytes, list[int]]) -> pa.RecordBatch:
+        columns = [pa.array(c, pa.int64()) for c in zip(*held.values())]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(list(held), pa.binary())],
+                                          names=["mark", "first", "last", "body"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _first_texts(batches, first):
+            held: dict[bytes, list[int]] = {}
+            for found, doc_ids, _, bodies in _shared_pieces(batch, keep, length):
+                for mark, doc_id, body in zip(found.view(np.int64).tolist(), doc_ids.tolist(), bodies):
+                    known = held.setdefault(body, [mark, doc_id, doc_id])
+                    known[1], known[2] = min(known[1], doc_id), max(known[2], doc_id)
+                if len(held) > 10_000:
+                    yield listed(held)
+                    held = {}
+            if held:
+                yield listed(held)
+
+    return docs.mapInArrow(scan, "mark bigint, first bigint, last bigint, body binary")
 
 
 def sorted_suffixes(data: np.ndarray, at: np.ndarray, depth: int,
@@ -203,32 +228,36 @@ def _covered(flags: np.ndarray, length: int) -> list[tuple[int, int]]:
 def _held_before(bodies: DataFrame, length: int) -> DataFrame:
     """For each distinct body, what documents before its first one hold of it.
 
-    ``bodies``: ``mark``, ``body_id``, ``body`` and ``first``.  ``ranges`` are
-    relative to the body.
+    ``ranges`` are relative to the body.  Bodies of one document that no earlier
+    document holds any part of are left out.
     """
     kind = pa.list_(pa.struct([("lo", pa.int64()), ("hi", pa.int64())]))
 
     def sift(table: pa.Table) -> pa.RecordBatch:
-        texts = table["body"].to_pylist()
+        merged: dict[bytes, list[int]] = {}
+        for body, low, high in zip(*(table[c].to_pylist() for c in ("body", "first", "last"))):
+            known = merged.setdefault(body, [low, high])
+            known[0], known[1] = min(known[0], low), max(known[1], high)
+        texts = list(merged)
+        first, last = np.array(list(merged.values())).T
         sizes = np.array([len(t) for t in texts])
         begins = np.cumsum(sizes) - sizes
         counts = sizes - length + 1
+        ends = np.cumsum(counts)
         owner = np.repeat(np.arange(len(texts)), counts)
-        nth = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        first = table["first"].to_numpy()
+        nth = np.arange(len(owner)) - np.repeat(ends - counts, counts)
         order, groups = sorted_suffixes(np.frombuffer(b"".join(texts), np.uint8),
                                         begins[owner] + nth, length)
         earliest = np.minimum.reduceat(first[owner[order]], groups)
         before = np.empty(len(owner), dtype=bool)
         before[order] = np.repeat(earliest, np.diff(np.append(groups, len(owner)))) < first[owner[order]]
-        ends = np.cumsum(counts)
         partly = np.logical_or.reduceat(before, ends - counts)
-        ranges = [[{"lo": a, "hi": b} for a, b in _covered(before[e - c:e], length)] if some else []
-                  for some, c, e in zip(partly, counts, ends)]
+        told = np.flatnonzero(partly | (first < last))
+        ranges = [[{"lo": a, "hi": b} for a, b in _covered(before[ends[i] - counts[i]:ends[i]], length)]
+                  if partly[i] else [] for i in told]
         return pa.RecordBatch.from_arrays(
-            [table["mark"].combine_chunks(), table["body_id"].combine_chunks(),
-             table["first"].combine_chunks(), pa.array(ranges, kind)],
-            names=["mark", "body_id", "first", "ranges"])
+            [pa.array([_name(texts[i]) for i in told], pa.int64()), pa.array(first[told]),
+             pa.array(ranges, kind)], names=["name", "first", "ranges"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -244,23 +273,33 @@ def _held_before(bodies: DataFrame, length: int) -> DataFrame:
             yield sift(held)
 
     return (bodies.repartition("mark").sortWithinPartitions("mark").mapInArrow(
-        scan, "mark bigint, body_id bigint, first bigint, ranges array<struct<lo:bigint,hi:bigint>>"))
+        scan, "name bigint, first bigint, ranges array<struct<lo:bigint,hi:bigint>>"))
 
 
 def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
     """``doc_id`` and the byte ranges (``lo``, ``hi``) that a smaller ``doc_id`` also holds."""
-    keep = HashFilter(shared_marks(docs, length), "mark", bits=27)
-    pieces = stored(_pieces(docs, keep, length), "pieces")
-    bodies = (pieces.where("body is not null").select("mark", "body_id", "body").distinct()
-              .join(pieces.groupBy("mark", "body_id").agg(F.min("doc_id").alias("first")),
-                    ["mark", "body_id"]))
-    known = _held_before(bodies, length)
+    docs = texts_by_id(docs)
+    text = as_text("text")
+    digests = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("size"),
+                          F.xxhash64(text).alias("one"), F.xxhash64(F.lit(1), text).alias("two"))
+    same = ["size", "one", "two"]
+    firsts = stored(digests.groupBy(*same).agg(F.min("doc_id").alias("first"),
+                                               F.count("*").alias("n")), "first-texts")
+    copies = (digests.join(firsts.where("n > 1"), same).where("doc_id > first")
+              .where(F.col("size") >= length)
+              .select("doc_id", F.lit(0).cast("bigint").alias("lo"), F.col("size").alias("hi")))
+    first = HashFilter(firsts.select(F.xxhash64("first").alias("h")), "h", bits=25)
+
+    docs = docs.withColumn("h", F.xxhash64("doc_id"))
+    keep = HashFilter(shared_marks(docs, first, length), "mark", bits=26)
+    known = _held_before(_bodies(docs, first, keep, length), length)
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("size").alias("hi")))
-    return (pieces.drop("body").join(known, ["mark", "body_id"])
-            .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), whole)
-                                                 .otherwise(F.col("ranges"))).alias("r"))
-            .select("doc_id", (F.col("start") + F.col("r.lo")).alias("lo"),
-                    (F.col("start") + F.col("r.hi")).alias("hi")))
+    parts = (_places(docs, first, keep, length).join(known, "name")
+             .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), whole)
+                                                  .otherwise(F.col("ranges"))).alias("r"))
+             .select("doc_id", (F.col("start") + F.col("r.lo")).alias("lo"),
+                     (F.col("start") + F.col("r.hi")).alias("hi")))
+    return parts.unionByName(copies)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -273,12 +312,12 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     split a character).
     """
     docs = texts_by_id(docs)
-    cuts = (repeated_ranges(docs, length).groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("cuts"))
-            .select("doc_id", "cuts.lo", "cuts.hi"))
+    cuts = stored(repeated_ranges(docs, length).groupBy("doc_id")
+                  .agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("cuts"))
+                  .select("doc_id", "cuts.lo", "cuts.hi"), "cuts")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, len(b), 256)):
             rows = []
             for text, lo, hi in zip(*(batch.column(i) for i in (1, 2, 3))):
                 text = (text.as_py() or "").encode()
@@ -300,5 +339,11 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
                  pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
                 names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(cuts, "doc_id", "left").mapInArrow(
+    # Only texts that may lose something travel to their cuts.
+    touched = HashFilter(cuts.select(F.xxhash64("doc_id").alias("h")), "h", bits=25)
+    changes = touched.may_hold(F.xxhash64("doc_id"))
+    none = [F.lit(None).cast("array<bigint>").alias(c) for c in ("lo", "hi")]
+    both = (docs.where(changes).join(cuts, "doc_id", "left")
+            .unionByName(docs.where(~changes).select("doc_id", "text", *none)))
+    return both.mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

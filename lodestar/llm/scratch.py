@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from lodestar.session import scratch_path
 
@@ -46,6 +48,14 @@ class HashFilter:
         found = self._table.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))
         return (found & np.uint64(1)).astype(bool)
 
+    def may_hold(self, hashes: Column) -> Column:
+        """The same answer for a column of 64-bit hashes."""
+        @F.arrow_udf(BooleanType())
+        def test(h: pa.Array) -> pa.Array:
+            return pa.array(self(h.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+        return test(hashes)
+
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone; rows without a ``doc_id`` are left out."""
