@@ -222,7 +222,8 @@ def _slots(patterns: list[Pattern]) -> pd.DataFrame:
             rows.append((length, n * pattern.times, n, sequence, offset))
             offset += n * length
         sequence += pattern.times
-    table = pd.DataFrame(rows, columns=["length", "pieces", "copies", "sequence", "offset"])
+    table = pd.DataFrame(rows, columns=["length", "pieces", "copies", "sequence", "offset"],
+                         dtype="int64")
     table = table[table["pieces"] > 0].sort_values(["length", "sequence"], ignore_index=True)
     table["first"] = table.groupby("length")["pieces"].cumsum() - table["pieces"]
     return table

@@ -76,12 +76,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
     blocks it, else it is allowed.  A null url has no host, path or alias.
     """
     known = pages.select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"))
-    ruled = matching_rules(known.where("host != ''"), rules)
     links = declared_links(pages)
     if redirects is not None:
         links = links.unionByName(redirects.select("url", "target"))
     ends = (pages.select("url").unionByName(links.select("url"))
             .unionByName(links.select(F.col("target").alias("url"))).where("url is not null").distinct())
+    # Targets count too: a page may point to an address that is blocked itself.
+    ruled = matching_rules(ends.withColumns({"host": host_of("url"), "path": path_of("url")})
+                           .where("host != ''"), rules)
     links = links.unionByName(ends.select("url", F.concat(F.lit("="), plain_address("url")).alias("target")))
     alias = components(links)
     spoken = (alias.join(ruled, F.col("id") == F.col("url")).groupBy("component")
