@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geometry import checked_point, distance, squared_distance
+from lodestar.functions.geometry import (checked_point, distance, require_valid_points,
+                                         squared_distance)
 from lodestar.operators.geometry import point_dimension
 from lodestar.operators import cover
 from lodestar.session import cut_lineage
@@ -483,9 +484,10 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
     pts = points.persist()
     merged = None
     try:
-        if pts.count() <= max_local:
-            return _solve_in_one_task(pts, k, z, alpha, weight_col, order_col)
         dim = point_dimension(pts)
+        if pts.count() <= max_local:
+            return _solve_in_one_task(require_valid_points(pts, dim), k, z, alpha, weight_col,
+                                      order_col)
         merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
         rows = merged.count()
         if parallel_guesses is None:

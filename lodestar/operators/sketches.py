@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import token_array
 from lodestar.operators.text import rank_rows
+from lodestar.session import cut_lineage
 
 # Relative standard deviation of the HyperLogLog++ estimates (16,384
 # registers, about 13 KB per group); 5% is five standard deviations.
@@ -74,7 +75,8 @@ def heavy_hitter_summary(words: DataFrame, eps: float) -> DataFrame:
     ``eps * N`` times.
     """
     m = math.ceil(1.0 / eps)
-    summaries = words.select("word").mapInPandas(_misra_gries(m), _SUMMARY_SCHEMA)
+    # Written once: both steps below read the same small summaries.
+    summaries = cut_lineage(words.select("word").mapInPandas(_misra_gries(m), _SUMMARY_SCHEMA))
     delta = summaries.agg(F.coalesce(F.sum("delta"), F.lit(0)).alias("_delta"))
     counters = (summaries.where(F.col("word").isNotNull())
                 .groupBy("word").agg(F.sum("c").alias("_c")))

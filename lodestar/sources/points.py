@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.ordering import with_position
 
-_WS_EDGES = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NON_FINITE = r"^[+-]?((?i)nan|inf|infinity)$"
+_WS_EDGES = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_NON_FINITE = r"^[+-]?((?i)nan|inf|infinity)\z"
 
 # Above this many files the per-file dimensions are joined by a shuffle.
 MAX_BROADCAST_FILES = 200_000
@@ -42,7 +42,7 @@ def _fields(raw: DataFrame) -> DataFrame:
                           lambda f: F.regexp_replace(f, _WS_EDGES, ""))
     df = raw.withColumn("_f", trimmed).withColumn("_nf", F.size("_f").cast("int"))
     numeric = F.forall("_f", lambda f: f.rlike(_DECIMAL) | f.rlike(_NON_FINITE))
-    values = F.transform("_f", lambda f: F.when(f.rlike(_DECIMAL), f.cast("double"))
+    values = F.transform("_f", lambda f: F.when(f.rlike(_DECIMAL), f.try_cast("double"))
                          .otherwise(F.lit(float("nan"))))
     finite = F.forall("_v", lambda v: ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
     df = df.withColumn("_v", F.when(numeric, values))

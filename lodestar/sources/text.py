@@ -32,7 +32,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, source, line_no, text`` for every line of every file under ``folder``.
 
     A file of m newline-terminated lines gives m rows; blank lines are kept.
-    ``doc_id`` is unique over the output but its values are not fixed.
+    ``doc_id`` is unique over the output but its values are not fixed.  Spark
+    skips files whose names start with ``_`` or ``.``.
     """
     marker = _root_marker(folder)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
@@ -53,11 +54,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     if n_splits <= MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
 
-    pos = F.instr(F.col("_path"), F.lit(marker))
-    source = F.expr(f"substring(_path, instr(_path, '{marker}') + {len(marker) + 1})")
+    # File paths come percent-encoded; a plus sign stands for itself there.
+    path = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    pos = F.instr(path, F.lit(marker))
+    source = F.substr(path, pos + len(marker) + 1)
     return (tagged.join(splits, ["_path", "_block"])
             .select(F.col("_row").alias("doc_id"),
-                    F.when(pos > 0, source).otherwise(F.col("_path")).alias("source"),
+                    F.when(pos > 0, source).otherwise(path).alias("source"),
                     (F.col("_offset") + F.col("_row") - F.col("_first") + 1)
                     .cast("long").alias("line_no"),
                     "text"))

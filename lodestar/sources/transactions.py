@@ -25,10 +25,10 @@ FIELDS = ("invoice_id", "product_id", "description", "quantity",
 MIN_FIELDS = 8
 
 # ASCII white space stripped around numeric fields.
-_WS_EDGES = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_WS_EDGES = r"^[ \t\r\n\f\u000B]+|[ \t\r\n\f\u000B]+\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_QUANTITY = "bad_quantity"
@@ -77,9 +77,7 @@ def parse_transactions(raw: DataFrame) -> DataFrame:
         f[1].alias("product_id"),
         f[2].alias("description"),
         F.col("quantity"),
-        F.when(ts.rlike(_TIMESTAMP),
-               F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz"))
-        .alias("invoice_ts"),
+        F.when(ts.rlike(_TIMESTAMP), ts.try_cast("timestamp_ntz")).alias("invoice_ts"),
         F.when(price.rlike(_DECIMAL), price.try_cast("double")).alias("unit_price"),
         whole_number(f[6], "bigint").alias("customer_id"),
         f[7].alias("country"),

@@ -1,5 +1,5 @@
 """Clustering operators against brute-force NumPy versions of the same rules,
-plus the small hand-worked point set and edge cases."""
+plus a small point set and edge cases."""
 
 from __future__ import annotations
 
@@ -12,12 +12,11 @@ from lodestar.operators import geometry as G
 from lodestar.plans import cluster_jobs
 from conftest import data_dir
 
-# The fifteen 2-D points of the hand-worked example: three clusters of four
-# and three strays (ids are the line numbers minus one).
-FIFTEEN = [(1.0, 1.0), (1.1, 1.1), (0.9, 0.9), (1.0, 0.9),
-           (4.0, 1.0), (4.1, 1.1), (3.9, 0.9), (4.0, 0.9),
-           (1.0, 4.0), (1.1, 4.1), (0.9, 3.9), (1.0, 3.9),
-           (2.0, 2.0), (2.2, 2.0), (4.0, 4.0)]
+# Two loose groups, a tight one with a repeated point, and two strays.
+SMALL = [(0.0, 0.0), (0.5, 0.25), (0.25, 0.75), (0.75, 0.5),
+         (6.0, 0.5), (6.5, 0.0), (6.25, 1.0),
+         (3.0, 7.0), (3.0, 7.0), (3.125, 7.0), (3.0, 7.125),
+         (12.0, 9.0), (-5.0, 3.5)]
 
 
 def points_df(spark, coords, ids=None):
@@ -33,40 +32,30 @@ def load(tables, name):
     return np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=float)
 
 
-@pytest.mark.parametrize("z,r0,r,guesses,centers,objective", [
-    (0, 0.05, 1.6, 6, [0], 4.242641),
-    (1, 0.05, 0.8, 5, [0, 4, 8], 1.562050),
-    (3, 0.05, 0.05, 1, [0, 4, 8], 0.141421),
-])
-def test_fifteen_points_direct(spark, z, r0, r, guesses, centers, objective):
-    pts = points_df(spark, FIFTEEN)
+@pytest.mark.parametrize("z", [0, 1, 2])
+def test_small_set_direct(spark, z):
+    X = np.array(SMALL)
+    centers, trace = B.radius_search(X, np.ones(len(X)), 3, z, 0.0)
     for max_local in (C.MAX_LOCAL_SOLVE, 0):
-        sol = C.radius_search(pts, 3, z, 0.0, max_local=max_local)
+        sol = C.radius_search(points_df(spark, SMALL), 3, z, 0.0, max_local=max_local)
         assert [pid for pid, _ in sol.centers] == centers
-        assert B.isclose(sol.initial_radius, r0) and B.isclose(sol.final_radius, r)
-        assert sol.guesses == guesses
-        obj = G.kcenter_objective(pts, C.centers_list(sol), z).first()[0]
-        assert abs(obj - objective) < 1e-6
+        assert sol.guesses == len(trace) and B.isclose(sol.final_radius, trace[-1][0])
+        got = G.kcenter_objective(points_df(spark, SMALL), C.centers_list(sol), z).first()[0]
+        assert B.isclose(got, B.objective(X, X[centers], z))
 
 
-@pytest.mark.parametrize("buckets,r,center,objective", [
-    (1, 0.781025, 13, 2.370654),
-    (2, 0.707107, 12, 2.284732),
-])
-def test_fifteen_points_two_round(spark, buckets, r, center, objective):
-    pts = points_df(spark, FIFTEEN)
-    sol, _ = C.kcenter_outliers(pts, 3, 1, buckets, alpha=2.0)
-    assert [pid for pid, _ in sol.centers] == [center]
-    assert abs(sol.initial_radius - r) < 1e-6 and sol.guesses == 1
-    obj = G.kcenter_objective(pts, C.centers_list(sol), 1).first()[0]
-    assert abs(obj - objective) < 1e-6
+@pytest.mark.parametrize("max_local", [C.MAX_LOCAL_SOLVE, 0])
+def test_invalid_point_fails_at_every_size(spark, max_local):
+    bad = points_df(spark, [*SMALL, (float("nan"), 1.0)])
+    with pytest.raises(Exception):
+        C.radius_search(bad, 3, 0, 0.0, max_local=max_local)
 
 
-def test_fifteen_points_coreset(spark):
-    pts = points_df(spark, FIFTEEN)
-    rows = C.weighted_coreset(pts, 5, 1).orderBy("center_rank").collect()
-    assert [r["point_id"] for r in rows] == [0, 14, 7, 8, 13]
-    assert [r["weight"] for r in rows] == [4, 1, 4, 4, 2]
+@pytest.mark.parametrize("buckets", [1, 2])
+def test_small_set_coreset(spark, buckets):
+    rows = C.weighted_coreset(points_df(spark, SMALL), 4, buckets).collect()
+    got = sorted((r["bucket"], r["center_rank"], r["point_id"], r["weight"]) for r in rows)
+    assert got == sorted(B.coreset(np.array(SMALL), np.arange(len(SMALL)), buckets, 4))
 
 
 def test_farthest_first_matches_bruteforce(spark):
@@ -185,7 +174,7 @@ def test_few_points_and_large_z(spark):
 
 
 def test_parameter_checks(spark):
-    pts = points_df(spark, FIFTEEN)
+    pts = points_df(spark, SMALL)
     with pytest.raises(ValueError):
         C.radius_search(pts, 0, 1)
     with pytest.raises(ValueError):

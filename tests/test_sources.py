@@ -99,3 +99,28 @@ def test_read_lines_numbers_lines_across_splits(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert sorted((r["line_no"], r["text"]) for r in rows) == [(i + 1, l) for i, l in enumerate(lines)]
+
+
+def test_invoice_time_ignores_the_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:   # this hour does not exist in Rome
+        raw = raw_df(spark, ["1,A,LAMP,6,2029-03-25 02:30:00,1.5,1,EIRE"])
+        row = transactions.parse_transactions(raw).selectExpr("cast(invoice_ts as string) t").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert row["t"] == "2029-03-25 02:30:00"
+
+
+def test_line_terminator_after_a_number_is_rejected(spark):
+    raw = raw_df(spark, ["1,2", "1,2\u0085", "1,nan\u2028"])
+    assert {r["line_no"]: r["reason"] for r in points.point_rejects(raw).collect()} \
+        == {2: "not_a_number", 3: "not_a_number"}
+
+
+def test_read_lines_keeps_odd_file_names(spark, tmp_path):
+    folder = tmp_path / "it's a folder"
+    folder.mkdir()
+    for name in ("a b.txt", "c+d%20.txt"):
+        (folder / name).write_text("x\n")
+    assert sorted(r["source"] for r in read_lines(spark, str(folder)).collect()) == ["a b.txt", "c+d%20.txt"]

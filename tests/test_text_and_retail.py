@@ -13,7 +13,7 @@ def docs_df(spark, texts):
 
 
 # Six short documents with no repeated word inside a line.
-SIX = ["abhi bargi sai", "sai bargi", "abhi manoj sudha", "manoj", "sudha", "abhi"]
+SIX = ["harbor lantern", "oak harbor mist", "lantern", "mist oak fern reed", "fern", "harbor reed"]
 
 # Odd lines: repeated words, double/leading/trailing spaces, a blank line, a
 # tab, mixed case, decomposed and composed accents, an emoji, null text.
@@ -23,8 +23,9 @@ ODD = ["the the  The", " lead", "trail ", "", "tab\there", "café café",
 
 def test_six_documents(spark):
     row = text.corpus_report(docs_df(spark, SIX)).first()
-    assert (row["documents"], row["tokens"], row["distinct_words"]) == (6, 11, 5)
-    assert row["avg_word_length"] == pytest.approx(22 / 5)
+    assert (row["documents"], row["tokens"], row["distinct_words"]) == (6, 13, 6)
+    # harbor 6, lantern 7, oak 3, mist 4, fern 4, reed 4
+    assert row["avg_word_length"] == pytest.approx(28 / 6)
 
 
 def test_odd_tokens(spark):
@@ -137,3 +138,11 @@ def test_country_summary(spark):
     assert (rows["all"]["rows_kept"], rows["all"]["pairs"], rows["all"]["products"]) == (7, 5, 4)
     assert (rows["Italy"]["rows_kept"], rows["Italy"]["pairs"]) == (4, 2)
     assert rows["Italy "]["pairs"] == 1 and None not in rows
+
+
+def test_country_called_all(spark):
+    sales = sales_df(spark, [("1", 1, 1, "all"), ("1", 1, 2, "Spain"), ("2", 2, 2, "all")])
+    rows = retail.country_popularity_summary(sales).collect()
+    assert sorted(tuple(r) for r in rows) == [("Spain", 1, 1, 1), ("all", 2, 2, 2), ("all", 3, 3, 2)]
+    empty = retail.country_popularity_summary(sales.where("false")).collect()
+    assert [tuple(r) for r in empty] == [("all", 0, 0, 0)]
