@@ -167,7 +167,7 @@ def _bodies(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -
                 for mark, doc_id, body in zip(found.view(np.int64).tolist(), doc_ids.tolist(), bodies):
                     known = held.setdefault(body, [mark, doc_id, doc_id])
                     known[1], known[2] = min(known[1], doc_id), max(known[2], doc_id)
-                if len(held) > 10_000:
+                if len(held) > 30_000:
                     yield listed(held)
                     held = {}
             if held:
@@ -291,7 +291,7 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
     first = HashFilter(firsts.select(F.xxhash64("first").alias("h")), "h", bits=25)
 
     docs = docs.withColumn("h", F.xxhash64("doc_id"))
-    keep = HashFilter(shared_marks(docs, first, length), "mark", bits=26)
+    keep = HashFilter(shared_marks(docs, first, length), "mark", bits=27)
     known = _held_before(_bodies(docs, first, keep, length), length)
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("size").alias("hi")))
     parts = (_places(docs, first, keep, length).join(known, "name")
