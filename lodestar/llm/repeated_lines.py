@@ -188,9 +188,13 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     lines = stored(_scan(docs, emit, "doc_id bigint, line bigint, name bigint"), "lines")
     firsts = lines.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    entries = stored(_prefixes(docs, frequent_words(docs), percent).distinct(), "prefixes")
-    shared = entries.groupBy("word").count().where("count > 1").select("word")
-    entries = stored(entries.join(shared, "word", "left_semi").join(firsts, "name"), "shared-prefixes")
+    entries = _prefixes(docs, frequent_words(docs), percent)
+    # A word of one set only makes no pair; most rare words are such, and stay behind.
+    shared = (entries.groupBy("word").agg(F.min("name").alias("low"), F.max("name").alias("high"))
+              .where("low < high").select("word"))
+    keep = HashFilter(shared, "word", bits=26)
+    entries = stored(entries.where(keep.may_hold(F.col("word"))).distinct().join(firsts, "name"),
+                     "shared-prefixes")
 
     # Most later lines match the earliest one that shares a rare word.
     heads = entries.groupBy("word").agg(F.min(F.struct("first", "name", "size", "place", "low", "high"))
