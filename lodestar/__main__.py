@@ -1,10 +1,12 @@
 """Run one job from the command line.
 
-    python -m lodestar JOB TABLES_DIR [--out DIR] [--show N] [--master URL]
+    python -m lodestar JOB TABLES_DIR [--set NAME=VALUE ...] [--out DIR] [--show N]
+        [--master URL]
 
 JOB is the name of a job function in ``lodestar.plans`` (for example
 ``corpus_report``, ``top_products`` or ``kcenter_report``); ``--list``
-prints them.  With ``--out`` the result is written there as Parquet,
+prints them.  ``--set`` gives one of the job's parameters, such as ``k=20`` or
+``country=Germany``, and can be repeated.  With ``--out`` the result is written there as Parquet,
 otherwise up to ``--show`` rows are printed.
 """
 
@@ -28,11 +30,25 @@ def jobs() -> dict:
     return found
 
 
+def parameters(job, settings: list[str]) -> dict:
+    """``NAME=VALUE`` settings as arguments of ``job``, typed like its defaults."""
+    known = inspect.signature(job).parameters
+    given = {}
+    for setting in settings:
+        name, _, value = setting.partition("=")
+        if name not in list(known)[2:]:
+            raise ValueError(f"{job.__name__} has no parameter {name!r}")
+        default = known[name].default
+        given[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return given
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m lodestar", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", help="local[N] to run without a cluster")
@@ -44,6 +60,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
+    try:
+        given = parameters(available[args.job], args.set)
+    except ValueError as wrong:
+        parser.error(str(wrong))
     from pyspark.sql import SparkSession
 
     if args.master and args.master.startswith("local"):
@@ -52,7 +72,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         builder = SparkSession.builder.appName(f"lodestar-{args.job}")
         spark = (builder.master(args.master) if args.master else builder).getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = available[args.job](spark, args.tables_dir, **given)
     if args.out:
         result.write.parquet(args.out)
     else:

@@ -62,7 +62,8 @@ def is_valid_point(coords: Column | str, dim: int | Column) -> Column:
     c = _col(coords)
 
     def finite(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+        # NaN counts as larger than infinity.
+        return F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False))
 
     if isinstance(dim, Column):
         return c.isNotNull() & (F.size(c) == dim) & F.forall(c, finite)

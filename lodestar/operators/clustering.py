@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.geometry import (checked_point, distance, require_valid_points,
@@ -64,15 +64,21 @@ def checked_points(points: DataFrame, *extra: str) -> tuple[DataFrame, int]:
     return points.select("point_id", checked_point("coords", dim).alias("coords"), *extra), dim
 
 
-def bucket_points(points: DataFrame, buckets: int) -> DataFrame:
+def bucket_of(buckets: int, seed: int | None = None) -> Column:
+    """The bucket of ``point_id``: its remainder, or with a ``seed`` that of its hash."""
+    key = F.col("point_id") if seed is None else F.xxhash64("point_id", F.lit(seed))
+    return F.pmod(key, F.lit(buckets)).cast("int")
+
+
+def bucket_points(points: DataFrame, buckets: int, seed: int | None = None) -> DataFrame:
     """``point_id, bucket``: ``point_id`` modulo ``buckets``, never negative.
 
     The bucket depends only on the id, so results never depend on how the
-    input happens to be partitioned.
+    input happens to be partitioned.  Ids with a common stride share few
+    remainders; a ``seed`` spreads them by a hash instead.
     """
     validate(buckets=buckets)
-    return points.select("point_id",
-                         F.pmod("point_id", F.lit(buckets)).cast("int").alias("bucket"))
+    return points.select("point_id", bucket_of(buckets, seed).alias("bucket"))
 
 
 # --------------------------------------------------------------------------
@@ -86,7 +92,13 @@ class Traversal:
     state: DataFrame | None = None
 
 
-def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = None) -> Traversal:
+def _start_key(seed: int | None) -> Column:
+    """What the first pick has least of: its id, or with a ``seed`` its hash."""
+    return (F.col("point_id") if seed is None else F.xxhash64("point_id", F.lit(seed))).alias("key")
+
+
+def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = None,
+                          seed: int | None = None) -> Traversal:
     """Farthest-first traversal inside every group, one Spark pass per pick.
 
     Each pass finds, per group, the point whose squared distance to its
@@ -101,7 +113,7 @@ def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = Non
     pts = points.select(g.alias("_g"), "point_id", "coords")
     spark = points.sparkSession
 
-    firsts = pts.groupBy("_g").agg(F.min(F.struct("point_id", "coords")).alias("_s")).collect()
+    firsts = pts.groupBy("_g").agg(F.min(F.struct(_start_key(seed), "point_id", "coords")).alias("_s")).collect()
     trav = Traversal({r["_g"]: [(r["_s"]["point_id"], list(r["_s"]["coords"]))] for r in firsts})
     if not trav.picks:
         trav.state = pts.withColumn("d2", F.lit(0.0)).withColumn("near", F.lit(0))
@@ -146,7 +158,7 @@ def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = Non
     return trav
 
 
-def _farthest_first_literal(pts: DataFrame, k: int, dim: int) -> list:
+def _farthest_first_literal(pts: DataFrame, k: int, dim: int, seed: int | None = None) -> list:
     """Farthest-first for a small k: each pass is one scan of the cached points.
 
     The distance to the nearest pick is recomputed from the picks, written
@@ -155,7 +167,8 @@ def _farthest_first_literal(pts: DataFrame, k: int, dim: int) -> list:
     flat = pts.select("point_id", *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)])
     flat = flat.persist()
     try:
-        first = flat.agg(F.min(F.struct("point_id", *[f"x{i}" for i in range(dim)]))).first()[0]
+        first = flat.agg(F.min(F.struct(_start_key(seed), "point_id",
+                                        *[f"x{i}" for i in range(dim)]))).first()[0]
         picks = [(first["point_id"], [float(first[f"x{i}"]) for i in range(dim)])]
         while len(picks) < k:
             d2 = None
@@ -175,19 +188,20 @@ def _farthest_first_literal(pts: DataFrame, k: int, dim: int) -> list:
         flat.unpersist()
 
 
-def farthest_first(points: DataFrame, k: int) -> DataFrame:
+def farthest_first(points: DataFrame, k: int, seed: int | None = None) -> DataFrame:
     """``center_rank, point_id, coords``: k spread-out centers.
 
-    Starts at the lowest ``point_id``; each next center is the point
+    Starts at the lowest ``point_id``, or with a ``seed`` at a point drawn by
+    it; each next center is the point
     farthest (squared distance) from its nearest chosen center, ties to the
     lower ``point_id``; stops early when that distance is 0.
     """
     validate(k=k)
     pts, dim = checked_points(points)
     if k <= MAX_LITERAL_PICKS:
-        picks = _farthest_first_literal(pts, k, dim)
+        picks = _farthest_first_literal(pts, k, dim, seed)
     else:
-        trav = farthest_first_passes(pts, k)
+        trav = farthest_first_passes(pts, k, seed=seed)
         picks = trav.picks.get(0, [])
         if trav.state is not None:
             trav.state.unpersist()
@@ -226,9 +240,10 @@ def _bucket_coresets(sizes: tuple[int, ...]):
         pdf = pdf.sort_values("point_id", kind="stable")
         ids = pdf["point_id"].to_numpy()
         X = np.stack(pdf["coords"].to_numpy()).astype(float)
-        d2 = _sq_to(X, X[0])
+        first = int(np.argmin(pdf["key"].to_numpy()))
+        d2 = _sq_to(X, X[first])
         near = np.zeros(len(X), dtype=np.int64)
-        picks = [0]
+        picks = [first]
         taken = {}
         if 1 in wanted:
             taken[1] = np.bincount(near, minlength=1)
@@ -263,7 +278,8 @@ def _bucket_coresets(sizes: tuple[int, ...]):
 CORESETS_SCHEMA = "size int, " + CORESET_SCHEMA
 
 
-def weighted_coresets(points: DataFrame, sizes: list[int], buckets: int) -> DataFrame:
+def weighted_coresets(points: DataFrame, sizes: list[int], buckets: int,
+                      seed: int | None = None) -> DataFrame:
     """``size`` plus the columns of :func:`weighted_coreset`, for several sizes.
 
     When the buckets fit one task each, a single traversal per bucket yields
@@ -272,13 +288,13 @@ def weighted_coresets(points: DataFrame, sizes: list[int], buckets: int) -> Data
     for m in sizes:
         validate(k=m, buckets=buckets)
     pts, _ = checked_points(points)
-    keyed = pts.withColumn("bucket", F.pmod("point_id", F.lit(buckets)).cast("int"))
+    keyed = pts.withColumn("bucket", bucket_of(buckets, seed))
     largest = keyed.groupBy("bucket").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     if largest <= MAX_BUCKET_POINTS:
-        spread = keyed.repartitionById(buckets, "bucket")
+        spread = keyed.withColumn("key", _start_key(seed)).repartitionById(buckets, "bucket")
         return spread.groupBy("bucket").applyInPandas(_bucket_coresets(tuple(sizes)),
                                                       CORESETS_SCHEMA)
-    frames = [_coreset_by_passes(keyed, m).select(F.lit(m).alias("size"), "*")
+    frames = [_coreset_by_passes(keyed, m, seed).select(F.lit(m).alias("size"), "*")
               for m in sorted(set(sizes))]
     result = frames[0]
     for f in frames[1:]:
@@ -286,11 +302,12 @@ def weighted_coresets(points: DataFrame, sizes: list[int], buckets: int) -> Data
     return result
 
 
-def weighted_coreset(points: DataFrame, m: int, buckets: int) -> DataFrame:
+def weighted_coreset(points: DataFrame, m: int, buckets: int,
+                     seed: int | None = None) -> DataFrame:
     """``bucket, center_rank, point_id, coords, weight``: m weighted picks per bucket.
 
-    Each non-empty bucket (``point_id`` mod ``buckets``) runs farthest-first
-    traversal from its lowest id; a pick's weight is the number of the
+    Each non-empty bucket (see :func:`bucket_points`) runs farthest-first
+    traversal from its lowest id (with a ``seed``, from a point drawn by it); a pick's weight is the number of the
     bucket's points whose nearest pick (squared distance, ties to the lower
     rank) it is.  Buckets small enough for one task (their sizes are counted
     first) are summarised there with NumPy, one ``applyInPandas`` group per
@@ -298,11 +315,11 @@ def weighted_coreset(points: DataFrame, m: int, buckets: int) -> DataFrame:
     traversal runs as distributed passes.  Weights sum to the number of
     points.
     """
-    return weighted_coresets(points, [m], buckets).drop("size")
+    return weighted_coresets(points, [m], buckets, seed).drop("size")
 
 
-def _coreset_by_passes(keyed: DataFrame, m: int) -> DataFrame:
-    trav = farthest_first_passes(keyed, m, group_col="bucket")
+def _coreset_by_passes(keyed: DataFrame, m: int, seed: int | None = None) -> DataFrame:
+    trav = farthest_first_passes(keyed, m, group_col="bucket", seed=seed)
     spark = keyed.sparkSession
     picks = spark.createDataFrame(
         [(grp, rank, pid, coords) for grp, ps in trav.picks.items()
@@ -481,7 +498,8 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
     validate(k=k, z=z, alpha=alpha)
     if parallel_guesses is not None and parallel_guesses < 1:
         raise ValueError("parallel_guesses must be >= 1")
-    pts = points.persist()
+    cached_before = points.is_cached
+    pts = points if cached_before else points.persist()
     merged = None
     try:
         dim = point_dimension(pts)
@@ -540,7 +558,8 @@ def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
     finally:
         if merged is not None:
             merged.unpersist()
-        pts.unpersist()
+        if not cached_before:
+            pts.unpersist()
 
 
 def _solve_in_one_task(points: DataFrame, k: int, z: int, alpha: float,
@@ -568,14 +587,14 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, alpha: float,
 
 
 def kcenter_outliers(points: DataFrame, k: int, z: int, buckets: int,
-                     alpha: float = 2.0) -> tuple[Solution, DataFrame]:
+                     alpha: float = 2.0, seed: int | None = None) -> tuple[Solution, DataFrame]:
     """Two-round k-center with z outliers: coreset per bucket, then round 2.
 
     Returns the solution and the coreset (checkpointed in the shared folder).
     The coreset's weights are checked to sum to the number of points.
     """
     validate(k=k, z=z, buckets=buckets, alpha=alpha)
-    coreset = cut_lineage(weighted_coreset(points, k + z + 1, buckets))
+    coreset = cut_lineage(weighted_coreset(points, k + z + 1, buckets, seed))
     total = coreset.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()[0]
     n = points.count()
     if total != n:

@@ -19,11 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lodestar.functions.geometry import (distance, require_valid_points,
-                                         squared_distance, squared_distance_to)
+from lodestar.functions.geometry import distance, require_valid_points, squared_distance_to
 
 # Centers are unrolled into literal arithmetic up to this many.
-MAX_LITERAL_CENTERS = 256
+MAX_LITERAL_CENTERS = 16
 # Centers are collected to the driver only up to this many.
 MAX_CENTERS = 100_000
 
@@ -57,22 +56,44 @@ def collect_centers(centers: DataFrame) -> list[tuple[int, int, list[float]]]:
     return sorted((int(r[0]), int(r[1]), list(r[2])) for r in rows)
 
 
-def _nearest_expr(coords: Column, centers: list[tuple[int, int, list[float]]],
-                  squared: bool) -> Column:
-    """struct(dist, center_rank) of the nearest center, ties to the lower rank."""
-    if len(centers) <= MAX_LITERAL_CENTERS:
-        scored = []
-        for rank, _, c in centers:
-            d2 = squared_distance_to(coords, c)
-            scored.append(F.struct((d2 if squared else F.sqrt(d2)).alias("dist"),
-                                   F.lit(rank).alias("center_rank")))
-        return scored[0] if len(scored) == 1 else F.least(*scored)
-    arr = F.array(*[F.struct(F.lit(rank).alias("center_rank"),
-                             F.array(*[F.lit(float(v)) for v in c]).alias("coords"))
-                    for rank, _, c in centers])
-    dist = squared_distance if squared else distance
-    return F.array_min(F.transform(arr, lambda s: F.struct(
-        dist(coords, s["coords"]).alias("dist"), s["center_rank"].alias("center_rank"))))
+def _score_literals(flat: DataFrame, xs: list[str], centers: list, squared: bool,
+                    keep: Sequence[str]) -> DataFrame:
+    """Adds the nearest center's distance and rank, one distance column per center."""
+    dists = {}
+    for i, (_, _, c) in enumerate(centers):
+        d2 = F.lit(0.0)
+        for x, value in zip(xs, c):
+            diff = F.col(x) - F.lit(float(value))
+            d2 = d2 + diff * diff
+        dists[f"_d{i}"] = d2 if squared else F.sqrt(d2)
+    scored = flat.select("point_id", *keep, *[d.alias(name) for name, d in dists.items()])
+    names = list(dists)
+    least = F.least(*names) if len(names) > 1 else F.col(names[0])
+    found = scored.select("point_id", *keep, *names, least.alias("distance"))
+    rank = F.lit(centers[-1][0])
+    for name, (r, _, _) in reversed(list(zip(names[:-1], centers[:-1]))):
+        rank = F.when(F.col(name) == F.col("distance"), F.lit(r)).otherwise(rank)
+    return found.select("point_id", *keep, rank.cast("int").alias("center_rank"), "distance")
+
+
+def _score_broadcast(flat: DataFrame, xs: list[str], centers: list, squared: bool,
+                     keep: Sequence[str]) -> DataFrame:
+    """The same from one broadcast row that holds all centers."""
+    row = flat.sparkSession.createDataFrame(
+        [([(r, [float(v) for v in c]) for r, _, c in centers],)],
+        "_centers array<struct<center_rank:int,coords:array<double>>>")
+
+    def score(center: Column) -> Column:
+        d2 = F.lit(0.0)
+        for i, x in enumerate(xs):
+            diff = F.col(x) - center["coords"][i]
+            d2 = d2 + diff * diff
+        return F.struct((d2 if squared else F.sqrt(d2)).alias("dist"), center["center_rank"])
+
+    best = F.array_min(F.transform("_centers", score))
+    return (flat.crossJoin(F.broadcast(row)).select("point_id", *keep, best.alias("_b"))
+            .select("point_id", *keep, F.col("_b.center_rank").alias("center_rank"),
+                    F.col("_b.dist").alias("distance")))
 
 
 def nearest_center(points: DataFrame, centers: DataFrame | list, *,
@@ -82,13 +103,17 @@ def nearest_center(points: DataFrame, centers: DataFrame | list, *,
     ``distance`` is Euclidean, or squared when ``squared`` is set; the
     comparison uses the same value, so ties resolve on the reported number.
     """
-    cs = centers if isinstance(centers, list) else collect_centers(centers)
+    cs = sorted(centers) if isinstance(centers, list) else collect_centers(centers)
     dim = len(cs[0][2])
-    best = _nearest_expr(F.col("coords"), cs, squared)
-    return require_valid_points(points, dim).select("point_id", *keep, best.alias("_b")).select(
-        "point_id", *keep,
-        F.col("_b.center_rank").cast("int").alias("center_rank"),
-        F.col("_b.dist").alias("distance"))
+    xs = [f"_x{i}" for i in range(dim)]
+    # Coordinates become plain columns that are never null (the check comes
+    # first), so the arithmetic on them compiles to short methods.
+    flat = require_valid_points(points, dim).select(
+        "point_id", *keep, *[F.coalesce(F.col("coords")[i], F.lit(0.0)).alias(x)
+                             for i, x in enumerate(xs)])
+    score = _score_literals if len(cs) <= MAX_LITERAL_CENTERS else _score_broadcast
+    out = score(flat, xs, cs, squared, keep)
+    return out.select("point_id", *keep, "center_rank", "distance")
 
 
 def pairwise_distances(points: DataFrame) -> DataFrame:
@@ -97,6 +122,7 @@ def pairwise_distances(points: DataFrame) -> DataFrame:
     The output is quadratic by definition; Spark runs it as a partitioned
     cartesian product, never collecting either side.
     """
+    points = require_valid_points(points, point_dimension(points))
     a = points.select(F.col("point_id").alias("left_id"), F.col("coords").alias("_a"))
     b = points.select(F.col("point_id").alias("right_id"), F.col("coords").alias("_b"))
     return (a.join(b, F.col("left_id") < F.col("right_id"))

@@ -216,6 +216,13 @@ def sequential_kcenter_report(spark: SparkSession, tables_dir: str, k: int = K,
         "objective double")
 
 
+def cluster_assignments_direct(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
+                               alpha: float = ALPHA_DIRECT) -> DataFrame:
+    """Every 2-D point with its nearest center of the direct solution and an outlier flag."""
+    sol = _direct(spark, tables_dir, k, z, alpha)
+    return assignments(geo(spark, tables_dir), C.centers_list(sol), z)
+
+
 # -- the two-round method on 7-D points --------------------------------------
 
 @dataclass
@@ -253,10 +260,12 @@ def kcenter_job(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
     return KCenterRun(report, timings)
 
 
-def kcenter_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def kcenter_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   k: int = K, z: int = Z, buckets: int = BUCKETS,
+                   alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
     """The two-round job's report row, written under ``out_dir`` with its
     phase timings (``kcenter_phase_seconds``) and returned."""
-    run = kcenter_job(spark, tables_dir)
+    run = kcenter_job(spark, tables_dir, k, z, buckets, alpha)
     timings = spark.createDataFrame([(p, float(s)) for p, s in run.timings.items()],
                                     "phase string, seconds double")
     if out_dir is None:
@@ -265,6 +274,57 @@ def kcenter_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return write_report(run.report, "kcenter_report", out_dir)
 
 
+def kcenter_phase_timings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          k: int = K, z: int = Z, buckets: int = BUCKETS,
+                          alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
+    """Seconds of every phase of one two-round run, with its size and parameters,
+    written under ``out_dir`` so that runs can be compared."""
+    run = kcenter_job(spark, tables_dir, k, z, buckets, alpha)
+    n = run.report.first()["n"]
+    names = {"read": "read", "round1": "round_1", "round2": "round_2", "objective": "objective"}
+    rows = [(names[p], float(s), n, k, z, buckets) for p, s in run.timings.items()]
+    return write_report(spark.createDataFrame(
+        rows, "phase string, seconds double, n long, k int, z int, buckets int"),
+        "kcenter_phase_timings", out_dir)
+
+
+def coreset_size_by_buckets(spark: SparkSession, tables_dir: str,
+                            bucket_counts: tuple[int, ...] = (2, 4, 8, 16), k: int = K, z: int = Z,
+                            alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
+    """Coreset rows, radius guesses and objective for several bucket counts, to choose one."""
+    pts = features(spark, tables_dir).persist()
+    try:
+        rows = []
+        for buckets in bucket_counts:
+            sol, coreset = C.kcenter_outliers(pts, k, z, buckets, alpha)
+            obj = G.kcenter_objective(pts, C.centers_list(sol), z).first()["objective"]
+            rows.append((buckets, coreset.count(), sol.guesses, float(obj)))
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame(
+        rows, "buckets int, coreset_rows long, guesses int, objective double")
+
+
+def kcenter_by_seed(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = (1, 2, 3, 4, 5),
+                    k: int = K, z: int = Z, buckets: int = BUCKETS,
+                    alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
+    """The two-round solution and its objective for several random splits of the points."""
+    pts = features(spark, tables_dir).persist()
+    try:
+        rows = []
+        for seed in seeds:
+            sol, coreset = C.kcenter_outliers(pts, k, z, buckets, alpha, seed)
+            # A bucket's weights add up to its points.
+            largest = (coreset.groupBy("bucket").agg(F.sum("weight").alias("n"))
+                       .agg(F.max("n")).first()[0])
+            obj = G.kcenter_objective(pts, C.centers_list(sol), z).first()["objective"]
+            rows.append((seed, [pid for pid, _ in sol.centers], largest, float(obj)))
+    finally:
+        pts.unpersist()
+    return spark.createDataFrame(
+        rows, "seed int, centers array<long>, largest_bucket long, objective double")
+
+
 def _two_round(spark, tables_dir, k=K, z=Z, buckets=BUCKETS, alpha=ALPHA_TWO_ROUND):
     pts = features(spark, tables_dir)
     sol, _ = C.kcenter_outliers(pts, k, z, buckets, alpha)

@@ -136,3 +136,35 @@ def popularity_report(spark: SparkSession, tables_dir: str, h: int = 10,
     out = quarantine_dir or scratch_path(spark, "popularity-rejects")
     transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(out)
     return write_report(popularity_report_plan(raw, h, country), "popularity_report", out_dir)
+
+
+def popularity_refresh(spark: SparkSession, tables_dir: str, pairs_dir: str | None = None,
+                       quarantine_dir: str | None = None) -> DataFrame:
+    """Distinct buyers per product before and after the feed's lines are added.
+
+    The buyer pairs known so far are written to ``pairs_dir``; of the delivery
+    only pairs not yet there are appended, so a buyer never counts twice.
+    Rejected lines go to ``quarantine_dir`` with their reason.
+    """
+    raw = feed(spark, tables_dir)
+    rejects = quarantine_dir or scratch_path(spark, "refresh-rejects")
+    transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(rejects)
+    path = pairs_dir or scratch_path(spark, "buyer-pairs")
+    (retail.buyer_pairs(sales(spark, tables_dir)).withColumn("delivered", F.lit(False))
+     .write.mode("errorifexists").parquet(path))
+    known = spark.read.parquet(path).select(F.col("product_id").alias("p"),
+                                            F.col("customer_id").alias("c"))
+    pairs = retail.buyer_pairs(transactions.parse_transactions(raw))
+    new = pairs.join(known, pairs["product_id"].eqNullSafe(known["p"])
+                     & (pairs["customer_id"] == known["c"]), "left_anti")
+    new.withColumn("delivered", F.lit(True)).write.mode("append").parquet(path)
+    return (spark.read.parquet(path).groupBy("product_id")
+            .agg(F.count(F.when(~F.col("delivered"), 1)).alias("popularity_before"),
+                 F.count(F.lit(1)).alias("popularity_after")))
+
+
+# DuckDB statement over the view ``retail_rows``: what a refresh starts from.
+POPULARITY_BEFORE_SQL = """
+SELECT product_id, count(DISTINCT customer_id)::BIGINT AS popularity_before
+FROM retail_rows WHERE quantity > 0 AND customer_id IS NOT NULL GROUP BY product_id
+"""
