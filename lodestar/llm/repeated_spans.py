@@ -2,9 +2,10 @@
 
 A suffix array over the whole corpus would not fit anywhere, and most suffixes
 have no twin.  So every string of ``length`` bytes is filed under its smallest
-hashed 16-byte gram, a choice that depends on the string alone.  Grams seen in
-one document only are out.  For the rest, the neighbouring strings of one gram
-travel as one piece of text, equal pieces are merged, and each gram's pieces
+hashed 16-byte gram, a choice that depends on the string alone.  Short grams
+recur by chance, ever more often in a larger corpus, so a string goes on only if
+the 32 bytes around its gram occur in two documents.  Neighbouring strings of
+one gram travel as one piece of text, equal pieces are merged, and each gram's pieces
 are suffix-sorted together: by multikey sorting to a shallow depth, then by
 blind tries, which look only at the places where a group of suffixes branches.
 Later copies of a whole text are known by their hash and stay out of all this.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.scratch import HashFilter, as_text, stored, texts_by_id
-from lodestar.llm.textscan import Run, runs
+from lodestar.llm.textscan import Run, mix, runs
 
 GRAM = 16
 _ONE, _TWO, _THREE = (np.uint64(x) for x in
                       (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-#: Bytes of text per emitted set of marks.
+#: Bits of a packed gram that hold its place in a run (below 2 GB); the others are its hash.
+_PLACE = np.uint64((1 << 31) - 1)
+#: Bytes of text per emitted set of contexts.
 _FLUSH = 1 << 24
 
 
@@ -36,16 +40,45 @@ def _words(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(data), dtype=f"{order}u8", buffer=padded, strides=(1,))
 
 
-def marks(run: Run, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each string of ``length`` bytes: its mark, and whether it lies in one text."""
-    n = len(run.data) - length + 1
-    if n <= 0:
-        return np.empty(0, np.uint64), np.empty(0, bool)
-    w = _words(run.data)
-    least = w[:len(w) - 8] * _ONE
-    least += w[8:] * _TWO
-    least ^= least >> np.uint64(32)
-    least *= _THREE
+def _grams(data: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from every position on."""
+    w = _words(data)
+    out = w[:len(w) - 8] * _ONE
+    out += w[8:] * _TWO
+    out ^= out >> np.uint64(32)
+    out *= _THREE
+    return out[:len(data) - GRAM + 1]
+
+
+class Stretches(NamedTuple):
+    """Neighbouring strings that have one mark and one context."""
+
+    contexts: np.ndarray   # uint64, hash of a longer piece of text that each string holds
+    marks: np.ndarray      # uint64, the strings' smallest hashed gram
+    rows: np.ndarray       # text of each stretch, within the run
+    first: np.ndarray      # where its first string starts
+    counts: np.ndarray     # strings in it
+
+    def where(self, which: np.ndarray) -> Stretches:
+        return Stretches(*(x[which] for x in self))
+
+
+def stretches(run: Run, length: int) -> Stretches:
+    """All strings of ``length`` bytes that lie in one text.
+
+    A string's mark is its smallest gram, the leftmost if that repeats.  Its
+    context is that gram with the ``reach`` bytes before it, if the string has
+    so many there, or else with those after it.  Both depend on the string alone.
+    """
+    whole = np.zeros(len(run.data) + 1, dtype=bool)
+    for a, b in zip(run.offsets[:-1].tolist(), run.offsets[1:].tolist()):
+        whole[a:max(a, b - length + 1)] = True
+    at = np.flatnonzero(whole)
+    if not len(at):
+        none = np.empty(0, np.int64)
+        return Stretches(none.view(np.uint64), none.view(np.uint64), none, none, none)
+    grams = _grams(run.data)
+    least = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     width = 1
     while 2 * width <= length - GRAM + 1:
         least = np.minimum(least[:-width], least[width:])
@@ -53,25 +86,21 @@ def marks(run: Run, length: int) -> tuple[np.ndarray, np.ndarray]:
     rest = length - GRAM + 1 - width
     if rest:
         least = np.minimum(least[:-rest], least[rest:])
-    whole = np.zeros(len(run.data) + 1, dtype=bool)
-    for a, b in zip(run.offsets[:-1].tolist(), run.offsets[1:].tolist()):
-        whole[a:max(a, b - length + 1)] = True
-    return least[:n], whole[:n]
 
-
-def _stretches(run: Run, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbouring strings with one mark: mark, text, first position and count."""
-    found, whole = marks(run, length)
-    at = np.flatnonzero(whole)
-    if not len(at):
-        none = np.empty(0, np.int64)
-        return np.empty(0, np.uint64), none, none, none
-    found = found[at]
-    rows = np.searchsorted(run.offsets, at, side="right") - 1
+    found = least[at]
     head = np.ones(len(at), dtype=bool)
-    head[1:] = (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])
-    first = np.flatnonzero(head)
-    return found[first], rows[first], at[first], np.diff(np.append(first, len(at)))
+    head[1:] = found[1:] != found[:-1]   # places differ between texts
+    heads = np.flatnonzero(head)
+    counts = np.diff(np.append(heads, len(at)))
+    first, gram = at[heads], (found[heads] & _PLACE).astype(np.int64)
+    reach = min(GRAM, (length - GRAM + 1) // 2)
+    before = np.clip(gram - reach + 1 - first, 0, counts)
+    both = Stretches(np.stack([gram - reach, gram], 1).ravel(), np.repeat(grams[gram], 2),
+                     np.repeat(np.searchsorted(run.offsets, first, side="right") - 1, 2),
+                     np.stack([first, first + before], 1).ravel(),
+                     np.stack([before, counts - before], 1).ravel())
+    both = both.where(both.counts > 0)
+    return both._replace(contexts=mix(grams[both.contexts] * _ONE + grams[both.contexts + reach]))
 
 
 def _first_texts(batches: Iterator[pa.RecordBatch], first: HashFilter) -> Iterator[pa.RecordBatch]:
@@ -81,10 +110,11 @@ def _first_texts(batches: Iterator[pa.RecordBatch], first: HashFilter) -> Iterat
         yield batch.filter(pa.array(first(hashes)))
 
 
-def shared_marks(docs: DataFrame, first: HashFilter, length: int, parts_log2: int = 8) -> DataFrame:
-    """Marks (``mark``, their first bits) that occur in two or more documents.
+def shared_contexts(docs: DataFrame, first: HashFilter, length: int,
+                    parts_log2: int = 8) -> DataFrame:
+    """Contexts (``context``, their first bits) that occur in two or more documents.
 
-    Marks are sent packed, four bytes each, to ``2 ** parts_log2`` groups.
+    They are sent packed, four bytes each, to ``2 ** parts_log2`` groups.
     """
     low = np.uint64(32 - parts_log2)
 
@@ -95,13 +125,13 @@ def shared_marks(docs: DataFrame, first: HashFilter, length: int, parts_log2: in
         return pa.RecordBatch.from_arrays(
             [pa.array(np.arange(1 << parts_log2, dtype=np.int32)),
              pa.array([short[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-            names=["part", "marks"])
+            names=["part", "contexts"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in _first_texts(batches, first):
             for run in runs(batch.column(1)):
-                found, rows, _, _ = _stretches(run, length)
+                found, _, rows, _, _ = stretches(run, length)
                 order = np.lexsort((found, rows))
                 found, rows = found[order], rows[order]
                 new = np.ones(len(found), dtype=bool)
@@ -115,25 +145,33 @@ def shared_marks(docs: DataFrame, first: HashFilter, length: int, parts_log2: in
             yield packed(held)
 
     def repeated(key: tuple, table: pa.Table) -> pa.Table:
-        found = np.sort(np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint32))
+        found = np.sort(np.frombuffer(b"".join(table["contexts"].to_pylist()), np.uint32))
         twice = np.unique(found[1:][found[1:] == found[:-1]]).astype(np.uint64)
         part = np.uint64(key[0].as_py()) << np.uint64(64 - parts_log2)
-        return pa.table({"mark": (part | twice << low).view(np.int64)})
+        return pa.table({"context": (part | twice << low).view(np.int64)})
 
-    return (docs.mapInArrow(scan, "part int, marks binary")
-            .groupBy("part").applyInArrow(repeated, "mark bigint"))
+    return (docs.mapInArrow(scan, "part int, contexts binary")
+            .groupBy("part").applyInArrow(repeated, "context bigint"))
 
 
 def _shared_pieces(batch: pa.RecordBatch, keep: HashFilter, length: int):
-    """Stretches of text with a shared mark: mark, document, start, and the bytes."""
+    """Stretches of text with a shared context: mark, document, start, and the bytes."""
     ids = batch.column(0).to_numpy(zero_copy_only=False)
     for run in runs(batch.column(1)):
-        stretches = _stretches(run, length)
-        passed = keep(stretches[0])
-        found, rows, at, count = (x[passed] for x in stretches)
+        found = stretches(run, length)
+        found = found.where(keep(found.contexts))
+        if not len(found.marks):
+            continue
+        _, mark, rows, at, counts = found
+        head = np.ones(len(at), dtype=bool)
+        head[1:] = ((mark[1:] != mark[:-1]) | (rows[1:] != rows[:-1])
+                    | (at[1:] != at[:-1] + counts[:-1]))
+        heads = np.flatnonzero(head)
+        mark, rows, at = mark[heads], rows[heads], at[heads]
+        sizes = np.add.reduceat(counts, heads) + length - 1
         text = run.data.tobytes()
-        bodies = [text[a:a + n] for a, n in zip(at.tolist(), (count + length - 1).tolist())]
-        yield found, ids[run.first + rows], at - run.offsets[rows], bodies
+        bodies = [text[a:a + n] for a, n in zip(at.tolist(), sizes.tolist())]
+        yield mark, ids[run.first + rows], at - run.offsets[rows], bodies
 
 
 def _name(body: bytes) -> int:
@@ -291,7 +329,7 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
     first = HashFilter(firsts.select(F.xxhash64("first").alias("h")), "h", bits=25)
 
     docs = docs.withColumn("h", F.xxhash64("doc_id"))
-    keep = HashFilter(shared_marks(docs, first, length), "mark", bits=27)
+    keep = HashFilter(shared_contexts(docs, first, length), "context", bits=27)
     known = _held_before(_bodies(docs, first, keep, length), length)
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("size").alias("hi")))
     parts = (_places(docs, first, keep, length).join(known, "name")
