@@ -2,12 +2,15 @@
 
 Every job reads a folder of Parquet files as a stream (new files are new
 rows), keeps its running state in Spark's state store under
-``checkpoint_dir`` and writes, per micro-batch, the rows whose result
-changed to ``output_dir/updates/batch_id=N``.  A batch folder is overwritten
-when a batch is replayed after a failure, so writes are idempotent; the
-current table is, per key, the row of the latest batch (see
-:func:`current_table`).  Stopping and restarting with the same checkpoint
-neither loses nor double-counts a row.
+``checkpoint_dir`` and writes each micro-batch's rows to a ``batch_id=N``
+folder of its table in ``output_dir``.  The folder is overwritten when a batch
+is replayed after a failure, so stopping and restarting with the same
+checkpoint neither loses nor double-counts a row.
+
+* Word counts: the words whose count changed; :func:`current_table` folds them.
+* Product popularity: the whole table after each batch; :func:`latest_table`.
+* Popularity by day: each day once, when it can no longer change.
+* Clean sales lines: each line once, in the batch that first brings it.
 
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so state larger than memory spills to local disk and is
@@ -40,20 +43,20 @@ def _stream(spark: SparkSession, source_dir: str, schema: StructType,
             .parquet(source_dir))
 
 
-def _run_updates(result: DataFrame, checkpoint_dir: str, output_dir: str,
-                 every: str | None = None):
-    """Runs ``result`` in update mode.
+def _run(result: DataFrame, mode: str, table: str, checkpoint_dir: str, output_dir: str,
+         every: str | None = None):
+    """Runs ``result`` and writes its batches to ``table`` in ``output_dir``.
 
     Without ``every`` the query processes the input available now and
     returns when done (a scheduled run); with ``every`` (e.g. ``"1 minute"``)
     it keeps running on that trigger and the running query is returned.
     """
-    updates = os.path.join(output_dir, "updates")
+    path = os.path.join(output_dir, table)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(updates, f"batch_id={batch_id}"))
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
-    writer = (result.writeStream.outputMode("update")
+    writer = (result.writeStream.outputMode(mode)
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(write))
     if every:
@@ -72,6 +75,13 @@ def current_table(spark: SparkSession, output_dir: str, keys: Sequence[str]) ->
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def latest_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The table that the last batch of a popularity stream wrote."""
+    tables = spark.read.parquet(os.path.join(output_dir, "table"))
+    last = tables.agg(F.max("batch_id")).first()[0]
+    return tables.where(F.col("batch_id") == last).drop("batch_id")
+
+
 def word_count_stream(spark: SparkSession, source_dir: str, schema: StructType,
                       checkpoint_dir: str, output_dir: str,
                       max_files_per_trigger: int = 1, every: str | None = None):
@@ -79,7 +89,7 @@ def word_count_stream(spark: SparkSession, source_dir: str, schema: StructType,
     docs = _stream(spark, source_dir, schema, max_files_per_trigger)
     counts = (docs.select(F.explode(token_array("text")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    return _run_updates(counts, checkpoint_dir, output_dir, every)
+    return _run(counts, "update", "updates", checkpoint_dir, output_dir, every)
 
 
 def popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -95,7 +105,7 @@ def popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
                   .select("product_id", "customer_id")
                   .dropDuplicates(["product_id", "customer_id"])
                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity")))
-    return _run_updates(popularity, checkpoint_dir, output_dir, every)
+    return _run(popularity, "complete", "table", checkpoint_dir, output_dir, every)
 
 
 def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -105,9 +115,9 @@ def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: Str
     """Distinct buyers per product per invoice day, with a lateness cut-off.
 
     A row counts only if it was loaded before its day's end plus
-    ``lateness_days``.  The watermark runs on that deadline, so a day's
-    dedup and count state is dropped, and its row stops changing, once rows
-    with later deadlines show it can receive no more counted rows.  The
+    ``lateness_days``.  The watermark runs on that deadline, so a day is
+    written once, and its state dropped, when rows with later deadlines show
+    that it can receive no more counted rows.  The
     stream must arrive in ``loaded_at`` order, with ``loaded_at`` never
     before ``invoice_ts``.
     """
@@ -121,16 +131,25 @@ def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: Str
                   .dropDuplicates(["deadline", "product_id", "customer_id"])
                   .groupBy("deadline", "product_id")
                   .agg(F.count(F.lit(1)).alias("popularity")))
-    return _run_updates(popularity, checkpoint_dir, output_dir, every)
+    return _run(popularity, "append", "days", checkpoint_dir, output_dir, every)
 
 
 def read_windowed_popularity(spark: SparkSession, output_dir: str,
+                             checkpoint_dir: str | None = None,
                              lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """``window_start, product_id, popularity`` from the windowed job's log."""
-    table = current_table(spark, output_dir, ["deadline", "product_id"])
-    start = (F.col("deadline") - F.expr(f"INTERVAL {lateness_days + 1} DAYS"))
-    return table.select(start.cast("timestamp_ntz").alias("window_start"),
-                        "product_id", "popularity")
+    """``window_start, product_id, popularity`` of all closed days.
+
+    With the ``checkpoint_dir`` of a stopped stream, the days still open are
+    added from its state, as they stand.
+    """
+    columns = ["deadline", "product_id", "popularity"]
+    days = spark.read.parquet(os.path.join(output_dir, "days")).select(*columns)
+    if checkpoint_dir:
+        state = spark.read.format("statestore").load(checkpoint_dir)
+        days = days.union(state.select("key.deadline", "key.product_id", "value.count"))
+    start = F.col("deadline") - F.expr(f"INTERVAL {lateness_days + 1} DAYS")
+    return days.select(start.cast("timestamp_ntz").alias("window_start"),
+                       "product_id", "popularity")
 
 
 def dedup_stream(spark: SparkSession, source_dir: str, schema: StructType,
@@ -138,19 +157,19 @@ def dedup_stream(spark: SparkSession, source_dir: str, schema: StructType,
                  max_files_per_trigger: int = 1, every: str | None = None):
     """Sales lines with double loads and re-sent copies removed.
 
-    Each distinct line keeps the copy with the earliest ``loaded_at`` (and
-    its ``batch``).  The minimum is the state, so a copy that arrives in a
-    later micro-batch leaves the line as it was.
+    A line is appended in the batch that first brings it, as its copy with the
+    earliest ``loaded_at`` there (the stream arrives in that order).  All rows
+    of a batch carry the batch's start time, which a replay repeats; a line
+    whose first and last times are equal is new.
     """
     sales = _stream(spark, source_dir, schema, max_files_per_trigger)
-    first = (sales.groupBy(*LINE_COLUMNS)
-             .agg(F.min(F.struct("loaded_at", "batch")).alias("_first")))
-    return _run_updates(first, checkpoint_dir, output_dir, every)
+    seen = (sales.withColumn("seen", F.current_timestamp()).groupBy(*LINE_COLUMNS)
+            .agg(F.min(F.struct("loaded_at", "batch")).alias("first"),
+                 F.min("seen").alias("since"), F.max("seen").alias("last")))
+    new = seen.where("since = last").select(*LINE_COLUMNS, "first.loaded_at", "first.batch")
+    return _run(new, "update", "lines", checkpoint_dir, output_dir, every)
 
 
 def read_clean_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The clean sales table: one row per distinct line, its earliest copy."""
-    log = spark.read.parquet(os.path.join(output_dir, "updates"))
-    first = log.groupBy(*LINE_COLUMNS).agg(F.min("_first").alias("_first"))
-    return first.select(*LINE_COLUMNS, F.col("_first.loaded_at").alias("loaded_at"),
-                        F.col("_first.batch").alias("batch"))
+    return spark.read.parquet(os.path.join(output_dir, "lines")).drop("batch_id")

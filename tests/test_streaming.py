@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
 from lodestar.operators import retail, text
 from lodestar.streaming import jobs
 
@@ -52,7 +55,7 @@ def _run(spark, tmp_path, rows, schema, job, chunks):
 def test_popularity_stream_with_restart(spark, tmp_path):
     out = _run(spark, tmp_path, SALES, SALES_SCHEMA, jobs.popularity_stream,
                [range(0, 4), range(4, 9)])
-    got = sorted(jobs.current_table(spark, out, ["product_id"]).collect())
+    got = sorted(jobs.latest_table(spark, out).collect())
     want = sorted(retail.product_popularity(spark.createDataFrame(SALES, SALES_SCHEMA)).collect())
     assert [tuple(r) for r in got] == [tuple(r) for r in want]
 
@@ -61,10 +64,13 @@ def test_windowed_popularity_drops_late_rows(spark, tmp_path):
     out = _run(spark, tmp_path, SALES, SALES_SCHEMA, jobs.windowed_popularity_stream,
                [range(0, 5), range(5, 9)])
     got = {(r["window_start"].day, r["product_id"]): r["popularity"]
-           for r in jobs.read_windowed_popularity(spark, out).collect()}
+           for r in jobs.read_windowed_popularity(spark, out, str(tmp_path / "ckpt")).collect()}
     # Day 1: A bought by 10 and 11; B by 12 (loaded day 3, in time); the
     # day-4 load of B by 13 is too late.  Day 5: C by 10.
     assert got == {(1, "A"): 2, (1, "B"): 1, (5, "C"): 1}
+    # Day 5 shows that day 1 is over; day 5 itself is open and not written yet.
+    written = jobs.read_windowed_popularity(spark, out).collect()
+    assert sorted((r[0].day, r[1], r[2]) for r in written) == [(1, "A", 2), (1, "B", 1)]
 
 
 def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
@@ -77,6 +83,29 @@ def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     assert any(r["customer_id"] is None and r["description"] is None for r in rows)
 
 
+def test_failure_inside_a_batch_repeats_it(spark, tmp_path, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def write_and_fail(self, path, *args, **kwargs):
+        write(self, path, *args, **kwargs)
+        if path.endswith("batch_id=1"):
+            raise OSError("made up for the test: lost after writing")
+
+    chunks = [range(0, 3), range(3, 5), range(5, 9)]
+    landing, ckpt, out = (str(tmp_path / d) for d in ("landing", "ckpt", "out"))
+    schema = spark.createDataFrame(SALES, SALES_SCHEMA).schema
+    for n, chunk in enumerate(chunks):
+        (spark.createDataFrame([SALES[i] for i in chunk], SALES_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(landing))
+        if n == 1:
+            with monkeypatch.context() as patch, pytest.raises(Exception):
+                patch.setattr(DataFrameWriter, "parquet", write_and_fail)
+                jobs.dedup_stream(spark, landing, schema, ckpt, out)
+        jobs.dedup_stream(spark, landing, schema, ckpt, out)
+    lines = jobs.read_clean_lines(spark, out).collect()
+    assert sorted(r["invoice_id"] for r in lines) == ["1", "2", "3", "4", "5", "7", "C6"]
+
+
 def test_word_count_stream_with_restart(spark, tmp_path):
     # Made-up lines, odd spacing included.
     lines = [(i, "s", t) for i, t in enumerate(["a b", "b  c", "", None, "a", " c"])]
