@@ -4,6 +4,7 @@ An exact set-similarity join over all lines.  Lines with the same words are one
 set.  The words of a set are ordered by rarity; two sets that are similar enough
 must share one of their few rarest words, at places that leave room for the
 overlap, and must be of similar size.  What passes is verified on the full sets.
+Sets of very few words are similar only when equal, and need no search.
 """
 
 from __future__ import annotations
@@ -19,9 +20,6 @@ from pyspark.sql import functions as F
 from lodestar.llm.scratch import HashFilter, stored, texts_by_id
 from lodestar.llm.textscan import SPACED_WORDS, Run, mix, runs, words
 
-#: Lines with fewer different words are left alone.
-LEAST_WORDS = 5
-
 
 class LineSets(NamedTuple):
     rows: np.ndarray      # text of each line, within the run
@@ -32,7 +30,7 @@ class LineSets(NamedTuple):
 
 
 def line_sets(run: Run) -> LineSets:
-    """The word sets of all lines with at least LEAST_WORDS different words."""
+    """The word sets of all lines that have words."""
     breaks = np.flatnonzero(run.data == 10) + 1
     offsets = np.unique(np.concatenate([run.offsets, breaks]))
     found = words(Run(0, run.data, offsets), SPACED_WORDS)
@@ -42,14 +40,13 @@ def line_sets(run: Run) -> LineSets:
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
     hashes, rows = hashes[new], rows[new]
     sizes = np.bincount(rows, minlength=len(offsets) - 1)
-    long_ = sizes >= LEAST_WORDS
-    hashes = hashes[long_[rows]]
-    bounds = np.concatenate([[0], np.cumsum(sizes[long_])])
+    filled = sizes > 0
+    bounds = np.concatenate([[0], np.cumsum(sizes[filled])])
     names = (np.add.reduceat(mix(hashes), bounds[:-1]) if len(hashes)
-             else np.empty(0, np.uint64)) + sizes[long_].astype(np.uint64)
+             else np.empty(0, np.uint64)) + sizes[filled].astype(np.uint64)
     text = np.searchsorted(run.offsets, offsets[:-1], side="right") - 1
     number = np.arange(len(text)) - np.searchsorted(text, text)
-    return LineSets(text[long_], number[long_], names, bounds, hashes)
+    return LineSets(text[filled], number[filled], names, bounds, hashes)
 
 
 def _scan(texts: DataFrame, emit, schema: str) -> DataFrame:
@@ -97,6 +94,7 @@ def frequent_words(docs: DataFrame, most: int = 1 << 18, locally: int = 8) -> Da
 def _prefixes(docs: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
     """The rarest words of every set, as many as a similar set must share one of.
 
+    Sets too small to be similar to a set with one word more have no rows.
     ``place`` is the word's place in the rarity order; ``low`` and ``high`` have
     one bit per word, so differing bits bound the differing words from below.
     """
@@ -117,7 +115,7 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
         order = np.lexsort((sets.words, often, owner))
         place = np.arange(len(owner)) - np.repeat(sets.bounds[:-1], sizes)
         needed = -(-percent * sizes // 100)
-        taken = place < (sizes - needed + 1)[owner]
+        taken = place < np.where(100 * sizes >= percent * (sizes + 1), sizes - needed + 1, 0)[owner]
         side = (sets.words >> np.uint64(20) & np.uint64(1)).astype(bool)
         bits = [np.bitwise_or.reduceat(
             np.where(side == half, np.uint64(1) << (sets.words >> np.uint64(8) & np.uint64(63)), np.uint64(0)),
@@ -218,8 +216,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """All columns of ``docs``, with matched later lines taken out of ``text``, and ``n_removed``.
 
-    Needs ``doc_id`` (unique) and ``text``.  Lines end at a line feed; short
-    lines, and texts without a repeated line, stay byte for byte.  A null text
+    Needs ``doc_id`` (unique) and ``text``.  Lines end at a line feed; lines
+    without words, and texts without a repeated line, stay byte for byte.  A null text
     stays null.
     """
     gone = repeated_lines(docs, percent).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
