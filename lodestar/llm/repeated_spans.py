@@ -8,6 +8,9 @@ the 32 bytes around its gram occur in two documents.  Neighbouring strings of
 one gram travel as one piece of text, equal pieces are merged, and each gram's pieces
 are suffix-sorted together: by multikey sorting to a shallow depth, then by
 blind tries, which look only at the places where a group of suffixes branches.
+Where a common passage ends, nearly every text adds a piece of its own to one gram;
+the pieces of such a crowded gram are split into single strings, each filed under
+a hash of the whole string, so that no group grows with the corpus.
 Later copies of a whole text are known by their hash and stay out of all this.
 """
 
@@ -32,6 +35,9 @@ _ONE, _TWO, _THREE = (np.uint64(x) for x in
 _PLACE = np.uint64((1 << 31) - 1)
 #: Bytes of text per emitted set of contexts.
 _FLUSH = 1 << 24
+#: A gram with more different pieces is crowded.
+MOST_PIECES = 10_000
+PIECES = "mark bigint, first bigint, last bigint, body binary"
 
 
 def _words(data: np.ndarray, order: str = "<") -> np.ndarray:
@@ -154,17 +160,32 @@ def shared_contexts(docs: DataFrame, first: HashFilter, length: int,
             .groupBy("part").applyInArrow(repeated, "context bigint"))
 
 
-def _shared_pieces(batch: pa.RecordBatch, keep: HashFilter, length: int):
-    """Stretches of text with a shared context: mark, document, start, and the bytes."""
+def _split(found: Stretches, which: np.ndarray) -> tuple[Stretches, np.ndarray]:
+    """Makes every string of some stretches a stretch; also says which ones are such."""
+    times = np.where(which, found.counts, 1)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    single = np.repeat(which, times)
+    found = found.where(np.repeat(np.arange(len(times)), times))
+    return found._replace(first=found.first + nth, counts=np.where(single, 1, found.counts)), single
+
+
+def _shared_pieces(batch: pa.RecordBatch, keep: HashFilter, length: int, crowded: np.ndarray | None = None):
+    """Stretches of text with a shared context: mark, document, start, and the bytes.
+
+    Strings with a ``crowded`` mark come one by one.
+    """
     ids = batch.column(0).to_numpy(zero_copy_only=False)
     for run in runs(batch.column(1)):
         found = stretches(run, length)
         found = found.where(keep(found.contexts))
         if not len(found.marks):
             continue
+        single = np.zeros(len(found.marks), dtype=bool)
+        if crowded is not None and len(crowded):
+            found, single = _split(found, np.isin(found.marks, crowded))
         _, mark, rows, at, counts = found
         head = np.ones(len(at), dtype=bool)
-        head[1:] = ((mark[1:] != mark[:-1]) | (rows[1:] != rows[:-1])
+        head[1:] = (single[1:] | (mark[1:] != mark[:-1]) | (rows[1:] != rows[:-1])
                     | (at[1:] != at[:-1] + counts[:-1]))
         heads = np.flatnonzero(head)
         mark, rows, at = mark[heads], rows[heads], at[heads]
@@ -178,11 +199,15 @@ def _name(body: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(body, digest_size=8).digest(), "little", signed=True)
 
 
-def _places(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -> DataFrame:
+def _places(docs: DataFrame, first: HashFilter, keep: HashFilter, crowded: DataFrame,
+            length: int) -> DataFrame:
     """Where each shared piece lies; ``name`` is a hash of its bytes."""
+    marks = docs.sparkSession.sparkContext.broadcast(   # one per MOST_PIECES pieces at most
+        crowded.toArrow()["mark"].to_numpy().view(np.uint64))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_texts(batches, first):
-            for _, doc_ids, starts, bodies in _shared_pieces(batch, keep, length):
+            for _, doc_ids, starts, bodies in _shared_pieces(batch, keep, length, marks.value):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_name(b) for b in bodies], pa.int64()), pa.array(doc_ids, pa.int64()),
                      pa.array(starts, pa.int64()), pa.array([len(b) for b in bodies], pa.int64())],
@@ -191,13 +216,15 @@ def _places(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -
     return docs.mapInArrow(scan, "name bigint, doc_id bigint, start bigint, size bigint")
 
 
+def _listed(held: dict[bytes, list[int]]) -> pa.RecordBatch:
+    """Rows of PIECES from the mark and the first and last document of each body."""
+    columns = [pa.array(c, pa.int64()) for c in zip(*held.values())]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(list(held), pa.binary())],
+                                      names=["mark", "first", "last", "body"])
+
+
 def _bodies(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -> DataFrame:
     """The shared pieces' bytes, once per few thousand, with the first and last document there."""
-    def listed(held: dict[bytes, list[int]]) -> pa.RecordBatch:
-        columns = [pa.array(c, pa.int64()) for c in zip(*held.values())]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(list(held), pa.binary())],
-                                          names=["mark", "first", "last", "body"])
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _first_texts(batches, first):
             held: dict[bytes, list[int]] = {}
@@ -206,12 +233,45 @@ def _bodies(docs: DataFrame, first: HashFilter, keep: HashFilter, length: int) -
                     known = held.setdefault(body, [mark, doc_id, doc_id])
                     known[1], known[2] = min(known[1], doc_id), max(known[2], doc_id)
                 if len(held) > 30_000:
-                    yield listed(held)
+                    yield _listed(held)
                     held = {}
             if held:
-                yield listed(held)
+                yield _listed(held)
+
+    return docs.mapInArrow(scan, PIECES)
 
-    return docs.mapInArrow(scan, "mark bigint, first bigint, last bigint, body binary")
+
+def crowded_marks(bodies: DataFrame, most: int = MOST_PIECES) -> DataFrame:
+    """Marks (``mark``) with more than ``most`` different bodies."""
+    # A body may have many rows, so those of marks with many rows are counted again.
+    often = bodies.groupBy("mark").count().where(F.col("count") > most).select("mark")
+    return (bodies.join(F.broadcast(often), "mark", "left_semi")
+            .select("mark", F.xxhash64("body").alias("name")).distinct()
+            .groupBy("mark").count().where(F.col("count") > most).select("mark"))
+
+
+def spread_out(bodies: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """The bodies, those of crowded marks as single strings marked by their own hash."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, list[int]] = {}
+        for batch in batches:
+            for low, high, body in zip(*(batch.column(c).to_pylist() for c in ("first", "last", "body"))):
+                for i in range(len(body) - length + 1):
+                    string = body[i:i + length]
+                    known = held.get(string)
+                    if known is None:
+                        held[string] = [_name(string), low, high]
+                    else:
+                        known[1], known[2] = min(known[1], low), max(known[2], high)
+                    if len(held) > 100_000:
+                        yield _listed(held)
+                        held = {}
+        if held:
+            yield _listed(held)
+
+    crowded = F.broadcast(crowded)
+    strings = bodies.join(crowded, "mark", "left_semi").select(*bodies.columns).mapInArrow(scan, PIECES)
+    return bodies.join(crowded, "mark", "left_anti").select(*bodies.columns).unionByName(strings)
 
 
 def sorted_suffixes(data: np.ndarray, at: np.ndarray, depth: int,
@@ -314,7 +374,7 @@ def _held_before(bodies: DataFrame, length: int) -> DataFrame:
         scan, "name bigint, first bigint, ranges array<struct<lo:bigint,hi:bigint>>"))
 
 
-def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_ranges(docs: DataFrame, length: int = 50, most_pieces: int = MOST_PIECES) -> DataFrame:
     """``doc_id`` and the byte ranges (``lo``, ``hi``) that a smaller ``doc_id`` also holds."""
     docs = texts_by_id(docs)
     text = as_text("text")
@@ -330,9 +390,11 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
 
     docs = docs.withColumn("h", F.xxhash64("doc_id"))
     keep = HashFilter(shared_contexts(docs, first, length), "context", bits=27)
-    known = _held_before(_bodies(docs, first, keep, length), length)
+    bodies = stored(_bodies(docs, first, keep, length), "pieces")
+    crowded = stored(crowded_marks(bodies, most_pieces), "crowded-marks")
+    known = _held_before(spread_out(bodies, crowded, length), length)
     whole = F.array(F.struct(F.lit(0).cast("bigint").alias("lo"), F.col("size").alias("hi")))
-    parts = (_places(docs, first, keep, length).join(known, "name")
+    parts = (_places(docs, first, keep, crowded, length).join(known, "name")
              .select("doc_id", "start", F.explode(F.when(F.col("doc_id") > F.col("first"), whole)
                                                   .otherwise(F.col("ranges"))).alias("r"))
              .select("doc_id", (F.col("start") + F.col("r.lo")).alias("lo"),
@@ -340,17 +402,18 @@ def repeated_ranges(docs: DataFrame, length: int = 50) -> DataFrame:
     return parts.unionByName(copies)
 
 
-def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, most_pieces: int = MOST_PIECES) -> DataFrame:
     """Every document without the bytes under strings that earlier documents hold.
 
     Needs ``doc_id`` (unique) and ``text``; a null text is empty.  A byte goes
     when a string of ``length`` bytes over it also starts in a document with a
     smaller ``doc_id``; strings are judged on the input.  Returns ``doc_id``,
     ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary: a cut may
-    split a character).
+    split a character).  ``most_pieces`` bounds the pieces sorted together and
+    changes no result.
     """
     docs = texts_by_id(docs)
-    cuts = stored(repeated_ranges(docs, length).groupBy("doc_id")
+    cuts = stored(repeated_ranges(docs, length, most_pieces).groupBy("doc_id")
                   .agg(F.sort_array(F.collect_list(F.struct("lo", "hi"))).alias("cuts"))
                   .select("doc_id", "cuts.lo", "cuts.hi"), "cuts")
 
@@ -379,9 +442,17 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     # Only texts that may lose something travel to their cuts.
     touched = HashFilter(cuts.select(F.xxhash64("doc_id").alias("h")), "h", bits=25)
-    changes = touched.may_hold(F.xxhash64("doc_id"))
-    none = [F.lit(None).cast("array<bigint>").alias(c) for c in ("lo", "hi")]
-    both = (docs.where(changes).join(cuts, "doc_id", "left")
-            .unionByName(docs.where(~changes).select("doc_id", "text", *none)))
-    return both.mapInArrow(
-        cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(2).to_numpy(zero_copy_only=False).view(np.uint64)
+            rest = batch.filter(pa.array(~touched(hashes)))
+            none = pa.nulls(len(rest), pa.list_(pa.int64()))
+            yield from cut([pa.RecordBatch.from_arrays([rest.column(0), rest.column(1), none, none],
+                                                       names=["doc_id", "text", "lo", "hi"])])
+
+    # One Python step per stage: a second one would double the workers that hold memory.
+    schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
+    changed = docs.where(touched.may_hold(F.xxhash64("doc_id"))).join(cuts, "doc_id", "left")
+    return (changed.mapInArrow(cut, schema)
+            .unionByName(docs.withColumn("h", F.xxhash64("doc_id")).mapInArrow(keep, schema)))
