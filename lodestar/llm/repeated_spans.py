@@ -6,8 +6,8 @@ hashed 16-byte gram, a choice that depends on the string alone.  Short grams
 recur by chance, ever more often in a larger corpus, so a string goes on only if
 the 32 bytes around its gram occur in two documents.  Neighbouring strings of
 one gram travel as one piece of text, equal pieces are merged, and each gram's pieces
-are suffix-sorted together: by multikey sorting to a shallow depth, then by
-blind tries, which look only at the places where a group of suffixes branches.
+are suffix-sorted together, eight bytes at a time; beyond a shallow depth, only
+groups of suffixes that differ in the next eight bytes are sorted on.
 Where a common passage ends, nearly every text adds a piece of its own to one gram;
 the pieces of such a crowded gram are split into single strings, each filed under
 a hash of the whole string, so that no group grows with the corpus.
@@ -280,9 +280,8 @@ def sorted_suffixes(data: np.ndarray, at: np.ndarray, depth: int,
 
     Returns the order and where each group of equal strings starts in it.
     ``depth`` is at least 8.  The first ``shallow`` bytes are sorted eight at a
-    time, among ties only.  Groups that still tie share a long prefix; each is a
-    blind trie node that skips to the first eight bytes where its members
-    differ and is split there, or is a leaf when they never do.
+    time, among ties only.  Groups that still tie share a long prefix; each skips
+    the eight bytes in which its members are equal and is sorted where they differ.
     """
     view = _words(data, ">")
     steps = [*range(0, depth - 7, 8)]
