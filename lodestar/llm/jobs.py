@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.llm import (decontamination, exact_copies, near_copies, packing, quality,
-                          repeated_lines, repeated_spans, secret_scan, token_counts, url_filter)
+from lodestar.llm import (decontamination, exact_copies, filter_audit, near_copies, packing, quality,
+                          repeated_lines, repeated_spans, secret_scan, source_divergence, token_counts,
+                          toxicity, url_filter)
 from lodestar.llm.tokens import default_vocabulary
 from lodestar.session import read_table
 
@@ -75,3 +76,20 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every document's quality with a model learned from the labels."""
     return quality.score_quality(read_table(spark, tables_dir, "documents"),
                                  read_table(spark, tables_dir, "labels"))
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compares the vocabulary of every source with the others of its language."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shows what five document filters remove in every order of applying them."""
+    return filter_audit.filter_interactions(read_table(spark, tables_dir, "documents"),
+                                            read_table(spark, tables_dir, "labels"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every document's toxicity with a model learned from the labels."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"),
+                                   read_table(spark, tables_dir, "labels"))
