@@ -16,8 +16,6 @@ Ceccarello, Pietracaprina and Pucci (PVLDB 2019) for the two-round coreset.
 
 from __future__ import annotations
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -42,9 +40,6 @@ MAX_BUCKET_POINTS = 2_000_000
 # A coreset is solved in one task only up to this many rows (its distance
 # matrix then takes at most 288 MB); larger ones use the distributed search.
 MAX_LOCAL_SOLVE = 6_000
-# On inputs small enough that each cover is bound by job latency, the
-# distributed search runs the covers of this many radius guesses at once.
-PARALLEL_GUESSES = 3
 
 
 def validate(k: int | None = None, z: int | None = None, buckets: int | None = None,
@@ -464,100 +459,42 @@ def greedy_cover(points: DataFrame, k: int, radius: float, alpha: float = 0.0, *
     :mod:`lodestar.operators.cover` for how ball weights are computed.
     """
     validate(k=k, alpha=alpha)
-    dim = dim or point_dimension(points)
-    merged = cover.merge_points(points, dim, weight_col, order_col).persist()
+    index = cover.PointIndex(points, dim or point_dimension(points), weight_col, order_col)
     try:
-        return cover.cover_merged(merged, k, radius, alpha, dim)
+        return index.cover(k, radius, alpha)
     finally:
-        merged.unpersist()
+        index.close()
 
 
 def radius_search(points: DataFrame, k: int, z: int, alpha: float = 0.0, *,
                   weight_col: str | None = None, order_col: str = "point_id",
-                  max_local: int = MAX_LOCAL_SOLVE, full_trace: bool = True,
-                  parallel_guesses: int | None = None) -> Solution:
+                  full_trace: bool = True) -> Solution:
     """k-center with z outliers by radius doubling over greedy covers.
 
     Guess 1 is ``initial_radius``; a cover leaving weight <= z is accepted,
     otherwise the radius doubles.  A failed radius of 0 restarts from half
-    the smallest gap among the first k+z+1 distinct coordinates.
-
-    An input of at most ``max_local`` rows (checked with a count) is solved
-    in one task with a distance matrix; anything larger runs as distributed
-    greedy covers.  The radii are known in advance, so up to
-    ``parallel_guesses`` covers run at once as concurrent Spark jobs (each
-    is a chain of short jobs that alone leaves the cluster idle); the first
-    accepted guess wins, exactly as in a sequential search, and the covers
-    of later guesses are cancelled.  By default this happens only on inputs
-    of at most ``cover.SMALL_INPUT_ROWS`` distinct points; larger inputs
-    keep the cluster busy with one cover at a time.  Without
-    ``full_trace``, a guess that a cheap cell bound proves to fail is counted
-    without running its cover (its trace row then has k centers and an
+    the smallest gap among the first k+z+1 distinct coordinates.  The points are
+    indexed once for all covers.  Without ``full_trace``, a cover is given up as soon
+    as it is certain to fail (its trace row then has k centers and an
     unknown uncovered weight, ``None``).
     """
     validate(k=k, z=z, alpha=alpha)
-    if parallel_guesses is not None and parallel_guesses < 1:
-        raise ValueError("parallel_guesses must be >= 1")
     cached_before = points.is_cached
     pts = points if cached_before else points.persist()
-    merged = None
+    index = None
     try:
-        dim = point_dimension(pts)
-        if pts.count() <= max_local:
-            return _solve_in_one_task(require_valid_points(pts, dim), k, z, alpha, weight_col,
-                                      order_col)
-        merged = cover.merge_points(pts, dim, weight_col, order_col).persist()
-        rows = merged.count()
-        if parallel_guesses is None:
-            parallel_guesses = PARALLEL_GUESSES if rows <= cover.SMALL_INPUT_ROWS else 1
-        r0 = initial_radius(pts, k, z, order_col)
-        total = None if full_trace else merged.agg(F.sum("w")).first()[0]
-
-        def radii():
-            r = r0
-            while True:
-                yield r
-                r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
-
-        sc = pts.sparkSession.sparkContext
-        search_id = uuid.uuid4().hex[:8]
-
-        def run(job):
-            index, r = job
-            # Each guess runs in its own job group, so the guesses after an
-            # accepted one can be cancelled instead of finishing.
-            sc.setJobGroup(f"cover-{search_id}-{index}", f"cover at radius {r}",
-                           interruptOnCancel=True)
-            if total is not None and cover.cover_must_fail(merged, k, z, r, alpha, dim, total):
-                return r, [], k, None
-            centers, left = cover.cover_merged(merged, k, r, alpha, dim, tune_adaptive=False)
-            return r, centers, len(centers), left
-
+        index = cover.PointIndex(pts, point_dimension(pts), weight_col, order_col)
+        r0 = r = initial_radius(pts, k, z, order_col)
         trace = []
-        upcoming = radii()
-        guess = 0
-        with cover.latency_mode(pts.sparkSession, rows), \
-                ThreadPoolExecutor(max_workers=parallel_guesses) as pool:
-            while True:
-                wave = []
-                for _ in range(parallel_guesses):
-                    wave.append((guess, next(upcoming)))
-                    guess += 1
-                futures = [pool.submit(run, job) for job in wave]
-                for pos, future in enumerate(futures):
-                    r, centers, n_centers, left = future.result()
-                    trace.append((r, n_centers, left))
-                    if left is not None and left <= z:
-                        # A cover between two jobs when cancelled would start
-                        # its next one, so cancel until each has stopped.
-                        for (later, _), f in zip(wave[pos + 1:], futures[pos + 1:]):
-                            while not f.done():
-                                sc.cancelJobGroup(f"cover-{search_id}-{later}")
-                                wait([f], timeout=0.2)
-                        return Solution(centers, r0, r, len(trace), left, trace)
+        while True:
+            centers, left = index.cover(k, r, alpha, None if full_trace else z)
+            trace.append((r, k if left is None else len(centers), left))
+            if left is not None and left <= z:
+                return Solution(centers, r0, r, len(trace), left, trace)
+            r = _restart_radius(pts, k, z, order_col) if r == 0 else 2 * r
     finally:
-        if merged is not None:
-            merged.unpersist()
+        if index is not None:
+            index.close()
         if not cached_before:
             pts.unpersist()
 
@@ -582,8 +519,10 @@ def solve_coreset(coreset: DataFrame, k: int, z: int, alpha: float,
     search.
     """
     ordered = ordered_coreset(coreset).select("point_id", "coords", "weight", "order_key")
-    return radius_search(ordered, k, z, alpha, weight_col="weight", order_col="order_key",
-                         max_local=max_local)
+    if ordered.count() <= max_local:
+        return _solve_in_one_task(require_valid_points(ordered, point_dimension(ordered)), k, z, alpha,
+                                  "weight", "order_key")
+    return radius_search(ordered, k, z, alpha, weight_col="weight", order_col="order_key")
 
 
 def kcenter_outliers(points: DataFrame, k: int, z: int, buckets: int,

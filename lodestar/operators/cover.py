@@ -1,61 +1,53 @@
-"""The greedy ball cover as distributed Spark jobs.
+"""The greedy ball cover by branch and bound over a summary of the points.
 
 At a radius r the cover repeats, up to k times: pick the candidate with the
 most uncovered weight within ``r1 = (1+2*alpha)*r`` (closed ball, ties to the
 lowest order key), then cover everything within ``r2 = (3+4*alpha)*r`` of
 it.  Points with identical coordinates are merged first (weights add, the
-lowest order key represents them).  The covered set is never stored: it is
-"within r2 of one of the (at most k) chosen centers", evaluated as
-arithmetic on each row.
-
-Ball weights are found in one of two exact ways, chosen per radius from a
-cheap count of the candidate/target pairs the grid would produce:
-
-* **Pairs.**  When the pairs within ``r1`` are few (at most ``pair_budget``),
-  they are materialised once by a grid equi-join, partitioned by candidate
-  and cached; each step is then one scan and an aggregation with no
-  shuffle.
-* **Cells.**  Otherwise points are grouped into grid cells of side
-  ``r1 / CELLS_PER_RADIUS`` and every cell keeps the bounding box and total
-  weight of its uncovered points.  Box-to-box distances bound every
-  candidate's ball weight from below (cells entirely inside the ball) and
-  above (cells touching it).  Only candidates whose upper bound reaches the
-  best lower bound can be the heaviest ball, and only they are refined
-  point by point against the cells their ball cuts.  The work is
-  proportional to the number of cells and to the boundary of the promising
-  balls, not to the number of pairs, so dense regions and large radii do
-  not blow up.
+lowest order key represents them).
+
+Space is cut into ``CELLS`` boxes that hold about equally many points, by the medians of a bounded
+sample, once for all radii.  The driver knows each piece's
+bounding box, size and weight, and keeps two numbers up to date while centers are
+chosen: the weight that is certainly still uncovered and the weight that may be.
+A pick only changes the pieces that its ball reaches.  From the distances between boxes follow
+a lower and an upper bound for the ball of every candidate of a piece.  Only pieces whose upper bound
+reaches the best lower bound can hold the heaviest ball, and one Spark job measures the candidates there,
+reading only the points of pieces that their balls cut.  Where that job would be too
+large, the pieces in question are cut into smaller ones first, as often as it takes.
 
 Bounds are exact in floating point: each box corner differs from a point by
 no more than the point's own coordinate gap, and subtraction, squaring,
 summation in dimension order and square root are all monotone under
-rounding, so a cell classified as inside or outside is so for every point
+rounding, so a piece classified as inside or outside is so for every point
 in it.
 """
 
 from __future__ import annotations
 
-import contextlib
-import itertools
 import logging
 import time
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from lodestar.functions.geometry import checked_point
-from lodestar.operators.rangejoin import MAX_GRID_DIMS, neighbor_pairs
 
 log = logging.getLogger(__name__)
 
-# Above this many candidate/target pairs, the cell-bounded method is used.
-PAIR_BUDGET = 20_000_000
-# Below this many rows an iterative step is latency-bound and runs with
-# adaptive query execution off.
-SMALL_INPUT_ROWS = 5_000_000
-# Grid cells per radius in the cell-bounded method (finer cells give tighter
-# bounds and more cell pairs).
-CELLS_PER_RADIUS = 2
+# Pieces that the points, or a part of them, are cut into (a power of two).
+CELLS = 2048
+# Points that the cuts are chosen by.
+SAMPLED_POINTS = 50_000
+# Pieces are cut again while a pick would have to measure more distances than this.
+MAX_DISTANCES = 500_000_000
+# Up to this many candidates are sent to every task.
+BROADCAST_CANDIDATES = 200_000
 
 
 def _xs(prefix: str, dim: int) -> list[str]:
@@ -84,254 +76,239 @@ def sq_dist(a: list[Column], b: list[Column]) -> Column:
     return total
 
 
-def uncovered(prefix: str, dim: int, centers: list, r2: float) -> Column:
-    """True where the point in columns ``prefix0..`` is beyond r2 of every center."""
+def uncovered(dim: int, centers: list, r2: float) -> Column:
+    """True where the point in columns ``x0..`` is beyond r2 of every center."""
     cond = F.lit(True)
     for _, c in centers:
-        d2 = sq_dist([F.col(f"{prefix}{i}") for i in range(dim)],
-                     [F.lit(float(v)) for v in c])
+        d2 = sq_dist([F.col(x) for x in _xs("x", dim)], [F.lit(float(v)) for v in c])
         cond = cond & (F.sqrt(d2) > F.lit(float(r2)))
     return cond
 
 
-def _cell_keys(prefix: str, dims: int, side: float) -> list[Column]:
-    return [F.floor(F.col(f"{prefix}{i}") / F.lit(side)).cast("double").alias(f"k{i}")
-            for i in range(dims)]
-
-
-def estimated_pairs(merged: DataFrame, r1: float, dim: int) -> int:
-    """Rows the grid join at ``r1`` would produce before its distance test."""
-    g = min(dim, MAX_GRID_DIMS)
-    cells = merged.groupBy(*_cell_keys("x", g, r1 * 1.000001)).agg(
-        F.count(F.lit(1)).alias("n"))
-    offs = list(itertools.product((-1, 0, 1), repeat=g))
-    near = cells.select(*[(F.col(f"k{i}")) for i in range(g)], "n",
-                        F.explode(F.array(*[F.array(*[F.lit(float(o)) for o in off])
-                                            for off in offs])).alias("_o"))
-    near = near.select(*[(F.col(f"k{i}") + F.col("_o")[i]).alias(f"k{i}") for i in range(g)],
-                       F.col("n").alias("na"))
-    total = near.join(cells, [f"k{i}" for i in range(g)]).agg(
-        F.sum(F.col("na") * F.col("n"))).first()[0]
-    return int(total or 0)
-
-
-def _pick(row, dim: int) -> tuple[int, list[float]]:
-    return row["pid"], [float(row[f"x{i}"]) for i in range(dim)]
-
-
-def cover_with_pairs(merged: DataFrame, k: int, r1: float, r2: float,
-                     dim: int, tune_adaptive: bool = True) -> tuple[list, int]:
-    cands = merged.select("cid", "pid", *[F.col(f"x{i}").alias(f"c{i}") for i in range(dim)])
-    targets = merged.select(F.col("cid").alias("tid"),
-                            *[F.col(f"x{i}").alias(f"t{i}") for i in range(dim)], "w")
-    # Partitioned by candidate, so every step is one cached scan and an
-    # aggregation without a shuffle.
-    pairs = (neighbor_pairs(cands, targets, r1, dim)
-             .select("cid", "pid", *[F.col(f"c{i}").alias(f"x{i}") for i in range(dim)],
-                     "tid", *_xs("t", dim), "w")
-             .repartition("cid").persist())
-    spark = merged.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    try:
-        n_pairs = pairs.count()
-        # The steps scan the cached pairs with one fixed plan and no join;
-        # adaptive re-planning would only add latency to these short jobs.
-        if tune_adaptive and n_pairs <= SMALL_INPUT_ROWS:
-            spark.conf.set("spark.sql.adaptive.enabled", "false")
-        centers: list = []
-        while True:
-            # Ball weights of every candidate, and the uncovered weight
-            # itself (every target pairs with its own coordinates).
-            step = (pairs.where(uncovered("t", dim, centers, r2))
-                    .groupBy("cid")
-                    .agg(F.sum("w").alias("ball"),
-                         F.sum(F.when(F.col("cid") == F.col("tid"), F.col("w"))).alias("own"),
-                         F.first("pid").alias("pid"),
-                         *[F.first(x).alias(x) for x in _xs("x", dim)])
-                    .agg(F.max(F.struct("ball", (-F.col("cid")).alias("neg"), "pid",
-                                        *_xs("x", dim))).alias("best"),
-                         F.coalesce(F.sum("own"), F.lit(0)).alias("left"))
-                    .first())
-            left = int(step["left"])
-            if len(centers) == k or left == 0:
-                return centers, left
-            centers.append(_pick(step["best"], dim))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        pairs.unpersist()
-
-
-def _box_aggs(dim: int, prefix: str) -> list[Column]:
-    return ([F.min(f"x{i}").alias(f"{prefix}lo{i}") for i in range(dim)]
-            + [F.max(f"x{i}").alias(f"{prefix}hi{i}") for i in range(dim)])
-
-
-def cover_with_cells(merged: DataFrame, k: int, r1: float, r2: float, dim: int,
-                     cells_per_radius: int = CELLS_PER_RADIUS,
-                     tune_adaptive: bool = True) -> tuple[list, int]:
-    g = min(dim, MAX_GRID_DIMS)
-    side = r1 / cells_per_radius
-    keys = [f"k{i}" for i in range(g)]
-    bkeys = [f"b{i}" for i in range(g)]
-    reach = cells_per_radius + 2
-    pts = merged.select("*", *_cell_keys("x", g, side)).persist()
-    # Candidate cells with the box of their points and every target cell
-    # they could reach, as cell-key offsets.
-    offs = list(itertools.product(range(-reach, reach + 1), repeat=g))
-    cand_cells = pts.groupBy(*keys).agg(*_box_aggs(dim, "a"))
-    reach_cells = (cand_cells
-                   .select("*", F.explode(F.array(*[F.array(*[F.lit(float(o)) for o in off])
-                                                    for off in offs])).alias("_o"))
-                   .select(*keys, *[(F.col(f"k{i}") + F.col("_o")[i]).alias(f"b{i}")
-                                    for i in range(g)],
-                           *[c for c in cand_cells.columns if c.startswith("a")])
-                   .persist())
-    lo_gap, hi_span = [], []
-    for i in range(dim):
-        alo, ahi, blo, bhi = (F.col(f"alo{i}"), F.col(f"ahi{i}"),
-                              F.col(f"blo{i}"), F.col(f"bhi{i}"))
-        lo_gap.append(F.greatest(blo - ahi, alo - bhi, F.lit(0.0)))
-        hi_span.append(F.greatest(ahi - blo, bhi - alo))
-    zero = [F.lit(0.0)] * dim
-    dmin = F.sqrt(sq_dist(lo_gap, zero))
-    dmax = F.sqrt(sq_dist(hi_span, zero))
-    centers: list = []
-    spark = merged.sparkSession
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    try:
-        n_cells = reach_cells.count()
-        # On small inputs each step is latency-bound and adaptive planning
-        # would submit every shuffle as a job of its own; on large inputs it
-        # stays on, so skewed cells are split by its skew-join handling.
-        if tune_adaptive and n_cells + pts.count() <= SMALL_INPUT_ROWS:
-            spark.conf.set("spark.sql.adaptive.enabled", "false")
-        while True:
-            open_pts = pts.where(uncovered("x", dim, centers, r2))
-            target_cells = (open_pts.groupBy(*keys).agg(F.sum("w").alias("W"),
-                                                        *_box_aggs(dim, "b"))
-                            .withColumnsRenamed({k_: b for k_, b in zip(keys, bkeys)}))
-            cell_pairs = (reach_cells.join(target_cells, bkeys)
-                          .select(*keys, *bkeys, "W", dmin.alias("dmin"), dmax.alias("dmax"))
-                          .where(F.col("dmin") <= F.lit(r1))
-                          .withColumn("full", F.col("dmax") <= F.lit(r1))
-                          .persist())
-            bounds = cell_pairs.groupBy(*keys).agg(
-                F.coalesce(F.sum(F.when(F.col("full"), F.col("W"))), F.lit(0)).alias("lb"),
-                F.sum("W").alias("ub"))
-            totals = (bounds.agg(F.max("lb").alias("best_lb"))
-                      .crossJoin(target_cells.agg(F.coalesce(F.sum("W"), F.lit(0))
-                                                  .alias("left")))
-                      .first())
-            left = int(totals["left"])
-            if len(centers) == k or left == 0:
-                cell_pairs.unpersist()
-                return centers, left
-            promising = bounds.where(F.col("ub") >= F.lit(int(totals["best_lb"])))
-            partial = (cell_pairs.where(~F.col("full")).select(*keys, *bkeys)
-                       .join(promising.select(*keys), keys))
-            cands = pts.join(promising.select(*keys, "lb"), keys)
-            near = (cands.select("cid", *keys, *[F.col(x).alias(f"c{i}")
-                                                 for i, x in enumerate(_xs("x", dim))])
-                    .join(partial, keys)
-                    .join(open_pts.select(*[F.col(k_).alias(b) for k_, b in zip(keys, bkeys)],
-                                          *[F.col(x).alias(f"t{i}")
-                                            for i, x in enumerate(_xs("x", dim))],
-                                          F.col("w").alias("tw")), bkeys)
-                    .where(F.sqrt(sq_dist([F.col(f"c{i}") for i in range(dim)],
-                                          [F.col(f"t{i}") for i in range(dim)])) <= F.lit(r1))
-                    .groupBy("cid").agg(F.sum("tw").alias("extra")))
-            best = (cands.join(near, "cid", "left")
-                    .select((F.col("lb") + F.coalesce("extra", F.lit(0))).alias("ball"),
-                            (-F.col("cid")).alias("neg"), "pid", *_xs("x", dim))
-                    .agg(F.max(F.struct("ball", "neg", "pid", *_xs("x", dim))).alias("best"))
-                    .first())["best"]
-            cell_pairs.unpersist()
-            centers.append(_pick(best, dim))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        reach_cells.unpersist()
-        pts.unpersist()
-
-
-def cover_merged(merged: DataFrame, k: int, radius: float, alpha: float, dim: int,
-                 pair_budget: int | None = None,
-                 tune_adaptive: bool = True) -> tuple[list, int]:
-    """The greedy cover over merged points, choosing the exact method by size.
-
-    With ``tune_adaptive`` off the session's adaptive setting is left alone
-    (the caller manages it, e.g. while covers run in parallel threads).
+def _length(gaps) -> np.ndarray:
+    """Euclidean length of the per-dimension gaps, summed in dimension order."""
+    total = 0.0
+    for gap in gaps:
+        total = total + gap * gap
+    return np.sqrt(total)
+
+
+class Cuts(NamedTuple):
+    """Cuts every given piece into ``2 ** depth`` parts, by one coordinate at a time."""
+
+    numbers: np.ndarray   # first new number of a piece's parts, by its old number; -1: not cut
+    axes: np.ndarray      # per piece and node of its tree of cuts
+    places: np.ndarray
+    depth: int
+
+    @classmethod
+    def by_medians(cls, sample: np.ndarray, pieces: np.ndarray, wanted: np.ndarray, depth: int) -> Cuts:
+        """Cuts the ``wanted`` pieces at medians of the sample, whose points lie in ``pieces``."""
+        numbers = np.full(wanted.max() + 1, -1)
+        numbers[wanted] = np.arange(len(wanted)) << depth
+        axes = np.zeros((len(wanted), (1 << depth) - 1), dtype=np.int64)
+        places = np.zeros(axes.shape)
+        order = np.argsort(pieces, kind="stable")
+        bounds = np.searchsorted(pieces[order], np.stack([wanted, wanted + 1]))
+        for i, (first, end) in enumerate(bounds.T):
+            held = {0: sample[order[first:end]]}
+            for node in range(axes.shape[1]):
+                x = held.pop(node)
+                if len(x) > 1:
+                    axis = int(np.argmax(x.max(axis=0) - x.min(axis=0)))
+                    axes[i, node], places[i, node] = axis, np.median(x[:, axis])
+                above = x[:, axes[i, node]] > places[i, node]
+                held[2 * node + 1], held[2 * node + 2] = x[~above], x[above]
+        return cls(numbers, axes, places, depth)
+
+    def piece(self, old: Column, xs: list[str]) -> Column:
+        """The number of a point's new piece, or -1 if its old one is not cut."""
+        @F.arrow_udf(IntegerType())
+        def find(old: pa.Array, *columns: pa.Array) -> pa.Array:
+            old, x = old.to_numpy(), np.stack([c.to_numpy() for c in columns])
+            first = np.where(old < len(self.numbers), self.numbers[np.minimum(old, len(self.numbers) - 1)], -1)
+            tree, node, each = np.maximum(first, 0) >> self.depth, np.zeros(len(old), np.int64), np.arange(len(old))
+            for _ in range(self.depth):
+                node = 2 * node + 1 + (x[self.axes[tree, node], each] > self.places[tree, node])
+            return pa.array(np.where(first < 0, -1, first + node - self.axes.shape[1]).astype(np.int32))
+
+        return find(old, *xs)
+
+
+class Cells(NamedTuple):
+    """What is known of the pieces; those without points have a size of 0."""
+
+    n: np.ndarray        # distinct points
+    open: np.ndarray     # weight that no center covers
+    low: np.ndarray      # bounding boxes, one row per piece
+    high: np.ndarray
+
+    def reach(self, rows: np.ndarray, others: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+        """For pairs of pieces: may some points, and must all points, be within ``radius``?"""
+        low, high = self.low[rows][:, None], self.high[rows][:, None]
+        dims = range(self.low.shape[1])
+        nearest = _length(np.maximum(np.maximum(self.low[others, i] - high[..., i],
+                                                low[..., i] - self.high[others, i]), 0.0) for i in dims)
+        farthest = _length(np.maximum(high[..., i] - self.low[others, i],
+                                      self.high[others, i] - low[..., i]) for i in dims)
+        return nearest <= radius, farthest <= radius
+
+
+class PointIndex:
+    """Merged points with the pieces of space that bound their balls.
+
+    Close it when no more covers are needed.
     """
-    r1, r2 = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
-    budget = PAIR_BUDGET if pair_budget is None else pair_budget
-    start = time.perf_counter()
-    pairs = 0 if r1 == 0 else estimated_pairs(merged, r1, dim)
-    if pairs <= budget:
-        result = cover_with_pairs(merged, k, r1, r2, dim, tune_adaptive=tune_adaptive)
-    else:
-        result = cover_with_cells(merged, k, r1, r2, dim, tune_adaptive=tune_adaptive)
-    log.info("cover at r=%g: %s method, %d grid pairs, %d centers, %d left, %.2f s",
-             radius, "pair" if pairs <= budget else "cell", pairs, len(result[0]), result[1],
-             time.perf_counter() - start)
-    return result
-
-
-def max_ball_upper_bound(merged: DataFrame, radius: float, dim: int,
-                         cells_per_radius: int = CELLS_PER_RADIUS) -> int:
-    """An upper bound on the heaviest closed ball of ``radius`` (all points counted).
-
-    Computed from grid cells alone: a cell's candidates can reach at most the
-    weight of the cells whose boxes come within ``radius`` of theirs.  One
-    aggregation over cells, no point pairs.
-    """
-    if radius == 0:
-        return int(merged.agg(F.coalesce(F.max("w"), F.lit(0))).first()[0])
-    g = min(dim, MAX_GRID_DIMS)
-    side = radius / cells_per_radius
-    keys = [f"k{i}" for i in range(g)]
-    reach = cells_per_radius + 2
-    cells = merged.select("*", *_cell_keys("x", g, side)).groupBy(*keys).agg(
-        F.sum("w").alias("W"), *_box_aggs(dim, "a"))
-    offs = list(itertools.product(range(-reach, reach + 1), repeat=g))
-    near = (cells.select(*keys, *[f"alo{i}" for i in range(dim)],
-                         *[f"ahi{i}" for i in range(dim)],
-                         F.explode(F.array(*[F.array(*[F.lit(float(o)) for o in off])
-                                             for off in offs])).alias("_o"))
-            .select(*[(F.col(f"k{i}") + F.col("_o")[i]).alias(f"b{i}") for i in range(g)],
-                    *keys, *[f"alo{i}" for i in range(dim)], *[f"ahi{i}" for i in range(dim)]))
-    targets = cells.select(*[F.col(k_).alias(f"b{i}") for i, k_ in enumerate(keys)], "W",
-                           *[F.col(f"alo{i}").alias(f"blo{i}") for i in range(dim)],
-                           *[F.col(f"ahi{i}").alias(f"bhi{i}") for i in range(dim)])
-    gaps = [F.greatest(F.col(f"blo{i}") - F.col(f"ahi{i}"), F.col(f"alo{i}") - F.col(f"bhi{i}"),
-                       F.lit(0.0)) for i in range(dim)]
-    dmin = F.sqrt(sq_dist(gaps, [F.lit(0.0)] * dim))
-    bound = (near.join(targets, [f"b{i}" for i in range(g)])
-             .where(dmin <= F.lit(float(radius)))
-             .groupBy(*keys).agg(F.sum("W").alias("ub"))
-             .agg(F.coalesce(F.max("ub"), F.lit(0))).first()[0])
-    return int(bound)
-
-
-def cover_must_fail(merged: DataFrame, k: int, z: int, radius: float, alpha: float,
-                    dim: int, total: int) -> bool:
-    """True when no cover at this radius can leave at most ``z`` uncovered.
-
-    Each chosen center covers at most the heaviest ball of radius
-    ``(3+4*alpha)*radius``, so k centers leave at least ``total - k * bound``.
-    """
-    r2 = (3 + 4 * alpha) * radius
-    bound = max_ball_upper_bound(merged, r2, dim)
-    log.info("cover bound at r=%g: heaviest ball <= %d of %d", radius, bound, total)
-    return total - k * bound > z
-
-
-@contextlib.contextmanager
-def latency_mode(spark, rows: int):
-    """Turns adaptive query execution off while the iterative jobs on a
-    small input run, and restores the session's setting afterwards."""
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    try:
-        if rows <= SMALL_INPUT_ROWS:
-            spark.conf.set("spark.sql.adaptive.enabled", "false")
-        yield
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+    def __init__(self, points: DataFrame, dim: int, weight_col: str | None, order_col: str):
+        self.dim = dim
+        self.xs = _xs("x", dim)
+        merged = merge_points(points, dim, weight_col, order_col).withColumn("cell", F.lit(0)).persist()
+        self.points, self.top = self._cut(merged, merged, np.zeros(1, np.int64), F.lit(True))[:2]
+        self.points.persist()
+        self.points.count()
+        merged.unpersist()
+
+    def close(self) -> None:
+        self.points.unpersist()
+
+    def _cut(self, points: DataFrame, part: DataFrame, wanted: np.ndarray, is_open: Column):
+        """``points`` with the numbers of smaller pieces, their measures, and the pieces they came from.
+
+        ``part`` has the points of the ``wanted`` pieces only.
+        """
+        depth = max(1, (CELLS // len(wanted)).bit_length() - 1)
+        sample = (part.select("cell", *self.xs, "cid").orderBy(F.xxhash64("cid")).limit(SAMPLED_POINTS)
+                  .drop("cid").toPandas())
+        if not len(sample):
+            raise ValueError("no points")
+        cuts = Cuts.by_medians(sample[self.xs].to_numpy(float), sample["cell"].to_numpy(), wanted, depth)
+        points = points.withColumn("cell", cuts.piece(F.col("cell"), self.xs))
+        rows = (part.withColumn("cell", cuts.piece(F.col("cell"), self.xs)).groupBy("cell")
+                .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.when(is_open, F.col("w"))), F.lit(0)).alias("open"),
+                     *[F.min(x).alias(f"low{i}") for i, x in enumerate(self.xs)],
+                     *[F.max(x).alias(f"high{i}") for i, x in enumerate(self.xs)]).toPandas())
+        at, size = rows["cell"].to_numpy(), len(wanted) << depth
+        n, weight = np.zeros(size, np.int64), np.zeros(size, np.int64)
+        low, high = np.zeros((size, self.dim)), np.zeros((size, self.dim))
+        n[at], weight[at] = rows["n"], rows["open"]
+        low[at], high[at] = rows[_xs("low", self.dim)], rows[_xs("high", self.dim)]
+        return points, Cells(n, weight, low, high), np.repeat(wanted, 1 << depth)
+
+    def heaviest(self, is_open: Column, r1: float, rows, others, cut, known) -> Row:
+        """The heaviest uncovered ball among the candidates of the pieces ``rows``.
+
+        ``known`` is the weight that the balls of each piece hold for certain, and ``cut`` says which of
+        the pieces ``others`` they may reach besides.  Pieces are cut into smaller ones and
+        bounded again until few distances are left to measure.
+        """
+        cells, points = self.top, self.points
+        while (cells.n[rows] @ (cut @ cells.n[others]) > MAX_DISTANCES
+               and max(cells.n[rows].max(), cells.n[others].max()) > 1):
+            wanted = np.union1d(rows, others)
+            part = points.join(self._listed(wanted), "cell", "left_semi")
+            points, cells, parent = self._cut(points, part, wanted, is_open)
+            row_of, other_of = (np.full(parent.max() + 1, -1) for _ in range(2))
+            row_of[rows], other_of[others] = np.arange(len(rows)), np.arange(len(others))
+            rows = np.flatnonzero((row_of[parent] >= 0) & (cells.n > 0))
+            others = np.flatnonzero((other_of[parent] >= 0) & (cells.open > 0))
+            known = known[row_of[parent[rows]]]
+            near, inner = (m & cut[np.ix_(row_of[parent[rows]], other_of[parent[others]])]
+                           for m in cells.reach(rows, others, r1))
+            sums = known + inner @ cells.open[others]
+            kept = known + near @ cells.open[others] >= sums.max()
+            rows, known, cut = rows[kept], sums[kept], near[kept] & ~inner[kept]
+            others, cut = others[cut.any(axis=0)], cut[:, cut.any(axis=0)]
+        return self._measure(points, cells, rows, others, cut, known, is_open, r1)
+
+    def _listed(self, cells: np.ndarray) -> DataFrame:
+        table = pd.DataFrame({"cell": cells.astype(np.int32)})
+        return F.broadcast(self.points.sparkSession.createDataFrame(table, "cell int"))
+
+    def _measure(self, points: DataFrame, cells: Cells, rows, others, cut, known, is_open: Column,
+                 r1: float) -> Row:
+        """``heaviest``, point by point."""
+        spark = points.sparkSession
+        base = F.broadcast(spark.createDataFrame(
+            pd.DataFrame({"cell": rows.astype(np.int32), "known": known}), "cell int, known long"))
+        candidates = points.join(base, "cell").select("cid", "pid", *self.xs, F.col("known").alias("ball"), "cell")
+        a, b = np.nonzero(cut)
+        if len(a):
+            pairs = F.broadcast(spark.createDataFrame(   # at most CELLS * CELLS rows
+                pd.DataFrame({"a": rows[a].astype(np.int32), "b": others[b].astype(np.int32)}), "a int, b int"))
+            targets = (points.where(is_open & (F.col("w") > 0))
+                       .select(F.col("cell").alias("b"), F.col("w").alias("tw"),
+                               *[F.col(x).alias(t) for x, t in zip(self.xs, _xs("t", self.dim))])
+                       .join(pairs, "b"))
+            sides = candidates.withColumnRenamed("cell", "a").drop("ball")
+            if cells.n[rows].sum() <= BROADCAST_CANDIDATES:
+                sides = F.broadcast(sides)
+            within = F.sqrt(sq_dist([F.col(x) for x in self.xs], [F.col(t) for t in _xs("t", self.dim)])) <= F.lit(r1)
+            found = targets.join(sides, "a").where(within).select("cid", "pid", *self.xs, F.col("tw").alias("ball"))
+            candidates = (candidates.drop("cell").union(found).groupBy("cid")
+                          .agg(*[F.max(c).alias(c) for c in ("pid", *self.xs)], F.sum("ball").alias("ball")))
+        return candidates.orderBy(F.desc("ball"), "cid").first()
+
+    def cover(self, k: int, radius: float, alpha: float, allowed: int | None = None) -> tuple[list, int | None]:
+        """The greedy cover's centers, as ``(point_id, coords)``, and the weight left.
+
+        With ``allowed``, a cover that must leave more than that is given up as soon as this is
+        certain, and the weight left is None.
+        """
+        start = time.perf_counter()
+        search = _Cover(self, float((1 + 2 * alpha) * radius), float((3 + 4 * alpha) * radius))
+        while len(search.centers) < k and search.most.any():
+            if allowed is not None and search.must_leave(k - len(search.centers)) > allowed:
+                log.info("cover at r=%g: given up after %d centers", radius, len(search.centers))
+                return search.centers, None
+            if not search.pick():
+                break
+        left = search.left()
+        log.info("cover at r=%g: %d centers, %d left, %.2f s", radius, len(search.centers), left,
+                 time.perf_counter() - start)
+        return search.centers, left
+
+
+class _Cover:
+    """A greedy cover in the making."""
+
+    def __init__(self, index: PointIndex, r1: float, r2: float):
+        self.index, self.cells, self.r1, self.r2 = index, index.top, r1, r2
+        self.centers: list = []
+        every = np.arange(len(self.cells.n))
+        self.near, self.inner = (m & (self.cells.n > 0)[:, None] for m in self.cells.reach(every, every, r1))
+        # Uncovered weight of every piece: what is certain, and what may be.
+        self.least, self.most = self.cells.open.copy(), self.cells.open.copy()
+        self._wide = None
+
+    def must_leave(self, picks: int) -> int:
+        """Weight that so many more centers leave at least."""
+        if self._wide is None:
+            every = np.arange(len(self.cells.n))
+            self._wide = self.cells.reach(every, every, self.r2)[0]
+        return int(self.least.sum() - picks * (self._wide @ self.most).max())
+
+    def pick(self) -> bool:
+        """Adds the center with the heaviest ball; False if nothing is uncovered."""
+        sure = self.inner & (self.least == self.most)
+        bound, known = self.near @ self.most, sure @ self.least
+        rows = np.flatnonzero((bound >= (self.inner @ self.least).max()) & (self.cells.n > 0))
+        cut = self.near[rows] & ~sure[rows] & (self.most > 0)
+        others = np.flatnonzero(cut.any(axis=0))
+        best = self.index.heaviest(uncovered(self.index.dim, self.centers, self.r2), self.r1, rows, others,
+                                   cut[:, others], known[rows])
+        if best["ball"] == 0:
+            return False
+        c = [float(best[x]) for x in self.index.xs]
+        self.centers.append((int(best["pid"]), c))
+        gaps = [(self.cells.low[:, i] - v, v - self.cells.high[:, i]) for i, v in enumerate(c)]
+        self.least[_length(np.maximum(np.maximum(a, b), 0.0) for a, b in gaps) <= self.r2] = 0
+        self.most[_length(np.maximum(-a, -b) for a, b in gaps) <= self.r2] = 0
+        return True
+
+    def left(self) -> int:
+        """The uncovered weight."""
+        if self.most.sum() == self.least.sum():
+            return int(self.least.sum())
+        return int(self.index.points.where(uncovered(self.index.dim, self.centers, self.r2))
+                   .agg(F.coalesce(F.sum("w"), F.lit(0))).first()[0])

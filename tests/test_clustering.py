@@ -36,19 +36,17 @@ def load(tables, name):
 def test_small_set_direct(spark, z):
     X = np.array(SMALL)
     centers, trace = B.radius_search(X, np.ones(len(X)), 3, z, 0.0)
-    for max_local in (C.MAX_LOCAL_SOLVE, 0):
-        sol = C.radius_search(points_df(spark, SMALL), 3, z, 0.0, max_local=max_local)
-        assert [pid for pid, _ in sol.centers] == centers
-        assert sol.guesses == len(trace) and B.isclose(sol.final_radius, trace[-1][0])
-        got = G.kcenter_objective(points_df(spark, SMALL), C.centers_list(sol), z).first()[0]
-        assert B.isclose(got, B.objective(X, X[centers], z))
+    sol = C.radius_search(points_df(spark, SMALL), 3, z, 0.0)
+    assert [pid for pid, _ in sol.centers] == centers
+    assert sol.guesses == len(trace) and B.isclose(sol.final_radius, trace[-1][0])
+    got = G.kcenter_objective(points_df(spark, SMALL), C.centers_list(sol), z).first()[0]
+    assert B.isclose(got, B.objective(X, X[centers], z))
 
 
-@pytest.mark.parametrize("max_local", [C.MAX_LOCAL_SOLVE, 0])
-def test_invalid_point_fails_at_every_size(spark, max_local):
+def test_invalid_point_fails(spark):
     bad = points_df(spark, [*SMALL, (float("nan"), 1.0)])
     with pytest.raises(Exception):
-        C.radius_search(bad, 3, 0, 0.0, max_local=max_local)
+        C.radius_search(bad, 3, 0, 0.0)
 
 
 @pytest.mark.parametrize("buckets", [1, 2])
@@ -101,17 +99,17 @@ def test_direct_search_matches_bruteforce(spark):
     ids, X = load(tables, "geo_points")
     centers, trace = B.radius_search(X, np.ones(len(X)), 10, 150, 0.0)
     pts = cluster_jobs.geo(spark, tables)
-    for max_local in (C.MAX_LOCAL_SOLVE, 0):
-        sol = C.radius_search(pts, 10, 150, 0.0, max_local=max_local)
-        assert [pid for pid, _ in sol.centers] == [int(ids[c]) for c in centers]
-        assert [(t[1], t[2]) for t in sol.trace] == [(t[1], int(t[2])) for t in trace]
-        assert all(B.isclose(a[0], b[0]) for a, b in zip(sol.trace, trace))
+    sol = C.radius_search(pts, 10, 150, 0.0)
+    assert [pid for pid, _ in sol.centers] == [int(ids[c]) for c in centers]
+    assert [(t[1], t[2]) for t in sol.trace] == [(t[1], int(t[2])) for t in trace]
+    assert all(B.isclose(a[0], b[0]) for a, b in zip(sol.trace, trace))
 
 
 @pytest.mark.parametrize("radius", [0.003, 0.01, 0.05])
-def test_cell_bounded_cover_matches_bruteforce(spark, monkeypatch, radius):
+def test_pieces_are_cut_until_little_is_left_to_measure(spark, monkeypatch, radius):
     from lodestar.operators import cover
-    monkeypatch.setattr(cover, "PAIR_BUDGET", 0)
+    monkeypatch.setattr(cover, "CELLS", 16)
+    monkeypatch.setattr(cover, "MAX_DISTANCES", 500)
     tables = data_dir("sf0.001")
     ids, X = load(tables, "geo_points")
     want, left = B.greedy_cover(X, np.ones(len(X)), 10, radius, 0.0)
@@ -120,9 +118,7 @@ def test_cell_bounded_cover_matches_bruteforce(spark, monkeypatch, radius):
     assert got_left == left
 
 
-def test_cell_bounded_search_on_weighted_7d(spark, monkeypatch):
-    from lodestar.operators import cover
-    monkeypatch.setattr(cover, "PAIR_BUDGET", 0)
+def test_direct_search_on_weighted_7d(spark):
     tables = data_dir("sf0.001")
     ids, X = load(tables, "feature_points")
     rng = np.random.default_rng(7)
@@ -131,7 +127,7 @@ def test_cell_bounded_search_on_weighted_7d(spark, monkeypatch):
     pts = points_df(spark, X.tolist(), ids.tolist()).join(
         spark.createDataFrame([(int(i), int(v)) for i, v in zip(ids, w)], "point_id long, weight long"),
         "point_id")
-    sol = C.radius_search(pts, 4, 20, 2.0, weight_col="weight", max_local=0)
+    sol = C.radius_search(pts, 4, 20, 2.0, weight_col="weight")
     assert [pid for pid, _ in sol.centers] == [int(ids[c]) for c in centers]
     assert [(t[1], t[2]) for t in sol.trace] == [(t[1], int(t[2])) for t in trace]
 
@@ -157,13 +153,12 @@ def test_duplicates_restart_from_distinct_points(spark):
     # from the distinct points and terminate.
     coords = [(0.0, 0.0)] * 4 + [(5.0, 0.0), (0.0, 5.0), (5.0, 5.0), (9.0, 9.0)]
     pts = points_df(spark, coords)
-    for max_local in (C.MAX_LOCAL_SOLVE, 0):
-        sol = C.radius_search(pts, 2, 1, 0.0, max_local=max_local)
-        assert sol.initial_radius == 0.0 and sol.trace[0][0] == 0.0
-        assert sol.uncovered_weight <= 1
-        want, trace = B.radius_search(np.array(coords), np.ones(len(coords)), 2, 1, 0.0)
-        assert [pid for pid, _ in sol.centers] == want
-        assert len(sol.trace) == len(trace)
+    sol = C.radius_search(pts, 2, 1, 0.0)
+    assert sol.initial_radius == 0.0 and sol.trace[0][0] == 0.0
+    assert sol.uncovered_weight <= 1
+    want, trace = B.radius_search(np.array(coords), np.ones(len(coords)), 2, 1, 0.0)
+    assert [pid for pid, _ in sol.centers] == want
+    assert len(sol.trace) == len(trace)
 
 
 def test_few_points_and_large_z(spark):
@@ -215,8 +210,8 @@ def test_invalid_points_fail(spark):
 def test_failure_bound_skips_only_failing_guesses(spark):
     tables = data_dir("sf0.001")
     pts = cluster_jobs.geo(spark, tables)
-    full = C.radius_search(pts, 10, 150, 0.0, max_local=0, full_trace=True)
-    quick = C.radius_search(pts, 10, 150, 0.0, max_local=0, full_trace=False)
+    full = C.radius_search(pts, 10, 150, 0.0, full_trace=True)
+    quick = C.radius_search(pts, 10, 150, 0.0, full_trace=False)
     assert quick.centers == full.centers and quick.guesses == full.guesses
     assert quick.final_radius == full.final_radius
     for (r, c, u), (fr, fc, fu) in zip(quick.trace, full.trace):
@@ -244,10 +239,17 @@ def test_objective_by_k_matches_separate_runs(spark):
         assert by_k[k]["final_radius"] == sol.final_radius and by_k[k]["objective"] == obj
 
 
-def test_parallel_guesses_give_the_sequential_answer(spark):
-    tables = data_dir("sf0.001")
-    pts = cluster_jobs.geo(spark, tables)
-    one = C.radius_search(pts, 10, 150, 0.0, max_local=0, parallel_guesses=1)
-    many = C.radius_search(pts, 10, 150, 0.0, max_local=0, parallel_guesses=4)
-    assert many.centers == one.centers and many.trace == one.trace
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+@pytest.mark.parametrize("dim", [1, 2, 5])
+def test_ball_weights_in_dense_cells(spark, monkeypatch, dim):
+    from lodestar.operators import rangejoin
+    monkeypatch.setattr(rangejoin, "ENOUGH_PAIRS", 100)
+    rng = np.random.default_rng(dim)
+    X = np.concatenate([rng.random((500, dim)) * 0.9, rng.random((60, dim)) * 5, np.repeat([[0.5] * dim], 40, axis=0)])
+    X = X.round(2)
+    w = rng.integers(0, 4, len(X))
+    pts = spark.createDataFrame([(i, x.tolist(), int(n)) for i, (x, n) in enumerate(zip(X, w))],
+                                "point_id long, coords array<double>, n long")
+    dm = B.dist_matrix(X)
+    for radius in (1.0, 0.3, 0.0):
+        got = {r["point_id"]: r["ball_weight"] for r in rangejoin.ball_weights(pts, radius, dim, "n").collect()}
+        assert [got[i] for i in range(len(X))] == ((dm <= radius) @ w).tolist()
