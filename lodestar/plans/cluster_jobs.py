@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from lodestar.operators import clustering as C
 from lodestar.operators import geometry as G
 from lodestar.operators import rangejoin
-from lodestar.session import cut_lineage, read_table, scratch_path, write_report
+from lodestar.session import cut_lineage, read_table, scratch_path, table_exists, write_report
 from lodestar.sources import points as points_src
 
 log = logging.getLogger(__name__)
@@ -229,6 +231,7 @@ def cluster_assignments_direct(spark: SparkSession, tables_dir: str, k: int = K,
 class KCenterRun:
     report: DataFrame
     timings: dict
+    solution: C.Solution
 
 
 def kcenter_job(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
@@ -254,38 +257,76 @@ def kcenter_job(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
     timings = {"read": t1 - t0, "round1": t2 - t1, "round2": t3 - t2, "objective": t4 - t3}
     log.info("kcenter phases (s): %s", timings)
     report = spark.createDataFrame(
-        [(n, k, z, buckets, sol.initial_radius, sol.final_radius, sol.guesses, float(obj))],
+        [(n, k, z, buckets, sol.initial_radius, sol.final_radius, sol.guesses, float(obj), *timings.values())],
         "n long, k int, z int, buckets int, initial_radius double, final_radius double, "
-        "guesses int, objective double")
-    return KCenterRun(report, timings)
+        "guesses int, objective double, read_seconds double, round1_seconds double, "
+        "round2_seconds double, objective_seconds double")
+    return KCenterRun(report, timings, sol)
 
 
 def kcenter_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                    k: int = K, z: int = Z, buckets: int = BUCKETS,
                    alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
-    """The two-round job's report row, written under ``out_dir`` with its
-    phase timings (``kcenter_phase_seconds``) and returned."""
-    run = kcenter_job(spark, tables_dir, k, z, buckets, alpha)
-    timings = spark.createDataFrame([(p, float(s)) for p, s in run.timings.items()],
-                                    "phase string, seconds double")
-    if out_dir is None:
-        out_dir = scratch_path(spark, "kcenter_report")
-    write_report(timings, "kcenter_phase_seconds", out_dir)
-    return write_report(run.report, "kcenter_report", out_dir)
+    """The two-round job's report row with the seconds of each phase, written under
+    ``out_dir`` and returned."""
+    return write_report(kcenter_job(spark, tables_dir, k, z, buckets, alpha).report, "kcenter_report", out_dir)
 
 
 def kcenter_phase_timings(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                           k: int = K, z: int = Z, buckets: int = BUCKETS,
                           alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
-    """Seconds of every phase of one two-round run, with its size and parameters,
-    written under ``out_dir`` so that runs can be compared."""
+    """Seconds of every phase of one two-round run, with its size and parameters.
+
+    They are added to the table ``kcenter_phase_timings`` under ``out_dir``, with the run's
+    id and start time, so that runs can be compared.
+    """
+    started, run_id = datetime.now(timezone.utc), uuid.uuid4().hex
     run = kcenter_job(spark, tables_dir, k, z, buckets, alpha)
     n = run.report.first()["n"]
     names = {"read": "read", "round1": "round_1", "round2": "round_2", "objective": "objective"}
     rows = [(names[p], float(s), n, k, z, buckets) for p, s in run.timings.items()]
-    return write_report(spark.createDataFrame(
-        rows, "phase string, seconds double, n long, k int, z int, buckets int"),
-        "kcenter_phase_timings", out_dir)
+    timings = spark.createDataFrame(rows, "phase string, seconds double, n long, k int, z int, buckets int")
+    path = f"{out_dir or scratch_path(spark, 'timings')}/kcenter_phase_timings"
+    (timings.withColumns({"run_id": F.lit(run_id), "started": F.lit(started)}).coalesce(1)
+     .write.mode("append").parquet(path))
+    return spark.read.parquet(path).where(F.col("run_id") == run_id).drop("run_id", "started")
+
+
+# -- a stored solution for points that arrive later ---------------------------
+
+def write_model(spark: SparkSession, tables_dir: str, model_dir: str, k: int = K, z: int = Z,
+                buckets: int = BUCKETS, alpha: float = ALPHA_TWO_ROUND) -> None:
+    """Writes the two-round solution's centers, and the largest distance that is no outlier's."""
+    run = kcenter_job(spark, tables_dir, k, z, buckets, alpha)
+    limit = run.report.first()["objective"]
+    (C.solution_frame(spark, run.solution).select("center_rank", "point_id", "coords", F.lit(limit).alias("limit"))
+     .coalesce(1).write.mode("errorifexists").parquet(model_dir))
+
+
+def label_points(points: DataFrame, model: DataFrame, keep: tuple[str, ...] = ("source", "line_no")) -> DataFrame:
+    """``keep`` columns, nearest center, distance and outlier flag of every point.
+
+    ``model`` is the table of :func:`write_model`.  A point farther from its center than the limit
+    fits no cluster.
+    """
+    limit = model.first()["limit"]
+    return (G.nearest_center(points, model, keep=keep).select(*keep, "center_rank", "distance")
+            .withColumn("is_outlier", F.col("distance") > F.lit(limit)))
+
+
+def cluster_new_points(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Labels the 7-D points of the raw point files with the centers of ``feature_points``.
+
+    The solution is read from ``model_dir``, and computed and written there only if there is none.
+    Rejected lines are quarantined as in :func:`scan_points`.
+    """
+    model = model_dir or scratch_path(spark, "kcenter-model")
+    if not table_exists(spark, model):
+        write_model(spark, tables_dir, model)
+    centers = spark.read.parquet(model)
+    new = scan_points(spark, tables_dir, out_dir).where(F.size("coords") == len(centers.first()["coords"]))
+    return label_points(new, centers)
 
 
 def coreset_size_by_buckets(spark: SparkSession, tables_dir: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import retail, sketches
 from lodestar.sources import transactions
-from lodestar.session import read_table, scratch_path, write_report
+from lodestar.session import read_table, scratch_path, table_exists, write_report
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,27 +139,43 @@ def popularity_report(spark: SparkSession, tables_dir: str, h: int = 10,
 
 
 def popularity_refresh(spark: SparkSession, tables_dir: str, pairs_dir: str | None = None,
-                       quarantine_dir: str | None = None) -> DataFrame:
+                       delivery: str = "feed", quarantine_dir: str | None = None) -> DataFrame:
     """Distinct buyers per product before and after the feed's lines are added.
 
-    The buyer pairs known so far are written to ``pairs_dir``; of the delivery
-    only pairs not yet there are appended, so a buyer never counts twice.
+    The feed is the ``delivery`` of that name.  See :func:`add_delivery` for the table of
+    buyer pairs in ``pairs_dir``, which starts from ``retail_rows`` when it is new.
     Rejected lines go to ``quarantine_dir`` with their reason.
     """
     raw = feed(spark, tables_dir)
     rejects = quarantine_dir or scratch_path(spark, "refresh-rejects")
     transactions.transaction_rejects(raw).write.mode("errorifexists").parquet(rejects)
     path = pairs_dir or scratch_path(spark, "buyer-pairs")
-    (retail.buyer_pairs(sales(spark, tables_dir)).withColumn("delivered", F.lit(False))
-     .write.mode("errorifexists").parquet(path))
-    known = spark.read.parquet(path).select(F.col("product_id").alias("p"),
-                                            F.col("customer_id").alias("c"))
-    pairs = retail.buyer_pairs(transactions.parse_transactions(raw))
-    new = pairs.join(known, pairs["product_id"].eqNullSafe(known["p"])
-                     & (pairs["customer_id"] == known["c"]), "left_anti")
-    new.withColumn("delivered", F.lit(True)).write.mode("append").parquet(path)
-    return (spark.read.parquet(path).groupBy("product_id")
-            .agg(F.count(F.when(~F.col("delivered"), 1)).alias("popularity_before"),
+    if not table_exists(spark, path):
+        add_delivery(retail.buyer_pairs(sales(spark, tables_dir)), path, HISTORY)
+    add_delivery(retail.buyer_pairs(transactions.parse_transactions(raw)), path, delivery)
+    return popularity_by_delivery(spark, path, delivery)
+
+
+HISTORY = "history"
+
+
+def add_delivery(pairs: DataFrame, pairs_dir: str, delivery: str) -> None:
+    """Appends those buyer pairs to the table in ``pairs_dir`` that it does not hold yet.
+
+    Every pair stays under the delivery that brought it first, so sending a delivery again, or going
+    on after a run that stopped halfway, adds nothing twice.
+    """
+    spark = pairs.sparkSession
+    if table_exists(spark, pairs_dir):
+        known = spark.read.parquet(pairs_dir).select("product_id", "customer_id")
+        pairs = pairs.join(known, ["product_id", "customer_id"], "left_anti")
+    pairs.withColumn("delivery", F.lit(delivery)).write.mode("append").parquet(pairs_dir)
+
+
+def popularity_by_delivery(spark: SparkSession, pairs_dir: str, delivery: str) -> DataFrame:
+    """Every product's distinct buyers without and with the pairs that ``delivery`` brought."""
+    return (spark.read.parquet(pairs_dir).groupBy("product_id")
+            .agg(F.count(F.when(F.col("delivery") != delivery, 1)).alias("popularity_before"),
                  F.count(F.lit(1)).alias("popularity_after")))
 
 

@@ -97,6 +97,12 @@ def write_report(df: DataFrame, name: str, out_dir: str | None = None) -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True if something was written to ``path``, in any store that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
