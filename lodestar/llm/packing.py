@@ -111,28 +111,41 @@ def _fillings(left: np.ndarray, room: int, most: int, waste: int,
     Long pieces come first.  A single piece that fills the room exactly
     dominates every other filling, as any of them could take its place.
     """
-    budget[0] -= 1
-    if budget[0] < 0:
-        return
-    if room <= most and left[room]:
-        yield [room]
-        return
-    fits = np.flatnonzero(left[1:min(room, most) + 1]) + 1
-    for length in fits[::-1].tolist():
-        rest = room - length
-        if rest <= waste and not left[1:min(rest, length) + 1].any():
-            yield [length]
-            continue
-        left[length] -= 1
-        try:
-            for more in _fillings(left, rest, min(length, rest), waste, budget):
-                yield [length, *more]
-        finally:
-            left[length] += 1
-        if budget[0] < 0:
-            return
-    if room <= waste and not len(fits):
-        yield []
+    chosen: list[int] = []
+    levels = []   # the room of every open choice, and the lengths yet to try there
+    entered = (room, most)
+    try:
+        while True:
+            if entered:
+                budget[0] -= 1
+                if budget[0] < 0:
+                    return
+                room, most = entered
+                entered, fits = None, []
+                if room <= most and left[room]:
+                    yield [*chosen, room]
+                else:
+                    fits = (np.flatnonzero(left[1:min(room, most) + 1]) + 1)[::-1].tolist()
+                    if not fits and room <= waste:
+                        yield chosen.copy()
+                levels.append((room, iter(fits)))
+            room, lengths = levels[-1]
+            for length in lengths:
+                rest = room - length
+                if rest <= waste and not left[1:min(rest, length) + 1].any():
+                    yield [*chosen, length]
+                    continue
+                left[length] -= 1
+                chosen.append(length)
+                entered = (rest, min(length, rest))
+                break
+            else:
+                levels.pop()
+                if not levels:
+                    return
+                left[chosen.pop()] += 1
+    finally:
+        np.add.at(left, chosen, 1)
 
 
 def complete_bins(counts: dict[int, int], capacity: int, nodes: int = 5_000) -> list[Pattern]:
