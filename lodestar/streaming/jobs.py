@@ -115,20 +115,18 @@ def windowed_popularity_stream(spark: SparkSession, source_dir: str, schema: Str
     """Distinct buyers per product per invoice day, with a lateness cut-off.
 
     A row counts only if it was loaded before its day's end plus
-    ``lateness_days``.  The watermark runs on that deadline, so a day is
-    written once, and its state dropped, when rows with later deadlines show
-    that it can receive no more counted rows.  The
-    stream must arrive in ``loaded_at`` order, with ``loaded_at`` never
-    before ``invoice_ts``.
+    ``lateness_days``, the day's deadline.  The stream's clock is ``loaded_at``, in whose order
+    it must arrive: a day is written once, and its state dropped, when a row loaded after its
+    deadline has come.  So a line that is dated far ahead closes no other day.
     """
     close = lateness_days + 1
-    sales = _stream(spark, source_dir, schema, max_files_per_trigger)
-    counted = (sales.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull())
-               .withColumn("deadline", F.date_trunc("day", "invoice_ts").cast("timestamp")
-                           + F.expr(f"INTERVAL {close} DAYS"))
-               .where(F.col("loaded_at").cast("timestamp") < F.col("deadline")))
-    popularity = (counted.withWatermark("deadline", f"{close} days")
-                  .dropDuplicates(["deadline", "product_id", "customer_id"])
+    sales = (_stream(spark, source_dir, schema, max_files_per_trigger)
+             .withColumn("loaded", F.col("loaded_at").cast("timestamp")).withWatermark("loaded", "0 seconds"))
+    deadline = F.date_trunc("day", "invoice_ts").cast("timestamp") + F.expr(f"INTERVAL {close} DAYS")
+    # Marked as an event time, the deadline is held against the clock of ``loaded``.
+    counted = (sales.where((F.col("quantity") > 0) & F.col("customer_id").isNotNull() & (F.col("loaded") < deadline))
+               .select(deadline.alias("deadline", metadata={"spark.watermarkDelayMs": 0}), "product_id", "customer_id"))
+    popularity = (counted.dropDuplicates(["deadline", "product_id", "customer_id"])
                   .groupBy("deadline", "product_id")
                   .agg(F.count(F.lit(1)).alias("popularity")))
     return _run(popularity, "append", "days", checkpoint_dir, output_dir, every)

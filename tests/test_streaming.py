@@ -73,6 +73,22 @@ def test_windowed_popularity_drops_late_rows(spark, tmp_path):
     assert sorted((r[0].day, r[1], r[2]) for r in written) == [(1, "A", 2), (1, "B", 1)]
 
 
+def test_a_line_dated_ahead_closes_no_other_day(spark, tmp_path):
+    # Made-up rows; the second has an invoice date two years ahead.
+    ahead = dt.datetime(2031, 1, 1, 9)
+    rows = [("1", "A", None, 1, _t(1, 9), 1.0, 10, "UK", _t(1, 10), "b1"),
+            ("2", "A", None, 1, ahead, 1.0, 11, "UK", _t(1, 11), "b1"),
+            ("3", "A", None, 1, _t(1, 12), 1.0, 12, "UK", _t(1, 13), "b2"),
+            ("4", "A", None, 1, _t(2, 12), 1.0, 13, "UK", _t(2, 13), "b3"),
+            ("5", "A", None, 1, _t(9, 12), 1.0, 14, "UK", _t(9, 13), "b4")]
+    out = _run(spark, tmp_path, rows, SALES_SCHEMA, jobs.windowed_popularity_stream, [[0, 1], [2], [3], [4]])
+    got = {r["window_start"]: r["popularity"]
+           for r in jobs.read_windowed_popularity(spark, out, str(tmp_path / "ckpt")).collect()}
+    assert got == {_t(1): 2, _t(2): 1, _t(9): 1, dt.datetime(2031, 1, 1): 1}
+    written = jobs.read_windowed_popularity(spark, out).collect()
+    assert sorted(r["window_start"] for r in written) == [_t(1), _t(2)]
+
+
 def test_dedup_stream_keeps_earliest_copy(spark, tmp_path):
     out = _run(spark, tmp_path, SALES, SALES_SCHEMA, jobs.dedup_stream,
                [range(0, 3), range(3, 9)])
