@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.llm.scratch import HashFilter, stored, texts_by_id
@@ -62,6 +62,16 @@ def _scan(texts: DataFrame, emit, schema: str) -> DataFrame:
     return texts_by_id(texts).mapInArrow(scan, schema)
 
 
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``stored``; the files of the shuffles behind the table can go at once.
+
+    Spark removes them when the driver's garbage collector finds their plans unused.
+    """
+    table = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table
+
+
 def frequent_words(docs: DataFrame, most: int = 1 << 18, locally: int = 8) -> DataFrame:
     """The ``most`` most frequent words with their counts over all lines.
 
@@ -91,12 +101,13 @@ def frequent_words(docs: DataFrame, most: int = 1 << 18, locally: int = 8) -> Da
             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most))
 
 
-def _prefixes(docs: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
-    """The rarest words of every set, as many as a similar set must share one of.
+def _lines(docs: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
+    """All lines with words: ``doc_id, line, name, parity, size, prefix``.
 
-    Sets too small to be similar to a set with one word more have no rows.
-    ``place`` is the word's place in the rarity order; ``low`` and ``high`` have
-    one bit per word, so differing bits bound the differing words from below.
+    ``name`` and ``parity`` are equal for equal word sets; a bit of ``parity`` tells whether the
+    words it stands for are even or odd in number, so two sets differ in at least as many words as
+    bits.  ``prefix`` has the rarest words, as many as a similar set must share one of.  Sets too
+    small to be similar to a set with one word more have none.
     """
     table = frequent.toArrow().sort_by("word")   # bounded by frequent_words
     known = docs.sparkSession.sparkContext.broadcast(
@@ -114,35 +125,36 @@ def _prefixes(docs: DataFrame, frequent: DataFrame, percent: int) -> DataFrame:
         owner = np.repeat(np.arange(len(sizes)), sizes)
         order = np.lexsort((sets.words, often, owner))
         place = np.arange(len(owner)) - np.repeat(sets.bounds[:-1], sizes)
-        needed = -(-percent * sizes // 100)
-        taken = place < np.where(100 * sizes >= percent * (sizes + 1), sizes - needed + 1, 0)[owner]
-        side = (sets.words >> np.uint64(20) & np.uint64(1)).astype(bool)
-        bits = [np.bitwise_or.reduceat(
-            np.where(side == half, np.uint64(1) << (sets.words >> np.uint64(8) & np.uint64(63)), np.uint64(0)),
-            sets.bounds[:-1]) for half in (False, True)]
-        own = owner[taken]
+        length = np.where(100 * sizes >= percent * (sizes + 1), sizes + percent * -sizes // 100 + 1, 0)
+        prefix = (sets.words[order][place < length[owner]] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        parity = np.bitwise_xor.reduceat(np.uint64(1) << (sets.words >> np.uint64(8) & np.uint64(63)), sets.bounds[:-1])
         return pa.RecordBatch.from_arrays(
-            [pa.array(signed[order][taken]), pa.array(sets.names[own].view(np.int64)),
-             pa.array(sizes[own]), pa.array(place[taken]),
-             pa.array(bits[0][own].view(np.int64)), pa.array(bits[1][own].view(np.int64))],
-            names=["word", "name", "size", "place", "low", "high"])
+            [pa.array(ids), pa.array(sets.numbers), pa.array(sets.names.view(np.int64)), pa.array(parity.view(np.int64)),
+             pa.array(sizes.astype(np.int32)),
+             pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), prefix)],
+            names=["doc_id", "line", "name", "parity", "size", "prefix"])
 
-    return _scan(docs, emit, "word bigint, name bigint, size bigint, place bigint, low bigint, high bigint")
+    return _scan(docs, emit, "doc_id bigint, line bigint, name bigint, parity bigint, size int, prefix array<int>")
 
 
-def _may_match(percent: int) -> Column:
-    """Size, position and bit filters for ``a`` and ``b``; none drops a similar pair."""
+def _similar_pairs(earlier: DataFrame, later: DataFrame, percent: int) -> DataFrame:
+    """``earlier, later, apart``: pairs that share a rare word and pass all filters.
+
+    Size, position and parity drop no similar pair.  ``apart`` is the number of words in which
+    the two differ at least.
+    """
     both = F.col("a.size") + F.col("b.size")
     overlap = F.ceil(percent * both / (100 + percent))
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    apart = (F.bit_count(F.col("a.low").bitwiseXOR(F.col("b.low")))
-             + F.bit_count(F.col("a.high").bitwiseXOR(F.col("b.high"))))
-    return ((100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-            & (room >= overlap) & (apart <= both - 2 * overlap))
+    apart = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return (earlier.alias("a").join(later.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id"))
+                                    & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
+                                    & (room >= overlap) & (apart <= both - 2 * overlap))
+            .select(F.col("a.id").alias("earlier"), F.col("b.id").alias("later"), apart.alias("apart")))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Names of the later sets of those pairs that are similar enough."""
+def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """``id`` of the later sets of those pairs that are similar enough."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -150,27 +162,29 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["name"]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select(["id"]).filter(pa.array(similar, pa.bool_()))
 
-    return (pairs.join(sets.select(F.col("name").alias("earlier"), F.col("words").alias("x")), "earlier")
-            .join(sets.select("name", F.col("words").alias("y")), "name")
-            .select("name", "x", "y").mapInArrow(check, "name bigint").distinct())
+    wanted = pairs.select(F.col("later").alias("id")).union(pairs.select("earlier")).distinct()
+    wanted = _kept(firsts.select("id", "name", "doc_id", "line").join(wanted, "id"), "wanted-sets")
+    sets = _kept(_word_sets(docs, wanted), "sets")
+    return (pairs.join(sets.select(F.col("id").alias("earlier"), F.col("words").alias("x")), "earlier")
+            .join(sets.select(F.col("id").alias("later"), F.col("words").alias("y")), "later")
+            .select(F.col("later").alias("id"), "x", "y").mapInArrow(check, "id bigint").distinct())
 
 
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``name`` and ``words`` of the wanted sets."""
+    """``id`` and ``words`` of the wanted sets."""
     keep = HashFilter(wanted, "name")
 
     def emit(ids: np.ndarray, sets: LineSets) -> pa.RecordBatch:
-        names, first = np.unique(sets.names, return_index=True)
-        first = first[keep(names)]
+        first = np.flatnonzero(keep(sets.names))
         return pa.RecordBatch.from_arrays(
-            [pa.array(sets.names[first].view(np.int64)),
+            [pa.array(ids[first]), pa.array(sets.numbers[first]),
              pa.array([sets.words[sets.bounds[i]:sets.bounds[i + 1]].tobytes() for i in first], pa.binary())],
-            names=["name", "words"])
+            names=["doc_id", "line", "words"])
 
-    return (_scan(docs, emit, "name bigint, words binary").join(wanted, "name", "left_semi")
-            .dropDuplicates(["name"]))
+    return (_scan(docs, emit, "doc_id bigint, line bigint, words binary")
+            .join(wanted.select("id", "doc_id", "line"), ["doc_id", "line"]).select("id", "words"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -179,38 +193,27 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     Lines match when the Jaccard similarity of their word sets is at least
     ``percent`` / 100; earlier means a smaller ``doc_id``, then a smaller line.
     """
-    def emit(ids: np.ndarray, sets: LineSets) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(ids), pa.array(sets.numbers), pa.array(sets.names.view(np.int64))],
-            names=["doc_id", "line", "name"])
-
-    lines = stored(_scan(docs, emit, "doc_id bigint, line bigint, name bigint"), "lines")
-    firsts = lines.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    entries = _prefixes(docs, frequent_words(docs), percent)
-    # A word of one set only makes no pair; most rare words are such, and stay behind.
-    shared = (entries.groupBy("word").agg(F.min("name").alias("low"), F.max("name").alias("high"))
-              .where("low < high").select("word"))
-    keep = HashFilter(shared, "word", bits=26)
-    entries = stored(entries.where(keep.may_hold(F.col("word"))).distinct().join(firsts, "name"),
-                     "shared-prefixes")
-
-    # Most later lines match the earliest one that shares a rare word.
-    heads = entries.groupBy("word").agg(F.min(F.struct("first", "name", "size", "place", "low", "high"))
-                                        .alias("h")).select("word", "h.*")
-    pair = [F.col("a.name").alias("earlier"), F.col("b.name").alias("name")]
-    earlier = (F.col("a.word") == F.col("b.word")) & (F.col("a.first") < F.col("b.first"))
-    near = stored(heads.alias("a").join(entries.alias("b"), earlier & _may_match(percent))
-                  .select(*pair).distinct(), "pairs-with-heads")
-    sets = stored(_word_sets(docs, near.select("name").union(near.select("earlier")).distinct()), "sets")
-    matched = stored(_verified(near, sets, percent), "matched")
-    # The rest is compared with every earlier line that passes the filters.
-    rest = entries.join(matched, "name", "left_anti")
-    more = stored(entries.alias("a").join(rest.alias("b"), earlier & _may_match(percent))
-                  .select(*pair).distinct().join(near, ["earlier", "name"], "left_anti"), "pairs")
-    sets = _word_sets(docs, more.select("name").union(more.select("earlier")).distinct())
-    matched = matched.union(_verified(more, stored(sets, "more-sets"), percent)).withColumn("hit", F.lit(True))
-    return (lines.join(firsts, "name").join(matched, "name", "left")
-            .where(F.col("hit") | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"))
+    lines = _kept(_lines(docs, frequent_words(docs), percent), "lines")
+    # The first line of every word set stands for the set; ids follow the order of the corpus.
+    firsts = _kept(lines.groupBy("name", "parity").agg(F.min(F.struct("doc_id", "line", "size", "prefix")).alias("f"))
+                   .select("name", "parity", "f.*").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "line")
+                   .withColumn("id", F.monotonically_increasing_id()), "first-lines")
+    entries = firsts.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+
+    # Most later sets match the earlier one that they seem to differ least from.
+    nearest = F.min(F.shiftleft(F.least("apart", F.lit(63)).cast("bigint"), 57).bitwiseOR(F.col("earlier")))
+    near = _kept(_similar_pairs(entries, entries, percent).groupBy("later").agg(nearest.alias("n"))
+                 .select("later", F.col("n").bitwiseAND(F.lit((1 << 57) - 1)).alias("earlier")), "nearest-sets")
+    matched = _kept(_verified(near, firsts, docs, percent), "matched")
+    # The rest is compared with every earlier set that passes the filters.
+    rest = near.join(matched.withColumnRenamed("id", "later"), "later", "left_anti")
+    late = entries.join(rest.select(F.col("later").alias("id")), "id", "left_semi")
+    more = _kept(_similar_pairs(entries, late, percent).select("earlier", "later").distinct()
+                 .join(rest, ["earlier", "later"], "left_anti"), "other-pairs")
+    matched = matched.union(_verified(more, firsts, docs, percent)).withColumn("hit", F.lit(True))
+    first = firsts.join(matched, "id", "left").select("name", "parity", "hit", F.struct("doc_id", "line").alias("first"))
+    return _kept(lines.select("doc_id", "line", "name", "parity").join(first, ["name", "parity"])
+                 .where(F.col("hit") | (F.struct("doc_id", "line") != F.col("first"))).select("doc_id", "line"), "repeated")
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
