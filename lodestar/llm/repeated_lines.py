@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.llm.scratch import HashFilter, stored, texts_by_id
+from lodestar.llm.scratch import HashFilter, passing, stored, texts_by_id
 from lodestar.llm.textscan import SPACED_WORDS, Run, mix, runs, words
 
 
@@ -62,13 +62,22 @@ def _scan(texts: DataFrame, emit, schema: str) -> DataFrame:
     return texts_by_id(texts).mapInArrow(scan, schema)
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``stored``; the files of the shuffles behind the table can go at once.
+#: Columns of a parity of 256 bits.
+PARITIES = ("p0", "p1", "p2", "p3")
+
+
+def _release(df: DataFrame) -> None:
+    """Lets Spark remove the files of finished shuffles.
 
-    Spark removes them when the driver's garbage collector finds their plans unused.
+    It does so when the driver's garbage collector finds their plans unused.
     """
-    table = stored(df, name)
     df.sparkSession.sparkContext._jvm.System.gc()
+
+
+def _kept(df: DataFrame, name: str) -> DataFrame:
+    """``stored``; the shuffles behind the table are needed no more."""
+    table = stored(df, name)
+    _release(df)
     return table
 
 
@@ -164,27 +173,44 @@ def _verified(pairs: DataFrame, firsts: DataFrame, docs: DataFrame, percent: int
                 similar.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["id"]).filter(pa.array(similar, pa.bool_()))
 
+    def sides(table: DataFrame, columns: list[str]) -> DataFrame:
+        """``table`` with the given columns of the earlier and of the later set."""
+        for side, prefix in (("earlier", "x_"), ("later", "y_")):
+            table = table.join(sets.select(F.col("id").alias(side), *[F.col(c).alias(prefix + c) for c in columns]), side)
+        return table
+
     wanted = pairs.select(F.col("later").alias("id")).union(pairs.select("earlier")).distinct()
-    wanted = _kept(firsts.select("id", "name", "doc_id", "line").join(wanted, "id"), "wanted-sets")
-    sets = _kept(_word_sets(docs, wanted), "sets")
-    return (pairs.join(sets.select(F.col("id").alias("earlier"), F.col("words").alias("x")), "earlier")
-            .join(sets.select(F.col("id").alias("later"), F.col("words").alias("y")), "later")
-            .select(F.col("later").alias("id"), "x", "y").mapInArrow(check, "id bigint").distinct())
+    with passing(firsts.select("id", "name", "doc_id", "line").join(wanted, "id"), "wanted-sets") as wanted, \
+            passing(_word_sets(docs, wanted), "sets") as sets:
+        _release(docs)
+        # A longer parity spares most pairs that differ too much the way of all their words.
+        both = F.col("x_size") + F.col("y_size")
+        apart = sum((F.bit_count(F.col(f"x_{p}").bitwiseXOR(F.col(f"y_{p}"))) for p in PARITIES), F.lit(0))
+        close = (sides(pairs.select("earlier", "later"), ["size", *PARITIES])
+                 .where(apart <= both - 2 * F.ceil(percent * both / (100 + percent))).select("earlier", "later"))
+        return _kept(sides(close, ["words"]).select(F.col("later").alias("id"), "x_words", "y_words")
+                     .mapInArrow(check, "id bigint").distinct(), "matched")
 
 
 def _word_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id`` and ``words`` of the wanted sets."""
+    """``id``, ``size``, ``words`` and a longer parity of the wanted sets."""
     keep = HashFilter(wanted, "name")
 
     def emit(ids: np.ndarray, sets: LineSets) -> pa.RecordBatch:
         first = np.flatnonzero(keep(sets.names))
+        bit = np.uint64(1) << (sets.words >> np.uint64(16) & np.uint64(63))
+        part = sets.words >> np.uint64(22) & np.uint64(len(PARITIES) - 1)
+        parities = [np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), sets.bounds[:-1])[first]
+                    for i in range(len(PARITIES))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(ids[first]), pa.array(sets.numbers[first]),
+            [pa.array(ids[first]), pa.array(sets.numbers[first]), pa.array(np.diff(sets.bounds)[first]),
+             *[pa.array(p.view(np.int64)) for p in parities],
              pa.array([sets.words[sets.bounds[i]:sets.bounds[i + 1]].tobytes() for i in first], pa.binary())],
-            names=["doc_id", "line", "words"])
+            names=["doc_id", "line", "size", *PARITIES, "words"])
 
-    return (_scan(docs, emit, "doc_id bigint, line bigint, words binary")
-            .join(wanted.select("id", "doc_id", "line"), ["doc_id", "line"]).select("id", "words"))
+    schema = ", ".join(f"{c} bigint" for c in ("doc_id", "line", "size", *PARITIES))
+    return (_scan(docs, emit, f"{schema}, words binary")
+            .join(wanted.select("id", "doc_id", "line"), ["doc_id", "line"]).drop("doc_id", "line"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -204,7 +230,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     nearest = F.min(F.shiftleft(F.least("apart", F.lit(63)).cast("bigint"), 57).bitwiseOR(F.col("earlier")))
     near = _kept(_similar_pairs(entries, entries, percent).groupBy("later").agg(nearest.alias("n"))
                  .select("later", F.col("n").bitwiseAND(F.lit((1 << 57) - 1)).alias("earlier")), "nearest-sets")
-    matched = _kept(_verified(near, firsts, docs, percent), "matched")
+    matched = _verified(near, firsts, docs, percent)
     # The rest is compared with every earlier set that passes the filters.
     rest = near.join(matched.withColumnRenamed("id", "later"), "later", "left_anti")
     late = entries.join(rest.select(F.col("later").alias("id")), "id", "left_semi")
