@@ -14,10 +14,13 @@ from lodestar.llm.scratch import stored
 from lodestar.llm.tokens import default_vocabulary
 from lodestar.session import read_table
 
+#: Words of the shortest benchmark items that are looked for.
+LEAST_WORDS = 5
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality ranking rejects."""
-    return quality.accepted(docs, read_table(spark, sf_dir, "labels"))
+    """Drops documents that the quality ranking rejects, and rows without a ``doc_id``."""
+    return quality.accepted(docs.where("doc_id IS NOT NULL"), read_table(spark, sf_dir, "labels"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that share ten or more neighbouring words with a benchmark item."""
+    """Drops documents that share ten neighbouring words, or a whole shorter item, with the benchmark.
+
+    Items of fewer than five words are not looked for: ordinary text holds them too.
+    """
     hits = decontamination.benchmark_hits(docs, read_table(spark, sf_dir, "benchmark"),
-                                          least_words=decontamination.WINDOW)
+                                          least_words=LEAST_WORDS)
     hit = hits.where("n_hit > 0").select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(*docs.columns)
 
