@@ -226,16 +226,17 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                    .withColumn("id", F.monotonically_increasing_id()), "first-lines")
     entries = firsts.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
 
-    # Most later sets match the earlier one that they seem to differ least from.
+    # Most later sets match the first one that has one of their rare words.  These pairs are
+    # no more than the rare words, however many sets share one.
+    heads = entries.groupBy("word").agg(F.min(F.struct("id", "size", "place", "parity")).alias("h")).select("word", "h.*")
     nearest = F.min(F.shiftleft(F.least("apart", F.lit(63)).cast("bigint"), 57).bitwiseOR(F.col("earlier")))
-    near = _kept(_similar_pairs(entries, entries, percent).groupBy("later").agg(nearest.alias("n"))
+    near = _kept(_similar_pairs(heads, entries, percent).groupBy("later").agg(nearest.alias("n"))
                  .select("later", F.col("n").bitwiseAND(F.lit((1 << 57) - 1)).alias("earlier")), "nearest-sets")
     matched = _verified(near, firsts, docs, percent)
     # The rest is compared with every earlier set that passes the filters.
-    rest = near.join(matched.withColumnRenamed("id", "later"), "later", "left_anti")
-    late = entries.join(rest.select(F.col("later").alias("id")), "id", "left_semi")
+    late = entries.join(matched, "id", "left_anti")
     more = _kept(_similar_pairs(entries, late, percent).select("earlier", "later").distinct()
-                 .join(rest, ["earlier", "later"], "left_anti"), "other-pairs")
+                 .join(near, ["earlier", "later"], "left_anti"), "other-pairs")
     matched = matched.union(_verified(more, firsts, docs, percent)).withColumn("hit", F.lit(True))
     first = firsts.join(matched, "id", "left").select("name", "parity", "hit", F.struct("doc_id", "line").alias("first"))
     return _kept(lines.select("doc_id", "line", "name", "parity").join(first, ["name", "parity"])
