@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lodestar.operators import clustering as C
 from lodestar.operators import geometry as G
-from lodestar.operators import rangejoin
+from lodestar.operators import neighbours, rangejoin
 from lodestar.session import cut_lineage, read_table, scratch_path, table_exists, write_report
 from lodestar.sources import points as points_src
 
@@ -101,6 +101,11 @@ def ball_weights(spark: SparkSession, tables_dir: str, radius: float = 0.01) ->
     return rangejoin.ball_weights(geo(spark, tables_dir), radius, dim=2)
 
 
+def nearest_neighbours(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest other points of every 2-D point, to find dense and lonely places."""
+    return neighbours.nearest_neighbours(geo(spark, tables_dir), k, dim=2)
+
+
 def uncovered_points(spark: SparkSession, tables_dir: str, radius: float = 0.05) -> DataFrame:
     """2-D points farther than ``radius`` from all ten lowest-id centers."""
     pts = geo(spark, tables_dir)
