@@ -20,8 +20,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from lodestar.functions.geometry import (checked_point, distance, require_valid_points,
                                          squared_distance)
@@ -31,9 +33,8 @@ from lodestar.session import cut_lineage
 
 # Iterative operators checkpoint their running state this often.
 CHECKPOINT_EVERY = 8
-# Up to this many picks, farthest-first recomputes distances from literal
-# picks in every pass instead of keeping a running-distance column.
-MAX_LITERAL_PICKS = 16
+# The farthest points that one pass of a farthest-first traversal brings to the driver.
+FAR_POINTS = 2_000
 # A bucket is summarised in one task only up to this many points
 # (7-D doubles: about 110 MB); larger buckets use distributed passes.
 MAX_BUCKET_POINTS = 2_000_000
@@ -153,31 +154,48 @@ def farthest_first_passes(points: DataFrame, k: int, group_col: str | None = Non
     return trav
 
 
-def _farthest_first_literal(pts: DataFrame, k: int, dim: int, seed: int | None = None) -> list:
-    """Farthest-first for a small k: each pass is one scan of the cached points.
+def _squared_distance_to_nearest(xs: list[str], picks: list) -> Column:
+    """Squared distance of the point in columns ``xs`` to the nearest pick."""
+    centers = np.array([c for _, c in picks])
 
-    The distance to the nearest pick is recomputed from the picks, written
-    into the plan as literals, so no per-pass state is stored or joined.
+    @F.arrow_udf(DoubleType())
+    def nearest(*columns: pa.Array) -> pa.Array:
+        x = np.stack([c.to_numpy() for c in columns], axis=1)
+        d2 = _sq_to(x, centers[0])
+        for c in centers[1:]:
+            np.minimum(d2, _sq_to(x, c), out=d2)
+        return pa.array(d2)
+
+    return nearest(*xs)
+
+
+def _spread_picks(pts: DataFrame, k: int, dim: int, seed: int | None = None) -> list:
+    """Farthest-first picks as ``(point_id, coords)``, several from each pass over the points.
+
+    A pass brings the ``FAR_POINTS`` points that are farthest from the picks so far.  Distances only
+    shrink, so while one of these is farther than the last of them was, no other point can be the next pick.
     """
-    flat = pts.select("point_id", *[F.col("coords")[i].alias(f"x{i}") for i in range(dim)])
+    xs = [f"x{i}" for i in range(dim)]
+    flat = pts.select("point_id", *[F.coalesce(F.col("coords")[i], F.lit(0.0)).alias(x) for i, x in enumerate(xs)])
     flat = flat.persist()
     try:
-        first = flat.agg(F.min(F.struct(_start_key(seed), "point_id",
-                                        *[f"x{i}" for i in range(dim)]))).first()[0]
-        picks = [(first["point_id"], [float(first[f"x{i}"]) for i in range(dim)])]
+        first = flat.agg(F.min(F.struct(_start_key(seed), "point_id", *xs))).first()[0]
+        picks = [(first["point_id"], [float(first[x]) for x in xs])]
         while len(picks) < k:
-            d2 = None
-            for _, c in picks:
-                term = F.lit(0.0)
-                for i in range(dim):
-                    diff = F.col(f"x{i}") - F.lit(c[i])
-                    term = term + diff * diff
-                d2 = term if d2 is None else F.least(d2, term)
-            best = flat.agg(F.max(F.struct(d2.alias("d2"), (-F.col("point_id")).alias("neg"),
-                                           *[f"x{i}" for i in range(dim)]))).first()[0]
-            if best["d2"] <= 0:
+            far = (flat.withColumn("d2", _squared_distance_to_nearest(xs, picks))
+                   .orderBy(F.desc("d2"), "point_id").limit(FAR_POINTS).toPandas())
+            others = far["d2"].iloc[-1] if len(far) == FAR_POINTS else 0.0
+            far = far.sort_values("point_id")
+            ids, x, d2 = far["point_id"].to_numpy(), far[xs].to_numpy(float), far["d2"].to_numpy(copy=True)
+            at = int(np.argmax(d2))
+            if d2[at] == 0:
                 break
-            picks.append((-best["neg"], [float(best[f"x{i}"]) for i in range(dim)]))
+            while True:
+                picks.append((int(ids[at]), x[at].tolist()))
+                np.minimum(d2, _sq_to(x, x[at]), out=d2)
+                at = int(np.argmax(d2))
+                if len(picks) == k or d2[at] <= others:
+                    break
         return picks
     finally:
         flat.unpersist()
@@ -193,13 +211,7 @@ def farthest_first(points: DataFrame, k: int, seed: int | None = None) -> DataFr
     """
     validate(k=k)
     pts, dim = checked_points(points)
-    if k <= MAX_LITERAL_PICKS:
-        picks = _farthest_first_literal(pts, k, dim, seed)
-    else:
-        trav = farthest_first_passes(pts, k, seed=seed)
-        picks = trav.picks.get(0, [])
-        if trav.state is not None:
-            trav.state.unpersist()
+    picks = _spread_picks(pts, k, dim, seed)
     return points.sparkSession.createDataFrame(
         [(rank, pid, coords) for rank, (pid, coords) in enumerate(picks)],
         "center_rank int, point_id long, coords array<double>")
@@ -355,7 +367,8 @@ def _first_distinct(X: np.ndarray, m: int) -> np.ndarray:
     return np.sort(first)[:m]
 
 
-def _half_min_gap(X: np.ndarray) -> float:
+def half_min_gap(X: np.ndarray) -> float:
+    """Half the smallest distance between two of the points; 0 for fewer than two."""
     n = len(X)
     if n < 2:
         return 0.0
@@ -375,7 +388,7 @@ def solve_in_memory(X: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float)
     w = np.asarray(w, dtype=np.int64)
     dm = np.stack([np.sqrt(_sq_to(X, X[i])) for i in range(n)]) if n else np.zeros((0, 0))
     m = min(k + z + 1, n)
-    r = _half_min_gap(X[:m])
+    r = half_min_gap(X[:m])
     r0 = r
     trace = []
     while True:
@@ -392,7 +405,7 @@ def solve_in_memory(X: np.ndarray, w: np.ndarray, k: int, z: int, alpha: float)
         trace.append((r, len(centers), left))
         if left <= z:
             return Solution(centers, r0, r, len(trace), left, trace)
-        r = _half_min_gap(X[_first_distinct(X, k + z + 1)]) if r == 0 else 2 * r
+        r = half_min_gap(X[_first_distinct(X, k + z + 1)]) if r == 0 else 2 * r
 
 
 SOLUTION_SCHEMA = ("center_rank int, point_id long, coords array<double>, "

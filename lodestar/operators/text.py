@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import code_point_length, token_array
+from lodestar.session import cut_lineage
+
+# A word is common if it makes up more than one in this many (document, word) pairs, so
+# there are always fewer common words than this.
+COMMON_WORDS = 10_000
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -150,6 +155,27 @@ def corpus_report_by_source(docs: DataFrame) -> DataFrame:
     )
 
 
+def document_keywords(docs: DataFrame, n: int = 5) -> DataFrame:
+    """``doc_id, rank, word, n, docs, score``: words frequent in a document and rare elsewhere.
+
+    The score is ``n * ln(D / docs)``, rounded to 6 decimals, with ``docs`` of all ``D`` documents
+    holding the word; ties go to the smaller word.  The empty word is left out.
+
+    Common words, a bounded number, are looked up in every task, so their many rows are not sent to one.
+    """
+    counts = cut_lineage(term_frequencies(docs).where(F.col("word") != ""))
+    spread = cut_lineage(counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs")))
+    documents, pairs = docs.count(), spread.agg(F.coalesce(F.sum("docs"), F.lit(0))).first()[0]
+    is_common = F.col("docs") * COMMON_WORDS > pairs
+    common = F.broadcast(spread.where(is_common))
+    held = counts.join(common, "word").unionByName(
+        counts.join(common, "word", "left_anti").join(spread.where(~is_common), "word"))
+    scored = held.withColumn("score", F.round(F.col("n") * F.log(F.lit(float(documents)) / F.col("docs")), 6))
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .select("doc_id", "rank", "word", "n", "docs", "score"))
+
+
 # DuckDB statements over a view ``text_lines`` that state the same results.
 WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS n
@@ -222,3 +248,13 @@ SELECT d.source, d.documents::BIGINT AS documents,
        s.avg_word_length::DOUBLE AS avg_word_length
 FROM d LEFT JOIN s USING (source)
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT * FROM ({TERM_FREQUENCIES_SQL}) WHERE word <> ''),
+spread AS (SELECT word, count(*) AS docs FROM counts GROUP BY word)
+SELECT doc_id, rank::INT AS rank, word, n, docs::BIGINT AS docs, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS rank FROM (
+    SELECT *, round(n * ln((SELECT count(*) FROM text_lines) / docs), 6) AS score
+    FROM counts JOIN spread USING (word)))
+WHERE rank <= 5
+"""

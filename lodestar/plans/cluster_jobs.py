@@ -15,14 +15,16 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodestar.operators import clustering as C
 from lodestar.operators import geometry as G
-from lodestar.operators import neighbours, rangejoin
+from lodestar.operators import neighbours, rangejoin, retail
 from lodestar.session import cut_lineage, read_table, scratch_path, table_exists, write_report
 from lodestar.sources import points as points_src
+from lodestar.streaming.jobs import LINE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -443,3 +445,33 @@ def kcenter_objective_by_k(spark: SparkSession, tables_dir: str, k_max: int = K,
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "k int, centers int, final_radius double, objective double")
+
+
+def kcenter_quality(spark: SparkSession, tables_dir: str, k: int = K, z: int = Z,
+                    buckets: int = BUCKETS, alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
+    """The two-round objective beside a bound that no choice of ``k`` centers can beat.
+
+    Of k + z + 1 points, two that are no outliers share a center, so one of them is at least half their
+    distance away from it.  Farthest-first picks are such points with large distances.
+    """
+    pts, sol = _two_round(spark, tables_dir, k, z, buckets, alpha)
+    objective = G.kcenter_objective(pts, C.centers_list(sol), z).first()["objective"]
+    picks = np.array([r["coords"] for r in C.farthest_first(pts, k + z + 1).collect()])
+    bound = C.half_min_gap(picks) if len(picks) == k + z + 1 else 0.0
+    return spark.createDataFrame([(float(objective), bound, objective / bound if bound else None)],
+                                 "objective double, lower_bound double, ratio double")
+
+
+def customer_segments(spark: SparkSession, tables_dir: str, k: int = 5, z: int = 50, buckets: int = 4,
+                      alpha: float = ALPHA_TWO_ROUND) -> DataFrame:
+    """Customers in ``k`` groups by invoices, products and units bought, and those that fit no group.
+
+    Sizes are compared by their logarithms.  Lines loaded twice or sent again count once.
+    """
+    lines = read_table(spark, tables_dir, "retail_rows").select(*LINE_COLUMNS).distinct()
+    customers = cut_lineage(retail.customer_volumes(lines))
+    logs = [F.round(F.log(c), 6) for c in ("invoices", "products", "units")]
+    pts = customers.select(F.col("customer_id").alias("point_id"), F.array(*logs).alias("coords"))
+    sol, _ = C.kcenter_outliers(pts, k, z, buckets, alpha)
+    labels = assignments(pts, C.centers_list(sol), z).withColumnRenamed("point_id", "customer_id")
+    return customers.join(labels, "customer_id")

@@ -76,6 +76,11 @@ def monthly_product_popularity(spark: SparkSession, tables_dir: str) -> DataFram
     return retail.monthly_product_popularity(sales(spark, tables_dir))
 
 
+def related_products(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` products whose buyers overlap most with each product's own."""
+    return retail.related_products(product_customer_pairs(spark, tables_dir), n)
+
+
 def approx_product_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct buyers per product estimated with a fixed-size sketch per product."""
     return sketches.approx_popularity(sales(spark, tables_dir))

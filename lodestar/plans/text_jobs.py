@@ -108,6 +108,11 @@ def approx_top_words(spark: SparkSession, tables_dir: str, n: int = 20,
     return sketches.approx_top_words(_docs(spark, tables_dir), n=n, eps=eps)
 
 
+def document_keywords(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The ``n`` words that tell each document from the rest of the corpus."""
+    return text.document_keywords(_docs(spark, tables_dir), n)
+
+
 def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: rows of text_lines, retail_rows and feature_points as read."""
     def n(name):

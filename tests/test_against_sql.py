@@ -26,6 +26,7 @@ CASES = [
     (text_jobs.document_token_counts, text.DOCUMENT_TOKEN_COUNTS_SQL),
     (text_jobs.corpus_report, text.CORPUS_REPORT_SQL),
     (text_jobs.corpus_report_by_source, text.CORPUS_REPORT_BY_SOURCE_SQL),
+    (text_jobs.document_keywords, text.DOCUMENT_KEYWORDS_SQL),
     (text_jobs.row_count, text_jobs.ROW_COUNT_SQL),
     (retail_jobs.filter_sales, retail.FILTER_SALES_GERMANY_SQL),
     (retail_jobs.project_product_customer, retail.PURCHASES_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (retail_jobs.top_products_per_country, retail.TOP_PRODUCTS_PER_COUNTRY_SQL),
     (retail_jobs.country_popularity_summary, retail.COUNTRY_POPULARITY_SUMMARY_SQL),
     (retail_jobs.monthly_product_popularity, retail.MONTHLY_PRODUCT_POPULARITY_SQL),
+    (retail_jobs.related_products, retail.RELATED_PRODUCTS_SQL),
     (retail_jobs.transaction_rejects, transactions.TRANSACTION_REJECTS_SQL),
     (retail_jobs.feed_file_summary, transactions.FEED_FILE_SUMMARY_SQL),
     (cluster_jobs.distance_to_point, geometry.DISTANCE_TO_ORIGIN_SQL),
