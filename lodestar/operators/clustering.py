@@ -7,7 +7,7 @@ rule everywhere: the earliest candidate wins, where "earliest" is the lowest
 bucket and pick).
 
 Work proportional to the number of points always runs as Spark jobs; the
-driver only sees bounded results: one pick per step and group, a cover's
+driver only sees bounded results: the farthest points of a pass, a cover's
 k centers, or a coreset of at most ``buckets * (k + z + 1)`` rows.
 Published background: Gonzalez (1985) for farthest-first traversal;
 Charikar, Khuller, Mount and Narasimhan (SODA 2001) for the greedy cover;
