@@ -3,7 +3,10 @@ plus a small point set and edge cases."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import bruteforce as B
@@ -253,3 +256,16 @@ def test_ball_weights_in_dense_cells(spark, monkeypatch, dim):
     for radius in (1.0, 0.3, 0.0):
         got = {r["point_id"]: r["ball_weight"] for r in rangejoin.ball_weights(pts, radius, dim, "n").collect()}
         assert [got[i] for i in range(len(X))] == ((dm <= radius) @ w).tolist()
+
+
+def test_bucket_is_summarised_in_little_memory():
+    n, xs = 200_000, [f"x{i}" for i in range(7)]
+    rng = np.random.default_rng(5)
+    points = pa.table({"bucket": pa.array(np.zeros(n, np.int32)), "point_id": np.arange(n), "key": np.arange(n),
+                       **{x: rng.random(n) for x in xs}})
+    tracemalloc.start()
+    coreset = C._bucket_coresets((5,), xs)(points)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(coreset["weight"].to_pylist()) == n
+    assert peak < 200 * n   # seven coordinates take 56 bytes a point
