@@ -121,6 +121,36 @@ def test_pieces_are_cut_until_little_is_left_to_measure(spark, monkeypatch, radi
     assert got_left == left
 
 
+def test_the_driver_keeps_few_pairs_of_pieces(spark, monkeypatch):
+    from lodestar.operators import cover
+    monkeypatch.setattr(cover, "CELL_POINTS", 8)
+    monkeypatch.setattr(cover, "MAX_PAIRS", 200)
+    seen = []
+    heaviest = cover.PointIndex.heaviest
+    monkeypatch.setattr(cover.PointIndex, "heaviest",
+                        lambda index, pieces, *rest: seen.append(len(pieces.at)) or heaviest(index, pieces, *rest))
+    X = np.random.default_rng(3).random((600, 2)).round(3)
+    want, left = B.greedy_cover(X, np.ones(len(X)), 3, 0.1, 0.0)
+    got, got_left = C.greedy_cover(points_df(spark, X.tolist()), 3, 0.1, 0.0)
+    assert ([pid for pid, _ in got], got_left) == (want, left)
+    assert 0 < max(seen) <= 200
+
+
+def test_pieces_out_of_reach_are_measured_once(spark, monkeypatch):
+    from lodestar.operators import cover
+    monkeypatch.setattr(cover, "CELL_POINTS", 8)
+    measured = []
+    heaviest = cover.PointIndex.heaviest
+    monkeypatch.setattr(cover.PointIndex, "heaviest",
+                        lambda index, pieces, *rest: measured.extend(pieces.rows) or heaviest(index, pieces, *rest))
+    # Places so far apart that no ball reaches two of them; every ball in a place holds all its points.
+    X = np.random.default_rng(4).random((160, 2)).round(3) + 4000.0 * (np.arange(160) // 40)[:, None]
+    want, left = B.greedy_cover(X, np.ones(len(X)), 4, 2.0, 0.0)
+    got, got_left = C.greedy_cover(points_df(spark, X.tolist()), 4, 2.0, 0.0)
+    assert ([pid for pid, _ in got], got_left) == (want, left) and left == 0
+    assert len(measured) == len(set(measured))
+
+
 def test_direct_search_on_weighted_7d(spark):
     tables = data_dir("sf0.001")
     ids, X = load(tables, "feature_points")
