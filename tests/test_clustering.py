@@ -3,6 +3,8 @@ plus a small point set and edge cases."""
 
 from __future__ import annotations
 
+import itertools
+import threading
 import tracemalloc
 
 import numpy as np
@@ -151,6 +153,24 @@ def test_pieces_out_of_reach_are_measured_once(spark, monkeypatch):
     assert len(measured) == len(set(measured))
 
 
+def test_radii_are_tried_at_the_same_time(spark, monkeypatch):
+    from lodestar.operators import cover
+    calls, second, one = itertools.count(), threading.Event(), cover.PointIndex.cover
+
+    def first_waits_for_second(*args, **kwargs):
+        if next(calls):
+            second.set()
+        assert second.wait(30)
+        return one(*args, **kwargs)
+
+    monkeypatch.setattr(cover.PointIndex, "cover", first_waits_for_second)
+    X = np.random.default_rng(5).random((40, 2)).round(3)
+    centers, trace = B.radius_search(X, np.ones(len(X)), 3, 2, 0.0)
+    sol = C.radius_search(points_df(spark, X.tolist()), 3, 2, 0.0)
+    assert [pid for pid, _ in sol.centers] == centers
+    assert [(t[1], t[2]) for t in sol.trace] == [(t[1], int(t[2])) for t in trace]
+
+
 def test_direct_search_on_weighted_7d(spark):
     tables = data_dir("sf0.001")
     ids, X = load(tables, "feature_points")
